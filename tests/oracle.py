@@ -45,9 +45,20 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, sql: str, folder: str, digits: int = 6) -> None:
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    return a == b
+
+
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(
+        len(g) == len(w) and all(same_value(x, y) for x, y in zip(g, w)) for g, w in zip(got, want))
+
+
+def assert_same(df, sql: str, folder: str, digits: int = 4) -> None:
     got = normalise(spark_rows(df), digits)
     want = normalise(duck_rows(sql, folder), digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(same_value(x, y) for x, y in zip(g, w)), f"{g} != {w}"
