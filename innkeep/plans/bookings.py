@@ -22,6 +22,7 @@ from innkeep.operators.dedup import latest_per_key
 from innkeep.operators.joins import bounded_broadcast, star_join
 from innkeep.operators.merge import merge_latest, read_merged
 from innkeep.session import fresh_dir, use_utc
+from innkeep.sources.csv import read_csv_declared
 from innkeep.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
@@ -110,6 +111,13 @@ def booking_rejects(spark: SparkSession, data_dir: str, quarantine: str | None =
     return spark.read.parquet(quarantine)
 
 
+def booking_csv_ingest(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Load the CSV exports of the feed with the declared schema; misfit lines are quarantined."""
+    use_utc(spark)
+    quarantine = quarantine or fresh_dir(spark, "booking_csv_quarantine")
+    return read_csv_declared(spark, folder, SCHEMAS["bookings"], quarantine)
+
+
 # --------------------------------------------------------------------------- current bookings
 
 def current_bookings(bookings: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from innkeep.sources.tables import read_table
+from innkeep.session import fresh_dir
+from innkeep.sources.excel import read_workbooks
+from innkeep.sources.tables import SCHEMAS, read_table
 
 SCENARIO_SHEETS = ("120K", "150K", "250K", "300K")
 COMPONENTS = {"principal": "principal_payment", "interest": "interest_payment"}
@@ -50,3 +53,12 @@ SELECT workbook, sheet, count(*) AS months, max(month) AS last_month, max(month)
        CAST(sum(interest_payment) AS DECIMAL(28,2)) AS total_interest
 FROM (SELECT DISTINCT * FROM loan_schedules) GROUP BY workbook, sheet
 """
+
+
+def loan_workbook_load(spark: SparkSession, folder: str, target: str | None = None,
+                       sheets: tuple[str, ...] = SCENARIO_SHEETS) -> DataFrame:
+    """Read the scenario sheets of every workbook in ``folder`` and replace the target table."""
+    target = target or fresh_dir(spark, "loan_schedules")
+    schema = T.StructType([f for f in SCHEMAS["loan_schedules"].fields if f.name not in ("workbook", "sheet")])
+    read_workbooks(spark, folder, sheets, schema).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

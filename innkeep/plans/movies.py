@@ -15,6 +15,8 @@ from innkeep.operators.dedup import latest_per_key
 from innkeep.operators.merge import merge_latest, read_merged
 from innkeep.operators.ranges import bucket_sizes, read_partitioned, write_partitioned
 from innkeep.session import fresh_dir, use_utc
+from innkeep.sources.jdbc import nan_to_null, quoted, read_query, write_table
+from innkeep.sources.jdbc import read_table as read_jdbc_table
 from innkeep.sources.tables import SCHEMAS, read_table
 
 PARENT = "movies"
@@ -119,6 +121,28 @@ def director_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(rate).alias("avg_rate"), F.max(rate).alias("best_rate"))
 
 
+def movie_database_roundtrip(spark: SparkSession, data_dir: str, url: str, table: str = "movies",
+                             properties: dict | None = None) -> DataFrame:
+    """Replace a database table with the first load, append later batches, read it back.
+
+    Returns the rows of a database-side query (``length_in_minutes >= 90``) tagged
+    ``source='query'`` and the whole table tagged ``source='table'``; both reads are split into
+    parallel range queries on movie_id.
+    """
+    cols = [*MOVIE_COLUMNS, "batch"]
+    movies = nan_to_null(_movies(spark, data_dir).select(*cols))
+    write_table(movies.where(F.col("batch") == 0), url, table, "overwrite", properties)
+    later = movies.where(F.col("batch") > 0)
+    for b in [r["batch"] for r in later.select("batch").distinct().orderBy("batch").collect()]:
+        write_table(later.where(F.col("batch") == b), url, table, "append", properties)
+    query = f"(SELECT * FROM {table} WHERE {quoted('length_in_minutes')} >= 90) q"
+    picked = read_query(spark, url, query, properties, partition_column="movie_id")
+    whole = read_jdbc_table(spark, url, table, properties, partition_column="movie_id")
+    norm = lambda df: df.toDF(*[c.lower() for c in df.columns]).select(*cols)
+    return (norm(picked).select(F.lit("query").alias("source"), *cols)
+            .unionByName(norm(whole).select(F.lit("table").alias("source"), *cols)))
+
+
 _RATE = "CASE WHEN isnan(rate) THEN NULL ELSE rate END"
 _YEAR_SQL = """CASE WHEN year_of_issue < 1990 THEN 'before_1990' WHEN year_of_issue < 2000 THEN '1990_2000'
        WHEN year_of_issue < 2010 THEN '2000_2010' WHEN year_of_issue < 2020 THEN '2010_2020'
@@ -175,3 +199,8 @@ DIRECTOR_RATING_SUMMARY_SQL = f"""
 SELECT director, count(*) AS films, count({_RATE}) AS rated, avg({_RATE}) AS avg_rate, max({_RATE}) AS best_rate
 FROM ({MOVIES_CURRENT_SQL}) GROUP BY director
 """
+
+MOVIE_DATABASE_ROUNDTRIP_SQL = f"""
+SELECT 'query' AS source, {_COLS}, batch FROM movies WHERE length_in_minutes >= 90
+UNION ALL SELECT 'table', {_COLS}, batch FROM movies
+"""

@@ -15,6 +15,7 @@ from innkeep.functions.tickets import CLOSED_STATUS, history_entry
 from innkeep.operators.dedup import first_in_order, last_in_order
 from innkeep.operators.sequences import next_in_order, ordered_join
 from innkeep.session import fresh_dir, use_utc
+from innkeep.sources.excel import read_workbooks
 from innkeep.sources.tables import SCHEMAS, read_table
 
 KEY = ["ticket_id"]
@@ -33,6 +34,15 @@ def stage_log(spark: SparkSession, log: DataFrame, target: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["ticket_log"]).parquet(target)
 
 
+def ticket_sheet_load(spark: SparkSession, folder: str, target: str | None = None,
+                      sheet: str = "Sheet1") -> DataFrame:
+    """Load sheet ``sheet`` of every exported workbook in ``folder`` into the staging table."""
+    use_utc(spark)
+    target = target or fresh_dir(spark, "ticket_staging")
+    rows = read_workbooks(spark, folder, [sheet], SCHEMAS["ticket_log"]).drop("workbook", "sheet")
+    return stage_log(spark, rows, target)
+
+
 def status_history(log: DataFrame) -> DataFrame:
     """One readable history string per ticket: '<dd.MM.yy HH.mm> <code>, ...' in event order."""
     entry = history_entry("status_time", "status")
@@ -165,3 +175,9 @@ SELECT team, CAST(make_timestamp(status_time * 1000000) AS DATE) AS day, count(*
        count(DISTINCT ticket_id) AS tickets
 FROM ticket_log WHERE status_time IS NOT NULL GROUP BY ALL
 """
+
+TICKET_CURRENT_STATUS_SQL = f"""
+SELECT ticket_id, make_timestamp(status_time * 1000000) AS status_at, status, team, assignee FROM ticket_log
+WHERE status_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY {_ORDER_NULLS_SQL.replace('ASC NULLS FIRST', 'DESC NULLS LAST')}) = 1
+"""
