@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from innkeep.session import fresh_dir
+
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CORRUPT = "_corrupt_record"
 
@@ -27,21 +29,27 @@ def write_csv(df: DataFrame, path: str, timestamp_format: str = ISO_TIMESTAMP) -
 
 
 def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType, quarantine: str,
-                      timestamp_format: str = ISO_TIMESTAMP, multiline: bool = False) -> DataFrame:
-    """Rows of every file under ``path`` typed by ``schema``; misfit lines go to ``quarantine``."""
+                      timestamp_format: str = ISO_TIMESTAMP, multiline: bool = False,
+                      staging: str | None = None) -> DataFrame:
+    """Rows of every file under ``path`` typed by ``schema``; misfit lines go to ``quarantine``.
+
+    The files are parsed once into a staging table split by a ``_bad`` flag; the good rows
+    are returned from it and the bad lines are copied, verbatim, to ``quarantine``.
+    """
+    staging = staging or fresh_dir(spark, "csv_staging")
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     parsed = (spark.read.options(**_COMMON).schema(with_corrupt)
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
               .option("timestampFormat", timestamp_format).option("multiLine", str(multiline).lower())
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .csv(path))
-    # Spark only materialises the corrupt-record column together with a data column, so the
-    # quarantine keeps the first declared column next to the raw line.
-    first = schema.fields[0].name
-    (parsed.where(F.col(CORRUPT).isNotNull())
-     .select(F.input_file_name().alias("file"), first, F.col(CORRUPT).alias("line"))
+    (parsed.withColumn("_file", F.input_file_name()).withColumn("_bad", F.col(CORRUPT).isNotNull())
+     .write.mode("overwrite").partitionBy("_bad").parquet(staging))
+    staged = spark.read.schema(T.StructType(list(with_corrupt.fields) + [
+        T.StructField("_file", T.StringType()), T.StructField("_bad", T.BooleanType())])).parquet(staging)
+    (staged.where(F.col("_bad")).select(F.col("_file").alias("file"), F.col(CORRUPT).alias("line"))
      .write.mode("overwrite").parquet(quarantine))
-    return parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    return staged.where(~F.col("_bad")).select(*schema.fieldNames())
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
