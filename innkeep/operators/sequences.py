@@ -28,3 +28,38 @@ def ordered_join(key: Sequence[str], order: Sequence[str], entry: Column, sep: s
     item = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)], entry.alias("entry"))
     collected = F.array_sort(F.collect_list(F.when(entry.isNotNull(), item)))
     return F.array_join(F.transform(collected, lambda s: s["entry"]), sep)
+
+
+def with_next(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: str,
+              cols: Sequence[str], chunk_seconds: int = 86_400) -> DataFrame:
+    """Add ``next_<c>`` for each ``c`` in ``cols``: its value on the next row of the same key.
+
+    Only rows with a non-NULL ``time_col`` (the first ordering column) take part; the others
+    get NULLs. A key's rows are split into time chunks of ``chunk_seconds`` and the window runs
+    per (key, chunk), so one key holding a large share of all rows is spread over many tasks
+    instead of one. The last row of a chunk takes its successor from the first row of the
+    key's next non-empty chunk: the chunk heads are a small table (one row per key and chunk),
+    and joining it back reuses the (key, chunk) partitioning of the window - one full shuffle.
+    """
+    chunk = "_chunk"
+    part = [*key, chunk]
+    timed = df.where(F.col(time_col).isNotNull()).withColumn(
+        chunk, F.floor(F.col(time_col) / F.lit(chunk_seconds)).cast("long"))
+    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    inner = timed.select(
+        "*", *[F.lead(c, 1).over(w).alias(f"_in_{c}") for c in cols],
+        F.lead(F.lit(1), 1).over(w).isNull().alias("_tail"))
+    first = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                           *[F.col(c).alias(f"_v{i}") for i, c in enumerate(cols)]))
+    heads = timed.groupBy(*part).agg(first.alias("_h")).select(
+        *part, F.struct(*[F.col(f"_h._v{i}").alias(c) for i, c in enumerate(cols)]).alias("_first"))
+    follow = Window.partitionBy(*key).orderBy(chunk)
+    nxt = heads.select(*part, F.lead("_first", 1).over(follow).alias("_follow"))
+    joined = inner.join(nxt, part, "left")
+    out = joined.select(
+        *df.columns,
+        *[F.when(F.col("_tail"), F.col(f"_follow.{c}")).otherwise(F.col(f"_in_{c}")).alias(f"next_{c}")
+          for c in cols])
+    untimed = df.where(F.col(time_col).isNull()).select(
+        *df.columns, *[F.lit(None).cast(df.schema[c].dataType).alias(f"next_{c}") for c in cols])
+    return out.unionByName(untimed)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from innkeep.functions.dates import utc_date_of_seconds
 from innkeep.functions.tickets import CLOSED_STATUS, history_entry
 from innkeep.operators.dedup import first_in_order, last_in_order
-from innkeep.operators.sequences import next_in_order, ordered_join
+from innkeep.operators.sequences import ordered_join, with_next
 from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.excel import read_workbooks
 from innkeep.sources.tables import SCHEMAS, read_table
@@ -43,10 +43,18 @@ def ticket_sheet_load(spark: SparkSession, folder: str, target: str | None = Non
     return stage_log(spark, rows, target)
 
 
-def status_history(log: DataFrame) -> DataFrame:
-    """One readable history string per ticket: '<dd.MM.yy HH.mm> <code>, ...' in event order."""
+def status_history(log: DataFrame, chunk_seconds: int = 86_400) -> DataFrame:
+    """One readable history string per ticket: '<dd.MM.yy HH.mm> <code>, ...' in event order.
+
+    Built in two levels: each (ticket, day) joins its own entries in order, then each ticket
+    joins its day strings in day order. A ticket with a very long history is sorted by many
+    tasks; the last step only concatenates one string per day.
+    """
     entry = history_entry("status_time", "status")
-    return log.groupBy(*KEY).agg(ordered_join(KEY, ORDER, entry, ", ").alias("status_list"))
+    day = F.floor(F.col("status_time") / F.lit(chunk_seconds)).cast("long").alias("_day")
+    daily = log.groupBy(*KEY, day).agg(ordered_join(KEY, ORDER, entry, ", ").alias("_part"))
+    nonempty = F.when(F.col("_day").isNotNull() & (F.length("_part") > 0), F.col("_part"))
+    return daily.groupBy(*KEY).agg(ordered_join(KEY, ["_day"], nonempty, ", ").alias("status_list"))
 
 
 def ticket_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -58,12 +66,16 @@ def ticket_status_history(spark: SparkSession, data_dir: str, target: str | None
 
 
 def dwell(log: DataFrame) -> DataFrame:
-    """Every row with ``status_at`` and the fractional hours until the ticket's next change."""
-    nxt = next_in_order(KEY, ORDER, "status_time")
-    return log.select(
+    """Every row with ``status_at`` and the fractional hours until the ticket's next change.
+
+    The next change is found per (ticket, day) window with a fix-up across days, so a ticket
+    with a very long history is spread over many tasks.
+    """
+    seq = with_next(log, KEY, ORDER, "status_time", ["status_time"])
+    return seq.select(
         "ticket_id", "status_time", F.timestamp_seconds("status_time").alias("status_at"),
         "status", "team", "assignee", "logged_at",
-        ((nxt - F.col("status_time")) / F.lit(3600.0)).alias("dwell_hours"))
+        ((F.col("next_status_time") - F.col("status_time")) / F.lit(3600.0)).alias("dwell_hours"))
 
 
 def ticket_dwell_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +121,12 @@ def ticket_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transitions(log: DataFrame) -> DataFrame:
-    timed = log.where(F.col("status_time").isNotNull())
-    pairs = timed.select(F.col("status").alias("from_status"),
-                         next_in_order(KEY, ORDER, "status").alias("to_status"),
-                         next_in_order(KEY, ORDER, "status_time").alias("_next_time"))
-    return (pairs.where(F.col("_next_time").isNotNull())
-            .groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions")))
+    """Pairs (status, next status) within each ticket's timed rows, counted."""
+    seq = with_next(log.where(F.col("status_time").isNotNull()), KEY, ORDER, "status_time",
+                    ["status", "status_time"])
+    return (seq.where(F.col("next_status_time").isNotNull())
+            .groupBy(F.col("status").alias("from_status"), F.col("next_status").alias("to_status"))
+            .agg(F.count(F.lit(1)).alias("transitions")))
 
 
 def ticket_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
