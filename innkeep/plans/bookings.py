@@ -197,15 +197,20 @@ def late_booking_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- euro reports
 
-def _priced_current(bookings: DataFrame) -> DataFrame:
-    cur = current_bookings(bookings)
+def _priced_current(bookings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Current bookings with ``eur`` and ``stay_date``, carrying only the columns a report needs.
+
+    Projecting before the per-key reduction keeps the scan and the shuffled rows narrow.
+    """
+    needed = ["booking_id", "ingested_at", "booking_date", "booking_cost", "currency", *keep]
+    cur = current_bookings(bookings.select(*dict.fromkeys(needed)))
     return cur.withColumn("eur", to_eur("booking_cost", "currency")) \
         .withColumn("stay_date", parse_stay_date("booking_date"))
 
 
 def hotel_monthly_revenue_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings, _, hotels = _inputs(spark, data_dir)
-    cur = _priced_current(bookings).where(F.col("eur").isNotNull() & F.col("stay_date").isNotNull())
+    cur = _priced_current(bookings, ("hotel_id",)).where(F.col("eur").isNotNull() & F.col("stay_date").isNotNull())
     known = cur.join(bounded_broadcast(hotels.select("hotel_id")), "hotel_id", "left_semi")
     return (known.groupBy("hotel_id", month_start("stay_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("bookings"), F.sum("eur").alias("revenue_eur")))
@@ -213,7 +218,7 @@ def hotel_monthly_revenue_eur(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings, guests, _ = _inputs(spark, data_dir)
-    cur = _priced_current(bookings).join(guests.select("client_id").distinct(), "client_id", "left_semi")
+    cur = _priced_current(bookings, ("client_id",)).join(guests.select("client_id").distinct(), "client_id", "left_semi")
     return cur.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("bookings"), F.sum("eur").alias("spend_eur"),
         F.min("stay_date").alias("first_stay"), F.max("stay_date").alias("last_stay"))
@@ -221,8 +226,10 @@ def guest_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def room_type_age_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings, guests, _ = _inputs(spark, data_dir)
-    cur_guests = latest_per_key(guests, ["client_id"], "updated_at").select("client_id", "age")
-    joined = current_bookings(bookings).select("client_id", "room_type").join(cur_guests, "client_id")
+    cur_guests = latest_per_key(guests.select("client_id", "updated_at", "age"), ["client_id"], "updated_at") \
+        .select("client_id", "age")
+    cur = current_bookings(bookings.select("booking_id", "ingested_at", "client_id", "room_type"))
+    joined = cur.select("client_id", "room_type").join(cur_guests, "client_id")
     return joined.groupBy("room_type", age_band("age").alias("age_band")) \
         .agg(F.count(F.lit(1)).alias("bookings"))
 
@@ -230,7 +237,7 @@ def room_type_age_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_hotels_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k hotels with the largest euro revenue; ties go to the smaller hotel_id."""
     bookings, _, hotels = _inputs(spark, data_dir)
-    cur = _priced_current(bookings).where(F.col("eur").isNotNull())
+    cur = _priced_current(bookings, ("hotel_id",)).where(F.col("eur").isNotNull())
     per_hotel = cur.groupBy("hotel_id").agg(F.sum("eur").alias("revenue_eur"))
     named = per_hotel.join(bounded_broadcast(hotels.select("hotel_id", "name")), "hotel_id")
     top = named.orderBy(F.col("revenue_eur").desc(), F.col("hotel_id").asc()).limit(k)
@@ -240,7 +247,7 @@ def top_hotels_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 def booking_cost_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of euro prices per room type (exact counts)."""
-    cur = _priced_current(_inputs(spark, data_dir)[0]).where(F.col("eur").isNotNull())
+    cur = _priced_current(_inputs(spark, data_dir)[0], ("room_type",)).where(F.col("eur").isNotNull())
     q = F.percentile_approx(F.col("eur").cast("double"), [0.5, 0.9], accuracy)
     return (cur.groupBy("room_type").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("room_type", "n", F.col("q")[0].alias("p50_eur"), F.col("q")[1].alias("p90_eur")))

@@ -49,7 +49,7 @@ def guests_history(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def guest_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_guests(_guests(spark, data_dir))
+    cur = current_guests(_guests(spark, data_dir).select("client_id", "updated_at", "type"))
     return cur.groupBy(fold("type").alias("guest_type")).agg(F.count(F.lit(1)).alias("guests"))
 
 
