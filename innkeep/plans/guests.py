@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from innkeep.functions.text import fold
 from innkeep.operators.dedup import latest_per_key
 from innkeep.operators.merge import merge_latest, read_merged
+from innkeep.plans.bookings import current_bookings
 from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.tables import SCHEMAS, read_table
 
@@ -57,6 +58,25 @@ def guest_rows_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return _guests(spark, data_dir).distinct()
 
 
+def bookings_guest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current booking with the guest version valid when the booking landed.
+
+    An as-of join: the version with ``valid_from <= ingested_at < valid_to`` (open-ended for
+    the current version). Versions per guest are few, so it is an equi-join on client_id
+    followed by the interval condition; bookings with no valid version keep NULL guest fields.
+    """
+    bookings = read_table(spark, data_dir, "bookings")
+    cur = current_bookings(bookings.select("booking_id", "ingested_at", "client_id", "hotel_id", "room_type"))
+    versions = history(_guests(spark, data_dir)).select(
+        "client_id", "valid_from", "valid_to", F.col("age").alias("guest_age"),
+        F.col("name").alias("guest_name"), F.col("type").alias("guest_type"))
+    cond = ((cur.client_id == versions.client_id) & (versions.valid_from <= cur.ingested_at)
+            & (versions.valid_to.isNull() | (cur.ingested_at < versions.valid_to)))
+    return cur.join(versions, cond, "left").select(
+        cur.booking_id, cur.client_id, cur.ingested_at, cur.hotel_id, cur.room_type,
+        "valid_from", "guest_age", "guest_name", "guest_type")
+
+
 CURRENT_GUESTS_SQL = """SELECT * FROM guests
  QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY updated_at DESC) = 1"""
 
@@ -73,3 +93,13 @@ FROM ({CURRENT_GUESTS_SQL}) GROUP BY 1
 """
 
 GUEST_ROWS_DISTINCT_SQL = "SELECT DISTINCT * FROM guests"
+
+BOOKINGS_GUEST_VERSION_SQL = f"""
+WITH cur AS (SELECT * FROM bookings
+             QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY ingested_at DESC) = 1),
+     v AS ({GUESTS_HISTORY_SQL})
+SELECT cur.booking_id, cur.client_id, cur.ingested_at, cur.hotel_id, cur.room_type, v.valid_from,
+       v.age AS guest_age, v.name AS guest_name, v.type AS guest_type
+FROM cur LEFT JOIN v ON cur.client_id = v.client_id AND v.valid_from <= cur.ingested_at
+                     AND (v.valid_to IS NULL OR cur.ingested_at < v.valid_to)
+"""

@@ -13,6 +13,7 @@ def test_guest_jobs_match_sql(spark, scratch, folder):
     assert_same(G.guests_history(spark, d, target=scratch + "/hist"), G.GUESTS_HISTORY_SQL, d)
     assert_same(G.guest_type_counts(spark, d), G.GUEST_TYPE_COUNTS_SQL, d)
     assert_same(G.guest_rows_distinct(spark, d), G.GUEST_ROWS_DISTINCT_SQL, d)
+    assert_same(G.bookings_guest_version(spark, d), G.BOOKINGS_GUEST_VERSION_SQL, d)
 
 
 def brute_force_clusters(rows):
