@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from innkeep.operators.dedup import latest_per_key
 from innkeep.session import shared_dir
+from innkeep.sources.store import replace_table
 
 BUCKET = "key_bucket"
 
@@ -54,8 +55,7 @@ def merge_latest(
         new = old.join(touched, BUCKET, "left_semi").select(*cols, BUCKET).unionByName(new)
     merged = latest_per_key(new, [BUCKET, *keys], order).select(*cols, BUCKET)
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
+    replace_table(merged, target, [BUCKET], dynamic=True)
 
 
 def _exists(df: DataFrame) -> bool:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innkeep.functions.bands import BandSpec
+from innkeep.sources.store import replace_table
 
 PARENT_BUCKET = "all"
 
@@ -36,7 +37,13 @@ def routed_copies(df: DataFrame, axes: Sequence[BandSpec], parent: str) -> DataF
 def write_partitioned(df: DataFrame, axes: Sequence[BandSpec], target: str, parent: str,
                       mode: str = "overwrite") -> None:
     """Replace (``overwrite``: no stale bucket survives) or extend (``append``) the datasets."""
-    routed_copies(df, axes, parent).write.mode(mode).partitionBy("dataset", "bucket").parquet(target)
+    copies = routed_copies(df, axes, parent)
+    if mode == "overwrite":
+        replace_table(copies, target, ["dataset", "bucket"])
+    elif mode == "append":
+        copies.write.mode("append").partitionBy("dataset", "bucket").parquet(target)
+    else:
+        raise ValueError("mode must be 'overwrite' or 'append'")
 
 
 def read_partitioned(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:

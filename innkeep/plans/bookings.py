@@ -23,6 +23,7 @@ from innkeep.operators.joins import bounded_broadcast, star_join
 from innkeep.operators.merge import merge_latest, read_merged
 from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.csv import read_csv_declared
+from innkeep.sources.store import replace_table
 from innkeep.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
@@ -62,7 +63,7 @@ def enrich_bookings(spark: SparkSession, data_dir: str, target: str | None = Non
     Logs the number of enriched rows whose currency is unknown (NULL euro amount).
     """
     target = target or fresh_dir(spark, "hotel_bookings")
-    enrich(*_inputs(spark, data_dir)).write.mode("overwrite").parquet(target)
+    replace_table(enrich(*_inputs(spark, data_dir)), target)
     table = spark.read.parquet(target)
     unknown = table.where(F.col("booking_cost_eur").isNull()).count()
     log.info("hotel_bookings: %d rows with an unknown currency", unknown)
@@ -107,7 +108,7 @@ def rejects(bookings: DataFrame, guests: DataFrame, hotels: DataFrame) -> DataFr
 def booking_rejects(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Write every unusable booking message with its reason to a quarantine table."""
     quarantine = quarantine or fresh_dir(spark, "booking_rejects")
-    rejects(*_inputs(spark, data_dir)).write.mode("overwrite").parquet(quarantine)
+    replace_table(rejects(*_inputs(spark, data_dir)), quarantine)
     return spark.read.parquet(quarantine)
 
 
@@ -293,8 +294,7 @@ def load_days(spark: SparkSession, data_dir: str, target: str, run_dates=None) -
     # One shuffle so that each day's slice is written by one task: a handful of files per day
     # instead of one per input task and day.
     out = _with_day(enrich(bookings, guests, hotels)).repartition("ingest_date")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date").parquet(target))
+    replace_table(out, target, ["ingest_date"], dynamic=True)
     return read_daily_table(spark, target)
 
 

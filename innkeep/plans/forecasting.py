@@ -21,6 +21,7 @@ from innkeep.functions.money import to_eur
 from innkeep.operators.joins import bounded_broadcast
 from innkeep.plans.bookings import current_bookings
 from innkeep.session import fresh_dir, use_utc
+from innkeep.sources.store import replace_table
 from innkeep.sources.tables import read_table
 
 TRAIN_BEFORE = dt.date(2024, 7, 1)
@@ -60,7 +61,7 @@ def booking_cost_model(spark: SparkSession, data_dir: str, model_dir: str | None
     use_utc(spark)
     model_dir = model_dir or fresh_dir(spark, "price_model")
     ex = price_examples(read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "hotels"))
-    fit_price_levels(ex.where(F.col("stay_date") < F.lit(split))).write.mode("overwrite").parquet(model_dir)
+    replace_table(fit_price_levels(ex.where(F.col("stay_date") < F.lit(split))), model_dir)
     model = spark.read.parquet(model_dir)
     test = ex.where(F.col("stay_date") >= F.lit(split))
     return predict_price(model, test).select("booking_id", "predicted_eur")

@@ -14,6 +14,7 @@ from innkeep.operators.dedup import latest_per_key
 from innkeep.operators.merge import merge_latest, read_merged
 from innkeep.plans.bookings import current_bookings
 from innkeep.session import fresh_dir, use_utc
+from innkeep.sources.store import replace_table
 from innkeep.sources.tables import SCHEMAS, read_table
 
 
@@ -45,7 +46,7 @@ def history(guests: DataFrame) -> DataFrame:
 def guests_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the guest history table, closing superseded versions."""
     target = target or fresh_dir(spark, "guest_history")
-    history(_guests(spark, data_dir)).write.mode("overwrite").parquet(target)
+    replace_table(history(_guests(spark, data_dir)), target)
     return spark.read.parquet(target)
 
 

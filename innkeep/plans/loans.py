@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from innkeep.session import fresh_dir
 from innkeep.sources.excel import read_workbooks
+from innkeep.sources.store import replace_table
 from innkeep.sources.tables import SCHEMAS, read_table
 
 SCENARIO_SHEETS = ("120K", "150K", "250K", "300K")
@@ -60,5 +61,5 @@ def loan_workbook_load(spark: SparkSession, folder: str, target: str | None = No
     """Read the scenario sheets of every workbook in ``folder`` and replace the target table."""
     target = target or fresh_dir(spark, "loan_schedules")
     schema = T.StructType([f for f in SCHEMAS["loan_schedules"].fields if f.name not in ("workbook", "sheet")])
-    read_workbooks(spark, folder, sheets, schema).write.mode("overwrite").parquet(target)
+    replace_table(read_workbooks(spark, folder, sheets, schema), target)
     return spark.read.parquet(target)

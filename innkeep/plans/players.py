@@ -14,6 +14,7 @@ from innkeep.functions.bands import age_band
 from innkeep.functions.text import number_or_null
 from innkeep.operators.census import null_census
 from innkeep.session import fresh_dir
+from innkeep.sources.store import replace_table
 from innkeep.sources.tables import read_table
 
 CONTRACT_COLUMNS = ("joined", "contract_valid_until")
@@ -33,10 +34,10 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_players(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the cleaned roster table; also write its age-group counts and null census."""
     target = target or fresh_dir(spark, "players_clean")
-    _clean(spark, data_dir).write.mode("overwrite").parquet(target + "/roster")
+    replace_table(_clean(spark, data_dir), target + "/roster")
     cleaned = spark.read.parquet(target + "/roster")
-    age_group_counts(cleaned).write.mode("overwrite").parquet(target + "/age_group_counts")
-    null_census(cleaned).write.mode("overwrite").parquet(target + "/null_census")
+    replace_table(age_group_counts(cleaned), target + "/age_group_counts")
+    replace_table(null_census(cleaned), target + "/null_census")
     return cleaned
 
 

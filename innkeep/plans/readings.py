@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from innkeep.functions.dates import utc_date
 from innkeep.functions.readings import accepted, temperature, threshold_label
 from innkeep.session import fresh_dir, use_utc
+from innkeep.sources.store import replace_table
 from innkeep.sources.tables import read_table
 
 READING_COLUMNS = ["response_id", "city", "requested_at", "temperature", "label"]
@@ -38,7 +39,7 @@ def response_status_check(spark: SparkSession, data_dir: str, quarantine: str |
     """Flag every reply; rejected replies are also written to a quarantine table."""
     quarantine = quarantine or fresh_dir(spark, "rejected_replies")
     flagged = flag_status(_replies(spark, data_dir))
-    flagged.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(quarantine)
+    replace_table(flagged.where(~F.col("accepted")).drop("accepted"), quarantine)
     return flagged.select("response_id", "status_code", "accepted")
 
 
@@ -46,7 +47,7 @@ def classify_readings(spark: SparkSession, data_dir: str, rejected: str | None =
     """Classify accepted replies; rejected replies go to their own table."""
     rejected = rejected or fresh_dir(spark, "rejected_replies")
     replies = _replies(spark, data_dir)
-    replies.where(~accepted("status_code")).write.mode("overwrite").parquet(rejected)
+    replace_table(replies.where(~accepted("status_code")), rejected)
     return classify(replies)
 
 

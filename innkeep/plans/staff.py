@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.session import fresh_dir
+from innkeep.sources.store import replace_table
 from innkeep.sources.tables import read_table
 
 RELATIONS: dict[str, tuple[str, ...]] = {
@@ -28,7 +29,7 @@ def project_relation(sheet: DataFrame, cols: tuple[str, ...]) -> DataFrame:
 def _write_relation(spark: SparkSession, data_dir: str, relation: str, target: str | None) -> DataFrame:
     target = target or fresh_dir(spark, relation)
     sheet = read_table(spark, data_dir, "staff_assignments")
-    project_relation(sheet, RELATIONS[relation]).write.mode("overwrite").parquet(target)
+    replace_table(project_relation(sheet, RELATIONS[relation]), target)
     return spark.read.parquet(target)
 
 

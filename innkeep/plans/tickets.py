@@ -16,6 +16,7 @@ from innkeep.operators.dedup import first_in_order, last_in_order
 from innkeep.operators.sequences import ordered_join, with_next
 from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.excel import read_workbooks
+from innkeep.sources.store import replace_table
 from innkeep.sources.tables import SCHEMAS, read_table
 
 KEY = ["ticket_id"]
@@ -29,8 +30,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_log(spark: SparkSession, log: DataFrame, target: str) -> DataFrame:
     """Write the raw log with its declared types to a staging table and read it back."""
-    log.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["ticket_log"].fields]) \
-        .write.mode("overwrite").parquet(target)
+    replace_table(log.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["ticket_log"].fields]), target)
     return spark.read.schema(SCHEMAS["ticket_log"]).parquet(target)
 
 
@@ -61,7 +61,7 @@ def ticket_status_history(spark: SparkSession, data_dir: str, target: str | None
     """Stage the log, then replace the history table with one string per ticket."""
     target = target or fresh_dir(spark, "ticket_history")
     staged = stage_log(spark, _log(spark, data_dir), target + "/staging")
-    status_history(staged).write.mode("overwrite").parquet(target + "/history")
+    replace_table(status_history(staged), target + "/history")
     return spark.read.parquet(target + "/history")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innkeep.session import fresh_dir
+from innkeep.sources.store import check_replaceable, replace_table
 
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CORRUPT = "_corrupt_record"
@@ -22,6 +23,7 @@ _COMMON = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding"
 
 def write_csv(df: DataFrame, path: str, timestamp_format: str = ISO_TIMESTAMP) -> None:
     """Write with a header; text is kept exactly, including surrounding spaces."""
+    check_replaceable(df.sparkSession, path)
     (df.write.mode("overwrite").options(**_COMMON)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", timestamp_format).option("nullValue", "")
@@ -43,12 +45,12 @@ def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType, quar
               .option("timestampFormat", timestamp_format).option("multiLine", str(multiline).lower())
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .csv(path))
-    (parsed.withColumn("_file", F.input_file_name()).withColumn("_bad", F.col(CORRUPT).isNotNull())
-     .write.mode("overwrite").partitionBy("_bad").parquet(staging))
+    replace_table(parsed.withColumn("_file", F.input_file_name()).withColumn("_bad", F.col(CORRUPT).isNotNull()),
+                  staging, ["_bad"])
     staged = spark.read.schema(T.StructType(list(with_corrupt.fields) + [
         T.StructField("_file", T.StringType()), T.StructField("_bad", T.BooleanType())])).parquet(staging)
-    (staged.where(F.col("_bad")).select(F.col("_file").alias("file"), F.col(CORRUPT).alias("line"))
-     .write.mode("overwrite").parquet(quarantine))
+    replace_table(staged.where(F.col("_bad")).select(F.col("_file").alias("file"), F.col(CORRUPT).alias("line")),
+                  quarantine)
     return staged.where(~F.col("_bad")).select(*schema.fieldNames())
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from innkeep.operators.merge import BUCKET, key_bucket, merge_latest, read_merged
 from innkeep.plans.tickets import KEY, ORDER, status_history
 from innkeep.session import use_utc
+from innkeep.sources.store import replace_table
 from innkeep.sources.tables import SCHEMAS
 from innkeep.streaming.common import read_landing, run_until_caught_up
 
@@ -52,10 +53,8 @@ def ticket_history_incremental(spark: SparkSession, source: str, log_store: str,
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .withColumn(BUCKET, key_bucket(KEY, buckets))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET, "batch_id").parquet(log_store))
+        replace_table(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                      .withColumn(BUCKET, key_bucket(KEY, buckets)), log_store, [BUCKET, "batch_id"], dynamic=True)
         changed = batch.select(*KEY).distinct().withColumn(BUCKET, key_bucket(KEY, buckets))
         stored = spark.read.schema(store_schema).parquet(log_store)
         touched = stored.join(F.broadcast(changed.select(BUCKET).distinct()), BUCKET, "left_semi") \

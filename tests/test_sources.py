@@ -95,3 +95,16 @@ def test_jdbc_round_trip_embedded(spark):
     assert len(got) == 50 and got[1] == (1, "имя 1", 1.0) and got[3] == (3, None, 3.0) and got[4][2] is None
     picked = J.read_query(spark, url, f'(SELECT * FROM t WHERE {J.quoted("id")} >= 45) q', props)
     assert picked.count() == 5
+
+
+def test_replace_refuses_a_folder_that_is_not_a_table(spark, tmp_path):
+    from innkeep.sources.store import NotATable, replace_table
+    folder = tmp_path / "notes"
+    folder.mkdir()
+    (folder / "keep.txt").write_text("not a table")
+    with pytest.raises(NotATable):
+        replace_table(spark.range(3), str(folder))
+    assert (folder / "keep.txt").exists()
+    replace_table(spark.range(3), str(tmp_path / "fresh"))
+    replace_table(spark.range(5), str(tmp_path / "fresh"))
+    assert spark.read.parquet(str(tmp_path / "fresh")).count() == 5
