@@ -76,10 +76,9 @@ def monthly_demand(bookings: DataFrame) -> DataFrame:
     cur = current_bookings(bookings).where(F.col("hotel_id").isNotNull())
     m = cur.select("hotel_id", month_start(parse_stay_date("booking_date")).alias("month")).where("month IS NOT NULL")
     counts = m.groupBy("hotel_id", "month").agg(F.count(F.lit(1)).alias("bookings"))
-    last = counts.agg(F.max("month").alias("last"))
-    # ``last`` is a single row: a broadcast join on a constant key attaches it to every hotel.
-    spans = (counts.groupBy("hotel_id").agg(F.min("month").alias("first")).withColumn("_k", F.lit(1))
-             .join(F.broadcast(last.withColumn("_k", F.lit(1))), "_k").drop("_k"))
+    # The last month of the feed is one scalar, read once and used as a literal.
+    last = counts.agg(F.max("month")).first()[0]
+    spans = counts.groupBy("hotel_id").agg(F.min("month").alias("first")).withColumn("last", F.lit(last))
     grid = spans.select("hotel_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     return grid.join(counts, ["hotel_id", "month"], "left").select(
         "hotel_id", "month", F.coalesce("bookings", F.lit(0)).cast("bigint").alias("bookings"))
