@@ -40,9 +40,11 @@ def replace_table(df: DataFrame, target: str, partition_by: Sequence[str] = (),
     """Write ``df`` as the new content of the table at ``target``.
 
     ``dynamic=True`` replaces only the partitions present in ``df`` (dynamic partition
-    overwrite); the others stay as they are.
+    overwrite); the others stay as they are. That mode removes nothing but the partition
+    folders it rewrites, so the folder check is needed only for full replacement.
     """
-    check_replaceable(df.sparkSession, target)
+    if not dynamic:
+        check_replaceable(df.sparkSession, target)
     writer = df.write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
