@@ -7,6 +7,7 @@ from innkeep.plans import guests as G
 from innkeep.plans import loans as L
 from innkeep.plans import movies as M
 from innkeep.plans import players as P
+from innkeep.plans import quality as Q
 from innkeep.plans import readings as R
 from innkeep.plans import scores as S
 from innkeep.plans import staff as ST
@@ -16,7 +17,9 @@ from tests.oracle import assert_same
 
 CASES = [
     (B.booking_rejects, B.BOOKING_REJECTS_SQL), (B.bookings_upsert, B.BOOKINGS_UPSERT_SQL),
-    (B.booking_null_census, B.BOOKING_NULL_CENSUS_SQL), (B.booking_date_spellings, B.BOOKING_DATE_SPELLINGS_SQL),
+    (B.booking_null_census, B.BOOKING_NULL_CENSUS_SQL),
+    (B.booking_null_counts_wide, B.BOOKING_NULL_COUNTS_WIDE_SQL),
+    (Q.all_tables_null_census, Q.ALL_TABLES_NULL_CENSUS_SQL), (B.booking_date_spellings, B.BOOKING_DATE_SPELLINGS_SQL),
     (B.hotel_booking_counts, B.HOTEL_BOOKING_COUNTS_SQL), (B.hotel_room_types, B.HOTEL_ROOM_TYPES_SQL),
     (B.late_booking_report, B.LATE_BOOKING_REPORT_SQL),
     (B.hotel_monthly_revenue_eur, B.HOTEL_MONTHLY_REVENUE_EUR_SQL),
