@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innkeep.session import shared_dir
+
 
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component of every node.
@@ -21,6 +23,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     ``nodes`` has a column ``node``; ``links`` has ``node`` and ``token`` (NULL tokens ignored).
     Returns ``(node, component)`` where ``component`` is the smallest node id in the component.
     """
+    shared_dir(nodes.sparkSession)  # checkpoints below go to the cluster's shared folder
     links = links.where(F.col("token").isNotNull()).select("node", "token").distinct()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint(eager=True)

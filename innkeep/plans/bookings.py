@@ -57,16 +57,22 @@ def enrich(bookings: DataFrame, guests: DataFrame, hotels: DataFrame) -> DataFra
     ).select(*ENRICHED_COLUMNS)
 
 
-def enrich_bookings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def enrich_bookings(spark: SparkSession, data_dir: str, target: str | None = None,
+                    report: str | None = None) -> DataFrame:
     """Nightly job: replace the ``hotel_bookings`` table with the enriched feed.
 
-    Logs the number of enriched rows whose currency is unknown (NULL euro amount).
+    Also reports the number of enriched rows whose currency is unknown (NULL euro amount):
+    logged, and written with the row count to a one-row report table.
     """
     target = target or fresh_dir(spark, "hotel_bookings")
+    report = report or fresh_dir(spark, "hotel_bookings_report")
     replace_table(enrich(*_inputs(spark, data_dir)), target)
     table = spark.read.parquet(target)
-    unknown = table.where(F.col("booking_cost_eur").isNull()).count()
-    log.info("hotel_bookings: %d rows with an unknown currency", unknown)
+    counts = table.agg(F.count(F.lit(1)).alias("rows"),
+                       F.count_if(F.col("booking_cost_eur").isNull()).alias("unknown_currency_rows"))
+    replace_table(counts, report)
+    row = spark.read.parquet(report).first()
+    log.info("hotel_bookings: %d rows, %d with an unknown currency", row["rows"], row["unknown_currency_rows"])
     return table
 
 
