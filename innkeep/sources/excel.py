@@ -153,8 +153,14 @@ class Workbook:
 
 
 def decode_sheets(files: Iterator[pd.DataFrame], sheets: Sequence[str], columns: Sequence[str],
-                  header: bool = True) -> Iterator[pd.DataFrame]:
-    """Per file and sheet, the rows as text named by ``columns`` (matched to the header row)."""
+                  header: bool = True, empty_as_null: bool = False,
+                  start_column: int = 0) -> Iterator[pd.DataFrame]:
+    """Per file and sheet, the rows as text named by ``columns``.
+
+    With a header row, columns are matched to it by name; without one, they are taken by
+    position from ``start_column``. Empty text cells stay empty text unless ``empty_as_null``;
+    absent cells are always NULL.
+    """
     out_cols = ["workbook", "sheet", *columns]
     buf: list[list] = []
     for batch in files:
@@ -168,11 +174,14 @@ def decode_sheets(files: Iterator[pd.DataFrame], sheets: Sequence[str], columns:
                     pos = {h: i for i, h in enumerate(head) if h is not None}
                     index = [pos.get(c) for c in columns]
                 else:
-                    index = list(range(len(columns)))
+                    index = list(range(start_column, start_column + len(columns)))
                 for row in it:
                     if not any(v is not None for v in row):
                         continue
-                    buf.append([name, sheet, *[row[i] if i is not None and i < len(row) else None for i in index]])
+                    values = [row[i] if i is not None and i < len(row) else None for i in index]
+                    if empty_as_null:
+                        values = [None if v == "" else v for v in values]
+                    buf.append([name, sheet, *values])
                     if len(buf) >= BATCH_ROWS:
                         yield pd.DataFrame(buf, columns=out_cols, dtype=object)
                         buf = []
@@ -181,19 +190,27 @@ def decode_sheets(files: Iterator[pd.DataFrame], sheets: Sequence[str], columns:
 
 
 def read_workbooks(spark: SparkSession, path: str, sheets: Sequence[str], schema: T.StructType,
-                   header: bool = True, glob: str = "*.xlsx") -> DataFrame:
-    """Rows of the named sheets of every workbook under ``path``: ``workbook, sheet`` + ``schema``."""
+                   header: bool = True, glob: str = "*.xlsx", empty_as_null: bool = False,
+                   start_column: int = 0, timestamp_format: str | None = None) -> DataFrame:
+    """Rows of the named sheets of every workbook under ``path``: ``workbook, sheet`` + ``schema``.
+
+    Date-time cells become timestamps directly; text cells of a timestamp column are parsed
+    as ISO text or, when given, with ``timestamp_format`` (e.g. ``MM-dd-yyyy HH:mm:ss``).
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
     columns = schema.fieldNames()
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in ["workbook", "sheet", *columns]])
-    sheets, header = list(sheets), bool(header)
-    text = files.mapInPandas(lambda it: decode_sheets(it, sheets, columns, header), text_schema)
-    return text.select("workbook", "sheet", *[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    sheets, header, empty, start = list(sheets), bool(header), bool(empty_as_null), int(start_column)
+    text = files.mapInPandas(lambda it: decode_sheets(it, sheets, columns, header, empty, start), text_schema)
+    return text.select("workbook", "sheet", *[_typed(F.col(f.name), f.dataType, timestamp_format).alias(f.name)
+                                              for f in schema.fields])
 
 
-def _typed(c, dtype: T.DataType):
+def _typed(c, dtype: T.DataType, timestamp_format: str | None = None):
     if isinstance(dtype, T.StringType):
         return c
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
         return c.try_cast(T.DecimalType(38, 0)).try_cast(dtype)
+    if isinstance(dtype, T.TimestampType) and timestamp_format:
+        return F.coalesce(c.try_cast(dtype), F.try_to_timestamp(c, F.lit(timestamp_format)))
     return c.try_cast(dtype)

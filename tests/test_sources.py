@@ -59,6 +59,20 @@ def test_workbook_cells(spark, tmp_path):
     assert float(first.amount) == 12.5 and float(rows[2].amount) == 7.0 and rows[3].amount is None
 
 
+def test_workbook_without_header_and_text_times(spark, tmp_path):
+    body = ('<row r="1"><c r="A1"><v>9</v></c><c r="B1"><v>5</v></c><c r="C1" t="inlineStr"><is><t></t></is></c>'
+            '<c r="D1" t="inlineStr"><is><t>07-13-2023 10:11:12</t></is></c></row>')
+    write_file(str(tmp_path / "wb"), "c.xlsx", tiny_xlsx({"Sheet1": body}, []))
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("txt", T.StringType()),
+                           T.StructField("at", T.TimestampType())])
+    keep = read_workbooks(spark, str(tmp_path / "wb"), ["Sheet1"], schema, header=False, start_column=1,
+                          timestamp_format="MM-dd-yyyy HH:mm:ss").collect()
+    assert [(r.n, r.txt, r.at) for r in keep] == [(5, "", dt.datetime(2023, 7, 13, 10, 11, 12))]
+    nulls = read_workbooks(spark, str(tmp_path / "wb"), ["Sheet1"], schema, header=False, start_column=1,
+                           empty_as_null=True).collect()
+    assert nulls[0].txt is None
+
+
 def test_missing_sheet_fails(spark, tmp_path):
     write_file(str(tmp_path / "wb"), "a.xlsx", tiny_xlsx({"Sheet1": ""}, []))
     with pytest.raises(Exception, match="no sheet"):
