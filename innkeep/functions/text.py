@@ -1,4 +1,4 @@
-"""Text normalisation."""
+"""Text normalisation. White space means Unicode white space (no-break spaces included)."""
 
 from __future__ import annotations
 
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 def fold(text: Column | str) -> Column:
     """Trim surrounding white space and lower-case: 'VIP', ' vip ' and 'Vip' become 'vip'."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.lower(F.regexp_replace(t, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(t, r"(?U)^\s+|\s+$", ""))
 
 
 def squash(text: Column | str) -> Column:
     """Trim, collapse runs of white space to one space, lower-case."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.lower(F.regexp_replace(F.regexp_replace(t, r"\s+", " "), r"^ | $", ""))
+    return F.lower(F.regexp_replace(F.regexp_replace(t, r"(?U)\s+", " "), r"^ | $", ""))
 
 
 def number_or_null(text: Column | str) -> Column:
