@@ -28,13 +28,15 @@ def suffixed(df: DataFrame, keys: Sequence[str], clash: set[str], suffix: str) -
     return df.withColumnsRenamed({c: c + suffix for c in df.columns if c in clash and c not in keys})
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], suffixes=("_x", "_y")) -> DataFrame:
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], suffixes=("_x", "_y"),
+              null_safe: bool = False) -> DataFrame:
     """Chained inner equi-joins of a fact table with dimensions, each on one shared key.
 
     A non-key name found on both sides of a join gets ``suffixes[0]`` on the left and
     ``suffixes[1]`` on the right, as a merge of a fact with two dimensions names them
-    (``name_x`` from the first dimension, ``name_y`` from the second). NULL keys never match.
-    Columns come out fact first, then each dimension without its key.
+    (``name_x`` from the first dimension, ``name_y`` from the second). NULL keys never match
+    unless ``null_safe`` (then NULL matches NULL). Columns come out fact first, then each
+    dimension without its key.
     """
     out, order = fact, list(fact.columns)
     for dim, key in dims:
@@ -42,6 +44,10 @@ def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], suffixes=(
         out = suffixed(out, [key], clash, suffixes[0])
         order = [c + suffixes[0] if c in clash else c for c in order]
         right = suffixed(dim, [key], clash, suffixes[1])
-        out = out.join(right, key, "inner")
-        order += [c for c in right.columns if c != key]
+        if null_safe:
+            right = right.withColumnRenamed(key, "__key")
+            out = out.join(right, out[key].eqNullSafe(right["__key"]), "inner").drop("__key")
+        else:
+            out = out.join(right, key, "inner")
+        order += [c for c in right.columns if c not in (key, "__key")]
     return out.select(*order)

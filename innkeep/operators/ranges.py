@@ -46,11 +46,16 @@ def write_partitioned(df: DataFrame, axes: Sequence[BandSpec], target: str, pare
         raise ValueError("mode must be 'overwrite' or 'append'")
 
 
-def read_partitioned(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """All copies with their ``dataset`` and ``bucket``; an empty or missing bucket reads as empty."""
+def read_partitioned(spark: SparkSession, target: str, schema: T.StructType,
+                     dataset: str | None = None) -> DataFrame:
+    """All copies with their ``dataset`` and ``bucket``, or one dataset's (e.g. the parent alone).
+
+    An empty or missing bucket reads as empty.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField("dataset", T.StringType()),
                                                T.StructField("bucket", T.StringType())])
-    return spark.read.schema(full).parquet(target)
+    df = spark.read.schema(full).parquet(target)
+    return df if dataset is None else df.where(F.col("dataset") == dataset)
 
 
 def bucket_sizes(spark: SparkSession, copies: DataFrame, axes: Sequence[BandSpec], parent: str) -> DataFrame:

@@ -54,6 +54,13 @@ def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType, quar
     return staged.where(~F.col("_bad")).select(*schema.fieldNames())
 
 
+def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 0.1) -> DataFrame:
+    """Types inferred from a sample of the rows; an empty field is NULL. For exploration only -
+    scheduled jobs declare their schema (``read_csv_declared``)."""
+    return (spark.read.options(**_COMMON).option("inferSchema", "true")
+            .option("samplingRatio", sampling_ratio).csv(path))
+
+
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Every column as text, named by the header line; values kept verbatim."""
     return (spark.read.options(**_COMMON).option("inferSchema", "false")

@@ -122,3 +122,24 @@ def test_replace_refuses_a_folder_that_is_not_a_table(spark, tmp_path):
     replace_table(spark.range(3), str(tmp_path / "fresh"))
     replace_table(spark.range(5), str(tmp_path / "fresh"))
     assert spark.read.parquet(str(tmp_path / "fresh")).count() == 5
+
+
+def test_star_join_suffixes_and_null_keys(spark):
+    from innkeep.operators.joins import star_join
+    fact = spark.createDataFrame([(1, 10, "f"), (None, 10, "g"), (2, None, "h")], "c bigint, h bigint, v string")
+    clients = spark.createDataFrame([(1, "ann"), (None, "nobody")], "c bigint, name string")
+    hotels = spark.createDataFrame([(10, "sea"), (None, "void")], "h bigint, name string")
+    plain = star_join(fact, [(clients, "c"), (hotels, "h")])
+    assert plain.columns == ["c", "h", "v", "name_x", "name_y"]
+    assert [tuple(r) for r in plain.collect()] == [(1, 10, "f", "ann", "sea")]
+    safe = star_join(fact, [(clients, "c"), (hotels, "h")], null_safe=True)
+    assert sorted((tuple(r) for r in safe.collect()), key=repr) == \
+        sorted([(1, 10, "f", "ann", "sea"), (None, 10, "g", "nobody", "sea")], key=repr)
+
+
+def test_inferred_csv(spark, scratch):
+    spark.createDataFrame([(1, 2.5, "x"), (2, None, "y")], "a int, b double, c string").write \
+        .option("header", "true").csv(scratch + "/inf")
+    df = C.read_csv_inferred(spark, scratch + "/inf", sampling_ratio=1.0)
+    assert dict(df.dtypes) == {"a": "int", "b": "double", "c": "string"}
+    assert sorted(tuple(r) for r in df.collect()) == [(1, 2.5, "x"), (2, None, "y")]
