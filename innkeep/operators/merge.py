@@ -2,10 +2,12 @@
 
 A target table is stored partitioned by ``key_bucket = pmod(xxhash64(keys), buckets)``. A merge
 reads only the buckets the incoming batch touches (a left-semi join on the bucket column,
-which Spark turns into partition pruning), reduces old and new rows to the newest row per key,
-cuts the lineage with ``checkpoint()`` in the shared checkpoint folder and rewrites just those
-buckets with dynamic partition overwrite. Re-applying a batch, or applying a feed in any split
-into consecutive batches, gives the same table, because "newest wins" is associative.
+which Spark turns into partition pruning), reduces old and new rows to the newest row per key
+and rewrites just those buckets with dynamic partition overwrite. That mode writes the new
+buckets to a staging folder and swaps them in only when the job commits, so reading the old
+buckets in the same job is safe - a failed or retried task still sees the old files - and the
+merged rows are written once. Re-applying a batch, or applying a feed in any split into
+consecutive batches, gives the same table, because "newest wins" is associative.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from innkeep.operators.dedup import latest_per_key
-from innkeep.session import shared_dir
 from innkeep.sources.store import replace_table
 
 BUCKET = "key_bucket"
@@ -46,7 +47,6 @@ def merge_latest(
     buckets: int = 16,
 ) -> None:
     """Upsert ``batch`` into ``target``: per key the row greatest in ``order`` survives."""
-    shared_dir(spark)  # the checkpoint below goes to the cluster's shared folder
     cols = batch.columns
     new = batch.withColumn(BUCKET, key_bucket(keys, buckets))
     old = read_keyed(spark, target, batch.schema)
@@ -54,7 +54,6 @@ def merge_latest(
         touched = new.select(BUCKET).distinct()
         new = old.join(touched, BUCKET, "left_semi").select(*cols, BUCKET).unionByName(new)
     merged = latest_per_key(new, [BUCKET, *keys], order).select(*cols, BUCKET)
-    merged = merged.checkpoint(eager=True)
     replace_table(merged, target, [BUCKET], dynamic=True)
 
 
