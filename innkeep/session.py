@@ -15,6 +15,22 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
+# Settings the jobs are designed for on a large cluster; pass them to the session builder or
+# spark-submit. Adaptive execution re-plans joins and partition counts from measured sizes,
+# splits skewed join partitions, and coalesces small shuffle partitions.
+CLUSTER_CONF: dict[str, str] = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+}
+
+
 def use_utc(spark: SparkSession) -> None:
     """Evaluate timestamps in UTC; every date or hour bucket in these jobs is a UTC one."""
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
