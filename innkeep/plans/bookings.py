@@ -191,11 +191,17 @@ def hotel_distinct_guests_approx(spark: SparkSession, data_dir: str, rsd: float
 
 
 def late_booking_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landing day: new messages, corrections of earlier ones and exact re-sends."""
+    """Per landing day: new messages, corrections of earlier ones and exact re-sends.
+
+    Aggregations and one join, no window: copies collapse map-side in the first grouping, the
+    first landing per booking is a partial-then-final minimum, and the join back on booking_id
+    is a plain shuffle join that adaptive execution can split if one booking is hot.
+    """
     b = _inputs(spark, data_dir)[0]
     distinct = b.groupBy(*b.columns).agg(F.count(F.lit(1)).alias("copies"))
-    first_seen = F.min("ingested_at").over(Window.partitionBy("booking_id"))
-    tagged = distinct.withColumn("original", F.col("ingested_at") == first_seen)
+    first_seen = distinct.groupBy("booking_id").agg(F.min("ingested_at").alias("first_seen"))
+    tagged = distinct.join(first_seen, "booking_id").withColumn(
+        "original", F.col("ingested_at") == F.col("first_seen"))
     return (tagged.groupBy(utc_date("ingested_at").alias("ingest_date"))
             .agg(F.count_if("original").alias("originals"),
                  F.sum(F.col("copies") - 1).cast("bigint").alias("repeats"),
