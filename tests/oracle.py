@@ -23,9 +23,9 @@ def _norm(v, digits: int):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, digits)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -33,12 +33,14 @@ def _norm(v, digits: int):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _key(row, digits: int):
+    return tuple((x is None, str(type(x)), (round(x, digits) if isinstance(x, float) else x) if x is not None else 0)
+                 for x in row)
 
 
 def normalise(rows, digits: int = 6) -> list[tuple]:
-    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
+    """Rows with NaN as NULL and decimals as floats, sorted on values rounded to ``digits``."""
+    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=lambda r: _key(r, digits))
 
 
 def spark_rows(df) -> list[tuple]:
@@ -47,7 +49,7 @@ def spark_rows(df) -> list[tuple]:
 
 def same_value(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
     return a == b
 
 
