@@ -13,13 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def next_in_order(key: Sequence[str], order: Sequence[str], col: str) -> Column:
-    """Value of ``col`` on the next row of the same key in ``order``; NULL on the last row."""
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return F.lead(col, 1).over(w)
-
-
-def ordered_join(key: Sequence[str], order: Sequence[str], entry: Column, sep: str) -> Column:
+def ordered_join(order: Sequence[str], entry: Column, sep: str) -> Column:
     """Aggregate joining ``entry`` values of a group with ``sep`` in ``order``; NULL entries skipped.
 
     Entries are collected with their sort keys and sorted by ``array_sort`` (struct order is

@@ -52,9 +52,9 @@ def status_history(log: DataFrame, chunk_seconds: int = 86_400) -> DataFrame:
     """
     entry = history_entry("status_time", "status")
     day = F.floor(F.col("status_time") / F.lit(chunk_seconds)).cast("long").alias("_day")
-    daily = log.groupBy(*KEY, day).agg(ordered_join(KEY, ORDER, entry, ", ").alias("_part"))
+    daily = log.groupBy(*KEY, day).agg(ordered_join(ORDER, entry, ", ").alias("_part"))
     nonempty = F.when(F.col("_day").isNotNull() & (F.length("_part") > 0), F.col("_part"))
-    return daily.groupBy(*KEY).agg(ordered_join(KEY, ["_day"], nonempty, ", ").alias("status_list"))
+    return daily.groupBy(*KEY).agg(ordered_join(["_day"], nonempty, ", ").alias("status_list"))
 
 
 def ticket_status_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def test_ordered_join_is_independent_of_partitioning(spark):
     rows = [(1, 3, "c"), (1, 1, "a"), (1, 2, "b"), (1, 2, None), (2, 5, "z"), (3, None, "q")]
     df = spark.createDataFrame(rows, "k long, t long, v string")
     agg = lambda d: {r.k: r.s for r in d.groupBy("k").agg(
-        ordered_join(["k"], ["t", "v"], F.when(F.col("t").isNotNull(), F.col("v")), "|").alias("s")).collect()}
+        ordered_join(["t", "v"], F.when(F.col("t").isNotNull(), F.col("v")), "|").alias("s")).collect()}
     first = agg(df)
     assert first == {1: "a|b|c", 2: "z", 3: ""}
     assert agg(df.repartition(5)) == first and agg(df.coalesce(1)) == first
