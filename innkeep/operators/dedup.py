@@ -1,4 +1,4 @@
-"""Latest version per key and exact-duplicate removal.
+"""Latest version per key.
 
 ``latest_per_key`` is an aggregation, not a window: ``max(struct(order..., rest...))`` is
 combined map-side before the shuffle, so a key with millions of versions (a hot key) is
@@ -37,8 +37,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | st
     agg = df.groupBy(*keys).agg(last_in_order(order, rest).alias(_LATEST))
     return agg.select(*[F.col(k) for k in keys], *[F.col(f"{_LATEST}.{c}").alias(c) for c in order + rest]) \
         .select(*df.columns)
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Distinct tuples of ``cols`` (all columns by default); NULL equals NULL."""
-    return (df if cols is None else df.select(*cols)).distinct()

@@ -78,10 +78,6 @@ def enrich_bookings(spark: SparkSession, data_dir: str, target: str | None = Non
 
 # --------------------------------------------------------------------------- rejects
 
-REJECT_REASONS = ("client_missing", "hotel_missing", "date_unparsed", "cost_missing",
-                  "currency_missing", "currency_unknown")
-
-
 def rejects(bookings: DataFrame, guests: DataFrame, hotels: DataFrame) -> DataFrame:
     """One row per booking row and failed check: ``(booking_id, ingested_at, reason, raw_value)``."""
     guest_ids = guests.select(F.col("client_id").alias("_gid")).where("_gid IS NOT NULL").distinct() \

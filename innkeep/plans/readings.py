@@ -15,9 +15,6 @@ from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.store import replace_table
 from innkeep.sources.tables import read_table
 
-READING_COLUMNS = ["response_id", "city", "requested_at", "temperature", "label"]
-
-
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, data_dir, "weather_responses")
