@@ -59,6 +59,20 @@ class BandSpec:
             expr = (F.when if expr is None else expr.when)(b.condition(c), F.lit(b.label))
         return expr
 
+    def overlapping(self, low: float = -INF, high: float = INF, low_closed: bool = True,
+                    high_closed: bool = False) -> list[str]:
+        """Labels of the ranges that can hold a value of the interval ``low .. high``."""
+        query = Band("query", low, high, low_closed, high_closed)
+        out = []
+        for b in self.bands:
+            lo, lo_closed = max((b.low, b.low_closed), (query.low, query.low_closed),
+                                key=lambda p: (p[0], not p[1]))
+            hi, hi_closed = min((b.high, b.high_closed), (query.high, query.high_closed),
+                                key=lambda p: (p[0], p[1]))
+            if lo < hi or (lo == hi and lo_closed and hi_closed):
+                out.append(b.label)
+        return out
+
     def condition_for(self, labels: list[str], value: Column | str | None = None) -> Column:
         """Predicate on raw values equivalent to 'label in labels' (usable for pruning)."""
         c = F.col(self.column) if value is None else (F.col(value) if isinstance(value, str) else value)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innkeep.functions.bands import BandSpec
+from innkeep.functions.bands import Band, BandSpec
 from innkeep.sources.store import replace_table
 
 PARENT_BUCKET = "all"
@@ -65,3 +65,17 @@ def bucket_sizes(spark: SparkSession, copies: DataFrame, axes: Sequence[BandSpec
     counts = copies.groupBy("dataset", "bucket").agg(F.count(F.lit(1)).alias("rows"))
     return (F.broadcast(all_buckets).join(counts, ["dataset", "bucket"], "left")
             .select("dataset", "bucket", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+
+
+def read_value_range(spark: SparkSession, target: str, schema: T.StructType, axis: BandSpec,
+                     low: float, high: float, low_closed: bool = True, high_closed: bool = False) -> DataFrame:
+    """Rows whose ``axis`` value lies in ``low .. high``, read from the overlapping buckets only.
+
+    The bucket labels come from the range spec, so the scan is pruned to those folders
+    (``PartitionFilters``); the exact interval is then applied to the raw values, which Parquet
+    filters further (``PushedFilters``).
+    """
+    labels = axis.overlapping(low, high, low_closed, high_closed)
+    rows = read_partitioned(spark, target, schema, dataset=axis.column).where(F.col("bucket").isin(labels))
+    interval = Band("query", low, high, low_closed, high_closed).condition(F.col(axis.column))
+    return rows.where(interval & ~F.isnan(F.col(axis.column).cast("double")))

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innkeep.functions.bands import CATALOGUE_AXES, LENGTH_BANDS, RATE_BANDS, YEAR_BANDS
+from innkeep.functions.bands import CATALOGUE_AXES, LENGTH_BANDS, RATE_BANDS, YEAR_BANDS, Band
 from innkeep.operators.dedup import latest_per_key
 from innkeep.operators.merge import merge_latest, read_merged
-from innkeep.operators.ranges import bucket_sizes, read_partitioned, write_partitioned
+from innkeep.operators.ranges import bucket_sizes, read_partitioned, read_value_range, write_partitioned
 from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.jdbc import nan_to_null, quoted, read_query, write_table
 from innkeep.sources.jdbc import read_table as read_jdbc_table
@@ -85,15 +85,14 @@ def movie_partition_read_all(spark: SparkSession, data_dir: str, target: str | N
 
 
 def read_bucket_pair(spark: SparkSession, target: str) -> DataFrame:
-    """Well-rated films of the 2000s, read from the year 2000_2010 bucket only.
+    """Well-rated films of the 2000s: ``2000 <= year < 2010`` and ``8 <= rate <= 10``.
 
-    The bucket prunes the scan to one folder; the rating range of the 8_to_10 bucket is then
-    applied to the raw values (pushed into the Parquet reader), which selects exactly the rows
-    that also sit in that rating bucket.
+    The year interval maps to the year 2000_2010 bucket and the scan is pruned to it; the
+    rating interval, the 8_to_10 bucket's own range, is applied to the raw values in the scan.
     """
-    cat = _catalogue(spark, target)
-    year = cat.where((F.col("dataset") == YEAR_BANDS.column) & (F.col("bucket") == "2000_2010"))
-    return year.where(RATE_BANDS.condition_for(["8_to_10"])).select(*MOVIE_COLUMNS)
+    decade = read_value_range(spark, target, SCHEMAS["movies"], YEAR_BANDS, 2000, 2010)
+    well_rated = Band("rated", 8, 10, True, True).condition(F.col(RATE_BANDS.column))
+    return decade.where(well_rated & ~F.isnan(RATE_BANDS.column)).select(*MOVIE_COLUMNS)
 
 
 def movie_bucket_read(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -91,3 +91,12 @@ def test_history_entry(spark):
                                 (None, "x"), (1696118400, "in progress")], "t long, s string")
     got = [r.e for r in df.select(history_entry("t", "s").alias("e")).collect()]
     assert got == ["01.10.23 00.00 З", "01.10.23 00.00 ЗТ", "01.10.23 00.00 ", None, "01.10.23 00.00 in progress"]
+
+
+def test_overlapping_buckets():
+    assert YEAR_BANDS.overlapping(2000, 2010) == ["2000_2010"]
+    assert YEAR_BANDS.overlapping(1995, 2000, True, True) == ["1990_2000", "2000_2010"]
+    assert RATE_BANDS.overlapping(8, 10, True, True) == ["8_to_10"]
+    assert RATE_BANDS.overlapping(10, 11, False, False) == ["more_than_10"]
+    assert RATE_BANDS.overlapping(10, 10, True, True) == ["8_to_10"]
+    assert LENGTH_BANDS.overlapping() == LENGTH_BANDS.labels
