@@ -100,3 +100,16 @@ def test_overlapping_buckets():
     assert RATE_BANDS.overlapping(10, 11, False, False) == ["more_than_10"]
     assert RATE_BANDS.overlapping(10, 10, True, True) == ["8_to_10"]
     assert LENGTH_BANDS.overlapping() == LENGTH_BANDS.labels
+
+
+def test_census_of_empty_and_all_null_input(spark):
+    from innkeep.operators.census import null_census, null_counts_wide, tables_census
+    empty = spark.createDataFrame([], "a string, `b c` double, `d.e` string")
+    assert [tuple(r) for r in null_census(empty).collect()] == [("a", 0), ("b c", 0), ("d.e", 0)]
+    assert [tuple(r) for r in null_counts_wide(empty).collect()] == [(0, 0, 0)]
+    nulls = spark.createDataFrame([(None, float("nan"), ""), (None, None, None)], "a string, `b c` double, `d.e` string")
+    assert dict(tuple(r) for r in null_census(nulls).collect()) == {"a": 2, "b c": 1, "d.e": 1}
+    both = tables_census({"x": empty, "y": nulls})
+    assert sorted(tuple(r) for r in both.collect()) == [
+        ("x", "a", 0, 0), ("x", "b c", 0, 0), ("x", "d.e", 0, 0),
+        ("y", "a", 2, 2), ("y", "b c", 2, 1), ("y", "d.e", 2, 1)]
