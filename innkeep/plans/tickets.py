@@ -151,7 +151,7 @@ FROM ticket_log GROUP BY ticket_id
 """
 
 TICKET_DWELL_HOURS_SQL = f"""
-SELECT ticket_id, status_time, make_timestamp(status_time * 1000000) AS status_at, status, team, assignee, logged_at,
+SELECT ticket_id, status_time, to_timestamp(status_time) AS status_at, status, team, assignee, logged_at,
        (lead(status_time) OVER (PARTITION BY ticket_id ORDER BY {_ORDER_NULLS_SQL}) - status_time) / 3600.0 AS dwell_hours
 FROM ticket_log
 """
@@ -168,7 +168,7 @@ WITH t AS (SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY {_ORDER_
      f AS (SELECT ticket_id, status_time AS t0 FROM t WHERE rn_first = 1),
      l AS (SELECT ticket_id, status_time AS t1, status AS last_status FROM t WHERE rn_last = 1),
      e AS (SELECT ticket_id, count(*) AS events FROM ticket_log GROUP BY ticket_id)
-SELECT e.ticket_id, e.events, make_timestamp(t0 * 1000000) AS first_at, make_timestamp(t1 * 1000000) AS last_at,
+SELECT e.ticket_id, e.events, to_timestamp(t0) AS first_at, to_timestamp(t1) AS last_at,
        last_status, coalesce(last_status = 'Закрыт', false) AS is_closed,
        CASE WHEN last_status = 'Закрыт' THEN (t1 - t0) / 3600.0 END AS hours_open
 FROM e LEFT JOIN f USING (ticket_id) LEFT JOIN l USING (ticket_id)
@@ -189,7 +189,7 @@ FROM ticket_log WHERE status_time IS NOT NULL GROUP BY ALL
 """
 
 TICKET_CURRENT_STATUS_SQL = f"""
-SELECT ticket_id, make_timestamp(status_time * 1000000) AS status_at, status, team, assignee FROM ticket_log
+SELECT ticket_id, to_timestamp(status_time) AS status_at, status, team, assignee FROM ticket_log
 WHERE status_time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY {_ORDER_NULLS_SQL.replace('ASC NULLS FIRST', 'DESC NULLS LAST')}) = 1
 """
