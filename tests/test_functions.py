@@ -1,6 +1,8 @@
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from innkeep.functions.bands import AGE_BANDS, RATE_BANDS, YEAR_BANDS, LENGTH_BANDS, Band, BandSpec
@@ -113,3 +115,29 @@ def test_census_of_empty_and_all_null_input(spark):
     assert sorted(tuple(r) for r in both.collect()) == [
         ("x", "a", 0, 0), ("x", "b c", 0, 0), ("x", "d.e", 0, 0),
         ("y", "a", 2, 2), ("y", "b c", 2, 1), ("y", "d.e", 2, 1)]
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 12000), st.integers(0, 14), st.integers(0, 33),
+                          st.sampled_from(["-", "/", "."]), st.booleans(), st.booleans()), min_size=1, max_size=40))
+def test_stay_date_parsing_matches_python(spark, parts):
+    """Generated spellings, checked against Python's calendar."""
+    import datetime as dt
+    texts = []
+    for y, m, d, sep, pad_m, pad_d in parts:
+        ms = f"{m:02d}" if pad_m else str(m)
+        ds = f"{d:02d}" if pad_d else str(d)
+        texts.append(f"{y:04d}{sep}{ms}{sep}{ds}" if y < 10000 else f"{y}{sep}{ms}{sep}{ds}")
+
+    def expected(t):
+        import re
+        m = re.fullmatch(r"([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})", t)
+        if not m:
+            return None
+        try:
+            return dt.date(int(m.group(1)), int(m.group(3)), int(m.group(4)))
+        except ValueError:
+            return None
+
+    got = [r.d for r in one_col(spark, texts, "string").select(parse_stay_date("v").alias("d")).collect()]
+    assert got == [expected(t) for t in texts]

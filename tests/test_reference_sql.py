@@ -68,3 +68,20 @@ def test_daily_load_rerun_of_one_day_changes_nothing(spark, scratch):
     day = table.select("ingest_date").first()[0]
     after = B.daily_booking_load(spark, d, day, scratch + "/daily")
     assert sorted(map(tuple, after.collect()), key=str) == before
+
+
+def test_daily_load_in_any_order_equals_enrichment(spark, scratch):
+    """Days loaded one by one, out of order and with reruns, give the enriched feed plus its day."""
+    import random
+    from pyspark.sql import functions as F
+    from innkeep.functions.dates import utc_date
+    d = data_dir("sf0.001")
+    feed = B._inputs(spark, d)[0]
+    days = sorted(r[0] for r in feed.select(utc_date("ingested_at")).distinct().collect())
+    picked = random.Random(3).sample(days, 6)
+    for day in picked + picked[:2]:
+        table = B.daily_booking_load(spark, d, day, scratch + "/days")
+    want = B.enrich(*B._inputs(spark, d)).where(utc_date("ingested_at").isin(picked))
+    got = table.drop("ingest_date")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert table.where(F.col("ingest_date") != utc_date("ingested_at")).count() == 0
