@@ -23,7 +23,7 @@ class NotATable(RuntimeError):
 
 def check_replaceable(spark: SparkSession, target: str) -> None:
     try:
-        spark.read.format("binaryFile").load(posixpath.join(target, "_SUCCESS")).select("path").limit(1).collect()
+        spark.read.format("binaryFile").load(posixpath.join(target, "_SUCCESS"))  # fails when absent
         return
     except AnalysisException:
         pass
