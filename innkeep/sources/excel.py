@@ -94,10 +94,18 @@ class Workbook:
         return out
 
     def _shared_strings(self) -> list[str]:
-        raw = self._read("xl/sharedStrings.xml")
-        if raw is None:
+        """The shared string table, streamed so a large table is never held as one XML tree."""
+        if "xl/sharedStrings.xml" not in self.zip.namelist():
             return []
-        return ["".join(t.text or "" for t in si.iter(_M + "t")) for si in ET.fromstring(raw).findall("m:si", _NS)]
+        out = []
+        with self.zip.open("xl/sharedStrings.xml") as f:
+            for _, el in ET.iterparse(f, events=("end",)):
+                if el.tag == _M + "si":
+                    # Rich-text runs are concatenated; phonetic hints (rPh) are not cell text.
+                    phonetic = {id(t) for ph in el.iter(_M + "rPh") for t in ph.iter(_M + "t")}
+                    out.append("".join(t.text or "" for t in el.iter(_M + "t") if id(t) not in phonetic))
+                    el.clear()
+        return out
 
     def _date_styles(self) -> set[int]:
         raw = self._read("xl/styles.xml")
