@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-text shapes of the accepted spellings (year, month, day; same separator twice).
-DATE_SHAPE = r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}$"
+# Whole-text shapes of the accepted spellings (year, month, day; same separator twice). Year 0000
+# is not a calendar year (the proleptic calendar goes from 1 BC to AD 1).
+DATE_SHAPE = r"^(?!0000)[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}$"
 DASHED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 SLASHED = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 

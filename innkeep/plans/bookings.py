@@ -325,8 +325,9 @@ def daily_booking_backfill(spark: SparkSession, data_dir: str, target: str | Non
 # DuckDB statements over the raw tables (registered as views under their names); the tests
 # compare each job with its statement.
 
-STAY_DATE_SQL = """CASE WHEN regexp_full_match(booking_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-       OR regexp_full_match(booking_date, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}')
+STAY_DATE_SQL = """CASE WHEN (regexp_full_match(booking_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+       OR regexp_full_match(booking_date, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}'))
+       AND NOT starts_with(booking_date, '0000')
      THEN try_strptime(replace(booking_date, '/', '-'), '%Y-%m-%d')::DATE END"""
 
 EUR_SQL = """CAST(booking_cost AS DECIMAL(22,4)) * CASE currency WHEN 'GBP' THEN 1.15 WHEN 'EUR' THEN 1.00 END"""
