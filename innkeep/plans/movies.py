@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from innkeep.functions.bands import CATALOGUE_AXES, LENGTH_BANDS, RATE_BANDS, YEAR_BANDS, Band
 from innkeep.operators.dedup import latest_per_key

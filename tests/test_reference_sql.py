@@ -3,7 +3,6 @@
 import pytest
 
 from innkeep.plans import bookings as B
-from innkeep.plans import guests as G
 from innkeep.plans import loans as L
 from innkeep.plans import movies as M
 from innkeep.plans import players as P

@@ -1,6 +1,5 @@
 """Streaming jobs: stop and restart on the checkpoint, compared with the batch jobs."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from innkeep.plans import bookings as B
