@@ -104,3 +104,23 @@ def test_windowed_streams_count_every_row_once(spark, scratch):
                                                       lateness="3 hours", files_per_batch=1))
     assert out.groupBy("city", "hour_start").count().where("count > 1").count() == 0
     assert out.agg(F.sum("replies")).first()[0] <= replies.count()
+
+
+def test_windowed_booking_counts_equal_batch_for_closed_hours(spark, scratch):
+    """Landed in arrival order nothing is late, so every emitted hour holds its full count."""
+    from innkeep.functions.dates import parse_stay_date
+    d = data_dir("sf0.001")
+    feed = read_table(spark, d, "bookings")
+    out = run_in_two_phases(
+        spark, feed, "ingested_at", scratch + "/land",
+        lambda: SB.booking_stream_windowed_counts(spark, scratch + "/land", scratch + "/sink", scratch + "/ck",
+                                                  files_per_batch=1))
+    batch = (feed.groupBy(F.window("ingested_at", "1 hour").alias("w"), "hotel_id",
+                          parse_stay_date("booking_date").alias("stay_date"))
+             .agg(F.count(F.lit(1)).alias("want"))
+             .select(F.col("w.start").alias("window_start"), "hotel_id", "stay_date", "want"))
+    same = ((out.window_start == batch.window_start) & out.hotel_id.eqNullSafe(batch.hotel_id)
+            & out.stay_date.eqNullSafe(batch.stay_date))
+    joined = out.join(batch, same, "left")
+    assert joined.where(F.col("want").isNull() | (F.col("want") != F.col("bookings"))).count() == 0
+    assert out.count() > 0.9 * batch.count()
