@@ -124,3 +124,20 @@ def test_windowed_booking_counts_equal_batch_for_closed_hours(spark, scratch):
     joined = out.join(batch, same, "left")
     assert joined.where(F.col("want").isNull() | (F.col("want") != F.col("bookings"))).count() == 0
     assert out.count() > 0.9 * batch.count()
+
+
+def test_hourly_reply_counts_never_exceed_batch(spark, scratch):
+    """Replies that land after their hour closed are dropped; nothing is counted twice."""
+    d = data_dir("sf0.01")
+    replies = read_table(spark, d, "weather_responses")
+    out = run_in_two_phases(
+        spark, replies, "landed_at", scratch + "/land",
+        lambda: SR.hourly_readings_watermarked_stream(spark, scratch + "/land", scratch + "/sink", scratch + "/ck",
+                                                      files_per_batch=1))
+    batch = (replies.groupBy("city", F.window("requested_at", "1 hour").alias("w"))
+             .agg(F.count(F.lit(1)).alias("want"), F.count_if(F.col("status_code") == 200).alias("want_ok"))
+             .select("city", F.col("w.start").alias("hour_start"), "want", "want_ok"))
+    joined = out.join(batch, ["city", "hour_start"], "left")
+    assert joined.where(F.col("want").isNull() | (F.col("replies") > F.col("want"))
+                        | (F.col("accepted") > F.col("want_ok"))).count() == 0
+    assert joined.where(F.col("replies") == F.col("want")).count() >= 0.95 * out.count()
