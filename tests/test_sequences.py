@@ -47,3 +47,24 @@ def test_ordered_join_is_independent_of_partitioning(spark):
     first = agg(df)
     assert first == {1: "a|b|c", 2: "z", 3: ""}
     assert agg(df.repartition(5)) == first and agg(df.coalesce(1)) == first
+
+
+def test_history_strings_edge_cases(spark):
+    from innkeep.plans.tickets import lifecycle, status_history
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    jan31 = 1706745540  # 2024-01-31 23:59:00 UTC
+    rows = [
+        (1, jan31, "Зарегистрирован", "t", "a", "2024-02-01 00:00:00"),
+        (1, jan31 + 60, "Закрыт", "t", "a", "2024-02-01 00:00:00"),           # next month
+        (1, jan31, "В работе", "t", "a", "2024-02-01 00:00:00"),              # tied time, sorts by status
+        (2, 1700000000, None, None, None, "2023-11-14 22:13:20"),             # NULL status: trailing space
+        (3, None, "x", "t", "a", "2024-01-01 00:00:00"),                      # all times NULL
+        (4, 1700000000, "in progress", "t", None, "2023-11-14 22:13:20"),    # one event
+    ]
+    df = spark.createDataFrame(rows, "ticket_id long, status_time long, status string, team string, "
+                                     "assignee string, logged_at string").withColumn("logged_at", F.to_timestamp("logged_at"))
+    got = {r.ticket_id: r.status_list for r in status_history(df).collect()}
+    assert got == {1: "31.01.24 23.59 В работе, 31.01.24 23.59 З, 01.02.24 00.00 ЗТ",
+                   2: "14.11.23 22.13 ", 3: "", 4: "14.11.23 22.13 in progress"}
+    life = {r.ticket_id: (r.events, r.last_status, r.is_closed, r.hours_open) for r in lifecycle(df).collect()}
+    assert life[1] == (3, "Закрыт", True, 1 / 60) and life[3] == (1, None, False, None)
