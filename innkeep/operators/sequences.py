@@ -25,20 +25,31 @@ def ordered_join(order: Sequence[str], entry: Column, sep: str) -> Column:
 
 
 def with_next(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: str,
-              cols: Sequence[str], chunk_seconds: int = 86_400) -> DataFrame:
+              cols: Sequence[str], chunk_seconds: int = 86_400, max_chunk_rows: int = 2_000_000) -> DataFrame:
     """Add ``next_<c>`` for each ``c`` in ``cols``: its value on the next row of the same key.
 
     Only rows with a non-NULL ``time_col`` (the first ordering column) take part; the others
-    get NULLs. A key's rows are split into time chunks of ``chunk_seconds`` and the window runs
-    per (key, chunk), so one key holding a large share of all rows is spread over many tasks
-    instead of one. The last row of a chunk takes its successor from the first row of the
-    key's next non-empty chunk: the chunk heads are a small table (one row per key and chunk),
-    and joining it back reuses the (key, chunk) partitioning of the window - one full shuffle.
+    get NULLs. A key's rows are cut into chunks that follow the order - days of
+    ``chunk_seconds``, and a day holding more than ``max_chunk_rows`` rows of one key is cut
+    again into equal time slices sized for about that many rows - and the window runs per
+    (key, chunk). One key holding a large share of all rows is therefore spread over many
+    tasks. The last row of a chunk takes its successor from the first row of the key's next
+    non-empty chunk: chunk heads come from an aggregation combined map-side, and joining them
+    back reuses the window's (key, chunk) partitioning, so the rows are shuffled once.
     """
-    chunk = "_chunk"
-    part = [*key, chunk]
-    timed = df.where(F.col(time_col).isNotNull()).withColumn(
-        chunk, F.floor(F.col(time_col) / F.lit(chunk_seconds)).cast("long"))
+    t = F.col(time_col)
+    timed = df.where(t.isNotNull()).withColumn("_day", F.floor(t / F.lit(chunk_seconds)).cast("long"))
+    # Each crowded day stands for more than max_chunk_rows rows, so this table has at most
+    # (rows / max_chunk_rows) entries and is safe to broadcast.
+    crowded = (timed.groupBy(*key, "_day").agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > max_chunk_rows)
+               .select(*key, "_day", F.greatest(F.lit(1), F.floor(
+                   F.lit(chunk_seconds * max_chunk_rows) / F.col("_n"))).cast("long").alias("_width")))
+    timed = timed.join(F.broadcast(crowded), [*key, "_day"], "left")
+    sub = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
+        F.floor((t - F.col("_day") * F.lit(chunk_seconds)) / F.col("_width")))
+    timed = timed.withColumn("_sub", sub.cast("long")).drop("_width")
+    part = [*key, "_day", "_sub"]
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     inner = timed.select(
         "*", *[F.lead(c, 1).over(w).alias(f"_in_{c}") for c in cols],
@@ -47,13 +58,13 @@ def with_next(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col:
                            *[F.col(c).alias(f"_v{i}") for i, c in enumerate(cols)]))
     heads = timed.groupBy(*part).agg(first.alias("_h")).select(
         *part, F.struct(*[F.col(f"_h._v{i}").alias(c) for i, c in enumerate(cols)]).alias("_first"))
-    follow = Window.partitionBy(*key).orderBy(chunk)
+    follow = Window.partitionBy(*key).orderBy("_day", "_sub")
     nxt = heads.select(*part, F.lead("_first", 1).over(follow).alias("_follow"))
     joined = inner.join(nxt, part, "left")
     out = joined.select(
         *df.columns,
         *[F.when(F.col("_tail"), F.col(f"_follow.{c}")).otherwise(F.col(f"_in_{c}")).alias(f"next_{c}")
           for c in cols])
-    untimed = df.where(F.col(time_col).isNull()).select(
+    untimed = df.where(t.isNull()).select(
         *df.columns, *[F.lit(None).cast(df.schema[c].dataType).alias(f"next_{c}") for c in cols])
     return out.unionByName(untimed)

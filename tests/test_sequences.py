@@ -39,6 +39,17 @@ def test_with_next_matches_brute_force_on_a_hot_key(spark):
     assert res == want
 
 
+def test_with_next_cuts_a_crowded_day(spark):
+    """One key with all rows in one day, cut into sub-chunks of about 50 rows."""
+    rnd = random.Random(11)
+    rows = [(1, rnd.randrange(0, 86_400), rnd.choice(["a", "b", None])) for _ in range(2000)]
+    rows += [(1, None, "n"), (2, 10, "x"), (2, 10, "x"), (2, 86_400 * 3, "y")]
+    df = spark.createDataFrame(rows, "k long, t long, s string")
+    got = with_next(df, ["k"], ["t", "s"], "t", ["t", "s"], max_chunk_rows=50)
+    res = sorted(((r.k, r.t, r.s, r.next_t, r.next_s) for r in got.collect()), key=repr)
+    assert res == brute_next(rows)
+
+
 def test_ordered_join_is_independent_of_partitioning(spark):
     rows = [(1, 3, "c"), (1, 1, "a"), (1, 2, "b"), (1, 2, None), (2, 5, "z"), (3, None, "q")]
     df = spark.createDataFrame(rows, "k long, t long, v string")
