@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def ordered_join(order: Sequence[str], entry: Column, sep: str) -> Column:
@@ -25,46 +26,53 @@ def ordered_join(order: Sequence[str], entry: Column, sep: str) -> Column:
 
 
 def with_next(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: str,
-              cols: Sequence[str], chunk_seconds: int = 86_400, max_chunk_rows: int = 2_000_000) -> DataFrame:
+              cols: Sequence[str], max_chunk_rows: int = 2_000_000) -> DataFrame:
     """Add ``next_<c>`` for each ``c`` in ``cols``: its value on the next row of the same key.
 
     Only rows with a non-NULL ``time_col`` (the first ordering column) take part; the others
-    get NULLs. A key's rows are cut into chunks that follow the order - days of
-    ``chunk_seconds``, and a day holding more than ``max_chunk_rows`` rows of one key is cut
-    again into equal time slices sized for about that many rows - and the window runs per
-    (key, chunk). One key holding a large share of all rows is therefore spread over many
-    tasks. The last row of a chunk takes its successor from the first row of the key's next
-    non-empty chunk: chunk heads come from an aggregation combined map-side, and joining them
-    back reuses the window's (key, chunk) partitioning, so the rows are shuffled once.
+    get NULLs. The window runs per key, except for crowded keys - more than ``max_chunk_rows``
+    timed rows - whose rows are cut into consecutive time slices sized for about that many
+    rows each, so one key holding a large share of all rows is spread over many tasks. The
+    last row of a slice takes its successor from the first row of the key's next non-empty
+    slice. The crowded keys are found by one counting pass; there are at most
+    (rows / max_chunk_rows) of them, and their slice heads are about as few, so both tables are
+    small enough to collect and broadcast. Without crowded keys the plan is a plain window.
     """
     t = F.col(time_col)
-    timed = df.where(t.isNotNull()).withColumn("_day", F.floor(t / F.lit(chunk_seconds)).cast("long"))
-    # Each crowded day stands for more than max_chunk_rows rows, so this table has at most
-    # (rows / max_chunk_rows) entries and is safe to broadcast.
-    crowded = (timed.groupBy(*key, "_day").agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > max_chunk_rows)
-               .select(*key, "_day", F.greatest(F.lit(1), F.floor(
-                   F.lit(chunk_seconds * max_chunk_rows) / F.col("_n"))).cast("long").alias("_width")))
-    timed = timed.join(F.broadcast(crowded), [*key, "_day"], "left")
-    sub = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-        F.floor((t - F.col("_day") * F.lit(chunk_seconds)) / F.col("_width")))
-    timed = timed.withColumn("_sub", sub.cast("long")).drop("_width")
-    part = [*key, "_day", "_sub"]
-    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    inner = timed.select(
-        "*", *[F.lead(c, 1).over(w).alias(f"_in_{c}") for c in cols],
-        F.lead(F.lit(1), 1).over(w).isNull().alias("_tail"))
+    timed_count = F.count(t)
+    stats = (df.groupBy(*key).agg(timed_count.alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"))
+             .where(F.col("_n") > max_chunk_rows))
+    crowded = stats.select(*key, "_t0", F.greatest(F.lit(1), F.floor(
+        (F.col("_t1") - F.col("_t0") + 1) * F.lit(max_chunk_rows) / F.col("_n"))).cast("long").alias("_width")).collect()
+
+    def finish(frame: DataFrame, sliced: bool) -> DataFrame:
+        def successor(c: str) -> Column:
+            inside = F.col(f"_in_{c}")
+            if sliced:
+                inside = F.when(F.col("_tail"), F.col(f"_follow.{c}")).otherwise(inside)
+            return F.when(t.isNull(), F.lit(None).cast(df.schema[c].dataType)).otherwise(inside)
+        return frame.select(*df.columns, *[successor(c).alias(f"next_{c}") for c in cols])
+
+    def windowed(frame: DataFrame, part: list[str]) -> DataFrame:
+        w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        return frame.select("*", *[F.lead(c, 1).over(w).alias(f"_in_{c}") for c in cols],
+                            F.lead(F.lit(1), 1).over(w).isNull().alias("_tail"))
+
+    if not crowded:
+        return finish(windowed(df, list(key)), sliced=False)
+
+    spark = df.sparkSession
+    key_fields = [df.schema[k] for k in key]
+    crowded_df = spark.createDataFrame(crowded, T.StructType(
+        key_fields + [T.StructField("_t0", df.schema[time_col].dataType), T.StructField("_width", T.LongType())]))
+    rows = df.join(F.broadcast(crowded_df), list(key), "left")
+    rows = rows.withColumn("_chunk", F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
+        F.floor((t - F.col("_t0")) / F.col("_width"))).cast("long"))
+    part = [*key, "_chunk"]
+    inner = windowed(rows, part)
     first = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                            *[F.col(c).alias(f"_v{i}") for i, c in enumerate(cols)]))
-    heads = timed.groupBy(*part).agg(first.alias("_h")).select(
-        *part, F.struct(*[F.col(f"_h._v{i}").alias(c) for i, c in enumerate(cols)]).alias("_first"))
-    follow = Window.partitionBy(*key).orderBy("_day", "_sub")
-    nxt = heads.select(*part, F.lead("_first", 1).over(follow).alias("_follow"))
-    joined = inner.join(nxt, part, "left")
-    out = joined.select(
-        *df.columns,
-        *[F.when(F.col("_tail"), F.col(f"_follow.{c}")).otherwise(F.col(f"_in_{c}")).alias(f"next_{c}")
-          for c in cols])
-    untimed = df.where(t.isNull()).select(
-        *df.columns, *[F.lit(None).cast(df.schema[c].dataType).alias(f"next_{c}") for c in cols])
-    return out.unionByName(untimed)
+    heads = (rows.where(F.col("_width").isNotNull() & t.isNotNull()).groupBy(*part).agg(first.alias("_h"))
+             .select(*part, F.struct(*[F.col(f"_h._v{i}").alias(c) for i, c in enumerate(cols)]).alias("_first")))
+    nxt = heads.select(*part, F.lead("_first", 1).over(Window.partitionBy(*key).orderBy("_chunk")).alias("_follow"))
+    return finish(inner.join(F.broadcast(nxt), part, "left"), sliced=True)

@@ -68,8 +68,8 @@ def ticket_status_history(spark: SparkSession, data_dir: str, target: str | None
 def dwell(log: DataFrame) -> DataFrame:
     """Every row with ``status_at`` and the fractional hours until the ticket's next change.
 
-    The next change is found per (ticket, day) window with a fix-up across days, so a ticket
-    with a very long history is spread over many tasks.
+    The next change comes from a per-ticket window; a ticket with a very long history is cut
+    into time slices with a fix-up between them, so it is spread over many tasks.
     """
     seq = with_next(log, KEY, ORDER, "status_time", ["status_time"])
     return seq.select(

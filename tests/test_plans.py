@@ -57,7 +57,7 @@ def test_projection_reaches_the_scan(spark):
     assert "client_id" not in bookings_schema and "room_type" not in bookings_schema
 
 
-def test_hot_ticket_is_spread_over_day_chunks(spark):
+def test_hot_ticket_is_cut_into_slices(spark):
     rows = [(1, d * 86_400 + s, "x") for d in range(30) for s in range(50)] + [(2, 5, "y")]
     df = spark.createDataFrame(rows, "ticket_id long, status_time long, status string")
     from pyspark.sql import functions as F
@@ -65,7 +65,8 @@ def test_hot_ticket_is_spread_over_day_chunks(spark):
         .where("ticket_id = 1").count()
     assert chunks == 30
     from innkeep.operators.sequences import with_next
-    out = with_next(df, ["ticket_id"], ["status_time", "status"], "status_time", ["status_time"])
+    out = with_next(df, ["ticket_id"], ["status_time", "status"], "status_time", ["status_time"], max_chunk_rows=100)
+    assert "BroadcastHashJoin" in plan_of(out)
     gaps = out.where("ticket_id = 1 AND next_status_time IS NOT NULL") \
         .selectExpr("max(next_status_time - status_time)").first()[0]
     assert gaps == 86_400 - 49 and out.where("next_status_time IS NULL").count() == 2

@@ -22,6 +22,14 @@ def brute_next(rows):
     return sorted(out, key=repr)
 
 
+def test_with_next_without_crowded_keys(spark):
+    rows = [(1, 5, "a"), (1, 5, "a"), (1, None, "z"), (1, 3, None), (2, 9, "q"), (None, 1, "n"), (None, 2, "m")]
+    df = spark.createDataFrame(rows, "k long, t long, s string")
+    got = with_next(df, ["k"], ["t", "s"], "t", ["t", "s"])
+    res = sorted(((r.k, r.t, r.s, r.next_t, r.next_s) for r in got.collect()), key=repr)
+    assert res == brute_next(rows)
+
+
 def test_with_next_matches_brute_force_on_a_hot_key(spark):
     rnd = random.Random(7)
     rows = []
@@ -32,7 +40,7 @@ def test_with_next_matches_brute_force_on_a_hot_key(spark):
         for _ in range(rnd.randrange(1, 6)):
             rows.append((k, rnd.choice([None, 86_399, 86_400, 0, 5]), rnd.choice(["x", "y"])))
     df = spark.createDataFrame(rows, "k long, t long, s string")
-    got = with_next(df, ["k"], ["t", "s"], "t", ["t", "s"], chunk_seconds=86_400)
+    got = with_next(df, ["k"], ["t", "s"], "t", ["t", "s"], max_chunk_rows=100)
     res = sorted(((r.k, r.t, r.s, r.next_t, r.next_s) for r in got.collect()), key=repr)
     want = brute_next(rows)
     # Identical rows are interchangeable, so compare multisets of (own, next) pairs.
@@ -40,7 +48,7 @@ def test_with_next_matches_brute_force_on_a_hot_key(spark):
 
 
 def test_with_next_cuts_a_crowded_day(spark):
-    """One key with all rows in one day, cut into sub-chunks of about 50 rows."""
+    """One key with all rows in one day, cut into slices of about 50 rows."""
     rnd = random.Random(11)
     rows = [(1, rnd.randrange(0, 86_400), rnd.choice(["a", "b", None])) for _ in range(2000)]
     rows += [(1, None, "n"), (2, 10, "x"), (2, 10, "x"), (2, 86_400 * 3, "y")]
