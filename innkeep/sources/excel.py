@@ -34,6 +34,7 @@ _M = "{%s}" % _NS["m"]
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+_EXCEL_EPOCH_1904 = dt.datetime(1904, 1, 1)  # workbooks saved with the 1904 date system
 BATCH_ROWS = 10_000
 
 
@@ -58,9 +59,9 @@ def _plain_number(text: str) -> str:
     return format(d.normalize(), "f")
 
 
-def _serial_to_iso(text: str) -> str:
+def _serial_to_iso(text: str, epoch: dt.datetime = _EXCEL_EPOCH) -> str:
     micros = round(Decimal(text) * 86_400_000_000)
-    return (_EXCEL_EPOCH + dt.timedelta(microseconds=int(micros))).isoformat(sep=" ")
+    return (epoch + dt.timedelta(microseconds=int(micros))).isoformat(sep=" ")
 
 
 def _is_date_format(code: str) -> bool:
@@ -71,6 +72,7 @@ def _is_date_format(code: str) -> bool:
 class Workbook:
     def __init__(self, data: bytes):
         self.zip = zipfile.ZipFile(io.BytesIO(data))
+        self.epoch = _EXCEL_EPOCH
         self.sheets = self._sheet_paths()
         self.strings = self._shared_strings()
         self.date_styles = self._date_styles()
@@ -89,7 +91,11 @@ class Workbook:
                 target = r.get("Target")
                 rels[r.get("Id")] = target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
         out = {}
-        for s in ET.fromstring(self._read("xl/workbook.xml")).find("m:sheets", _NS).findall("m:sheet", _NS):
+        book = ET.fromstring(self._read("xl/workbook.xml"))
+        props = book.find("m:workbookPr", _NS)
+        if props is not None and props.get("date1904", "0").lower() in ("1", "true"):
+            self.epoch = _EXCEL_EPOCH_1904
+        for s in book.find("m:sheets", _NS).findall("m:sheet", _NS):
             out[s.get("name")] = rels.get(s.get("{%s}id" % _NS["r"]))
         return out
 
@@ -140,7 +146,7 @@ class Workbook:
         if kind in ("str", "e"):
             return v.text
         if int(c.get("s", "0")) in self.date_styles:
-            return _serial_to_iso(v.text)
+            return _serial_to_iso(v.text, self.epoch)
         return _plain_number(v.text)
 
     def rows(self, sheet: str) -> Iterator[list[str | None]]:

@@ -16,12 +16,13 @@ from innkeep.sources.excel import read_workbooks
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
 
-def tiny_xlsx(sheets: dict[str, str], shared: list[str]) -> bytes:
+def tiny_xlsx(sheets: dict[str, str], shared: list[str], date1904: bool = False) -> bytes:
     """A hand-written workbook: each sheet's <sheetData> inner XML is given verbatim."""
     names = list(sheets)
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
+        props = '<workbookPr date1904="1"/>' if date1904 else ""
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">{props}<sheets>'
                    + "".join(f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(names)) + "</sheets></workbook>")
         z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
                    + "".join(f'<Relationship Id="rId{i + 1}" Target="worksheets/s{i + 1}.xml" Type="worksheet"/>' for i in range(len(names)))
@@ -73,6 +74,14 @@ def test_workbook_without_header_and_text_times(spark, tmp_path):
     assert nulls[0].txt is None
 
 
+def test_1904_date_system(spark, tmp_path):
+    body = '<row r="1"><c r="A1" s="1"><v>0.5</v></c></row>'
+    write_file(str(tmp_path / "wb"), "d.xlsx", tiny_xlsx({"Sheet1": body}, [], date1904=True))
+    schema = T.StructType([T.StructField("at", T.TimestampType())])
+    rows = read_workbooks(spark, str(tmp_path / "wb"), ["Sheet1"], schema, header=False).collect()
+    assert rows[0].at == dt.datetime(1904, 1, 1, 12, 0)
+
+
 def test_missing_sheet_fails(spark, tmp_path):
     write_file(str(tmp_path / "wb"), "a.xlsx", tiny_xlsx({"Sheet1": ""}, []))
     with pytest.raises(Exception, match="no sheet"):
