@@ -39,11 +39,12 @@ def with_next(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col:
     small enough to collect and broadcast. Without crowded keys the plan is a plain window.
     """
     t = F.col(time_col)
-    timed_count = F.count(t)
-    stats = (df.groupBy(*key).agg(timed_count.alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"))
+    stats = (df.groupBy(*key).agg(F.count(t).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"))
              .where(F.col("_n") > max_chunk_rows))
-    crowded = stats.select(*key, "_t0", F.greatest(F.lit(1), F.floor(
-        (F.col("_t1") - F.col("_t0") + 1) * F.lit(max_chunk_rows) / F.col("_n"))).cast("long").alias("_width")).collect()
+    # Slice width: the key's time span divided into about n / max_chunk_rows equal parts.
+    span = F.col("_t1") - F.col("_t0") + 1
+    width = F.greatest(F.lit(1), F.floor(span * F.lit(max_chunk_rows) / F.col("_n"))).cast("long")
+    crowded = stats.select(*key, "_t0", width.alias("_width")).collect()
 
     def finish(frame: DataFrame, sliced: bool) -> DataFrame:
         def successor(c: str) -> Column:
