@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 from innkeep.session import shared_dir
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Component of every node.
 
     ``nodes`` has a column ``node``; ``links`` has ``node`` and ``token`` (NULL tokens ignored).
     Returns ``(node, component)`` where ``component`` is the smallest node id in the component.
+    Labels only decrease, so the loop ends after at most (longest shortest path) rounds.
     """
     shared_dir(nodes.sparkSession)  # checkpoints below go to the cluster's shared folder
-    links = links.where(F.col("token").isNotNull()).select("node", "token").distinct()
+    links = links.where(F.col("token").isNotNull()).select("node", "token").distinct().checkpoint(eager=True)
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         token_label = (links.join(labels, "node")
                        .groupBy("token").agg(F.min("label").alias("token_label")))
         node_label = (links.join(token_label, "token")
@@ -40,6 +41,4 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         labels = updated.select("node", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")

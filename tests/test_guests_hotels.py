@@ -47,6 +47,19 @@ def test_clusters_small_chain(spark):
     assert got == brute_force_clusters(rows)
 
 
+def test_clusters_long_chain(spark):
+    """A chain of hotels linked alternately by name and by address needs many rounds."""
+    rows = []
+    for i in range(12):
+        name = f"n{i // 2}"
+        address = f"a{(i + 1) // 2}"
+        rows.append((100 - i, name, address))
+    df = spark.createDataFrame(rows, "hotel_id bigint, name string, address string")
+    got = sorted(tuple(r) for r in H.duplicate_clusters(df).collect())
+    assert got == brute_force_clusters(rows)
+    assert {c for _, c, _ in got} == {89}
+
+
 def test_clusters_odd_hotels(spark):
     df = spark.read.parquet(data_dir("odd") + "/hotels.parquet")
     rows = [tuple(r) for r in df.select("hotel_id", "name", "address").collect()]
