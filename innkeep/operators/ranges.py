@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innkeep.functions.bands import Band, BandSpec
+from innkeep.session import shared_dir
 from innkeep.sources.store import replace_table
 
 PARENT_BUCKET = "all"
@@ -79,3 +80,15 @@ def read_value_range(spark: SparkSession, target: str, schema: T.StructType, axi
     rows = read_partitioned(spark, target, schema, dataset=axis.column).where(F.col("bucket").isin(labels))
     interval = Band("query", low, high, low_closed, high_closed).condition(F.col(axis.column))
     return rows.where(interval & ~F.isnan(F.col(axis.column).cast("double")))
+
+
+def rebuild_from_parent(spark: SparkSession, target: str, schema: T.StructType, axes: Sequence[BandSpec],
+                        parent: str) -> None:
+    """Rewrite every axis dataset from the parent, the source of truth after a partial failure.
+
+    The parent rows are first checkpointed in the shared folder (the job then no longer reads
+    the folder it replaces), and the whole layout is written again in one job.
+    """
+    shared_dir(spark)
+    rows = read_partitioned(spark, target, schema, dataset=parent).select(*schema.fieldNames())
+    write_partitioned(rows.checkpoint(eager=True), axes, target, parent, "overwrite")
