@@ -18,7 +18,7 @@ from innkeep.functions.bands import age_band
 from innkeep.functions.dates import date_spelling, month_start, parse_stay_date, utc_date
 from innkeep.functions.money import is_known_currency, to_eur
 from innkeep.operators.census import null_census, null_counts_wide
-from innkeep.operators.dedup import latest_per_key
+from innkeep.operators.dedup import last_in_order, latest_per_key
 from innkeep.operators.joins import bounded_broadcast, star_join
 from innkeep.operators.merge import merge_latest, read_merged
 from innkeep.session import fresh_dir, use_utc
@@ -275,6 +275,29 @@ def booking_sample_by_hotel(spark: SparkSession, data_dir: str, fraction: float
     return cur.where(draw < F.lit(int(fraction * scale)))
 
 
+def booking_lead_times(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Days between a booking's first landing and its stay, per hotel and stay month.
+
+    The stay date and hotel come from the current version of each booking, the landing day
+    from its first message (both from one aggregation per booking_id). Bookings without a
+    parseable stay date or a hotel are left out; a negative lead (landed after the stay) is
+    kept. ``median_lead_days`` is approximate (rank within 1/accuracy of the middle).
+    """
+    b = _inputs(spark, data_dir)[0].select("booking_id", "ingested_at", "hotel_id", "booking_date")
+    per_booking = b.groupBy("booking_id").agg(
+        last_in_order(["ingested_at"], ["hotel_id", "booking_date"]).alias("cur"),
+        F.min("ingested_at").alias("first_at"))
+    lead = F.datediff(parse_stay_date("cur.booking_date"), utc_date("first_at"))
+    rows = per_booking.select(F.col("cur.hotel_id").alias("hotel_id"),
+                              month_start(parse_stay_date("cur.booking_date")).alias("stay_month"),
+                              lead.alias("lead")).where("hotel_id IS NOT NULL AND stay_month IS NOT NULL")
+    return rows.groupBy("hotel_id", "stay_month").agg(
+        F.count(F.lit(1)).alias("bookings"), F.avg("lead").alias("avg_lead_days"),
+        F.percentile_approx("lead", 0.5, accuracy).alias("median_lead_days"),
+        F.min("lead").alias("min_lead_days"), F.max("lead").alias("max_lead_days"),
+        F.avg((F.col("lead") >= 30).cast("double")).alias("share_30_days_ahead"))
+
+
 # --------------------------------------------------------------------------- scheduled daily load
 
 def _with_day(enriched: DataFrame) -> DataFrame:

@@ -118,3 +118,27 @@ def test_demand_forecast_beats_naive_on_held_out_month(spark):
     assert err <= naive
     grid = monthly.groupBy("hotel_id").agg(F.count("*").alias("n"), F.min("month").alias("a"), F.max("month").alias("z"))
     assert grid.where(F.months_between("z", "a") + 1 != F.col("n")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lead_times(spark, folder):
+    d = data_dir(folder)
+    rows = duck_rows(f"""
+        WITH f AS (SELECT booking_id, min(ingested_at) AS first_at FROM bookings GROUP BY 1),
+             c AS (SELECT * FROM ({B.CURRENT_BOOKINGS_SQL}))
+        SELECT c.hotel_id, date_trunc('month', ({B.STAY_DATE_SQL.replace('booking_date', 'c.booking_date')}))::DATE,
+               datediff('day', CAST(timezone('UTC', f.first_at) AS DATE),
+                        ({B.STAY_DATE_SQL.replace('booking_date', 'c.booking_date')}))
+        FROM c JOIN f USING (booking_id)
+        WHERE c.hotel_id IS NOT NULL AND ({B.STAY_DATE_SQL.replace('booking_date', 'c.booking_date')}) IS NOT NULL""", d)
+    per = {}
+    for h, m, lead in rows:
+        per.setdefault((h, m), []).append(lead)
+    got = B.booking_lead_times(spark, d).collect()
+    assert {(r.hotel_id, r.stay_month) for r in got} == set(per)
+    for r in got:
+        vals = per[(r.hotel_id, r.stay_month)]
+        assert r.bookings == len(vals) and r.min_lead_days == min(vals) and r.max_lead_days == max(vals)
+        assert math.isclose(r.avg_lead_days, sum(vals) / len(vals))
+        assert math.isclose(r.share_30_days_ahead, sum(v >= 30 for v in vals) / len(vals))
+        assert _rank_ok(vals, r.median_lead_days, 0.5)
