@@ -133,6 +133,21 @@ def ticket_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions(_log(spark, data_dir))
 
 
+def ticket_reopen_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and month of closing: closings, and how many were followed by a reopening.
+
+    A closing is a row with status 'Закрыт'; it counts as reopened when the ticket's next
+    change (in event order) has any other status. Team and month are those of the closing row.
+    """
+    log = _log(spark, data_dir)
+    seq = with_next(log, KEY, ORDER, "status_time", ["status", "status_time"])
+    closes = seq.where((F.col("status") == CLOSED_STATUS) & F.col("status_time").isNotNull())
+    reopened = F.col("next_status_time").isNotNull() & ~F.col("next_status").eqNullSafe(F.lit(CLOSED_STATUS))
+    return (closes.groupBy("team", F.trunc(utc_date_of_seconds("status_time"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("closes"), F.count_if(reopened).alias("reopened"))
+            .withColumn("reopen_rate", F.col("reopened") / F.col("closes")))
+
+
 def team_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir).where(F.col("status_time").isNotNull())
     return log.groupBy("team", utc_date_of_seconds("status_time").alias("day")).agg(
@@ -193,3 +208,12 @@ SELECT ticket_id, to_timestamp(status_time) AS status_at, status, team, assignee
 WHERE status_time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY {_ORDER_NULLS_SQL.replace('ASC NULLS FIRST', 'DESC NULLS LAST')}) = 1
 """
+
+TICKET_REOPEN_RATE_SQL = f"""
+SELECT team, CAST(date_trunc('month', make_timestamp(status_time * 1000000)) AS DATE) AS month, count(*) AS closes,
+       count(*) FILTER (WHERE nt IS NOT NULL AND ns IS DISTINCT FROM 'Закрыт') AS reopened,
+       count(*) FILTER (WHERE nt IS NOT NULL AND ns IS DISTINCT FROM 'Закрыт') / count(*) AS reopen_rate
+FROM (SELECT *, lead(status) OVER w AS ns, lead(status_time) OVER w AS nt FROM ticket_log
+      WHERE status_time IS NOT NULL WINDOW w AS (PARTITION BY ticket_id ORDER BY {_ORDER_NULLS_SQL}))
+WHERE status = 'Закрыт' GROUP BY ALL
+"""
