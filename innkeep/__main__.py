@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,8 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("daily_booking_load needs --date and --target")
         result = bookings.daily_booking_load(spark, args.data, args.date, args.target)
     elif args.target:
+        if len(inspect.signature(JOBS[args.job]).parameters) < 3:
+            parser.error(f"{args.job} writes no table of its own; use --out")
         result = JOBS[args.job](spark, args.data, args.target)
     else:
         result = JOBS[args.job](spark, args.data)

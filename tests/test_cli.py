@@ -15,3 +15,8 @@ def test_cli_daily_load_needs_a_date(spark, scratch):
     main(["daily_booking_load", "--data", data_dir("sf0.001"), "--target", scratch + "/d", "--date", "2022-01-01"])
     days = {r[0].isoformat() for r in spark.read.parquet(scratch + "/d").select("ingest_date").distinct().collect()}
     assert days == {"2022-01-01"}
+
+
+def test_cli_rejects_a_target_for_a_report(spark, scratch):
+    with pytest.raises(SystemExit):
+        main(["best_score_gate", "--data", data_dir("sf0.001"), "--target", scratch + "/t"])
