@@ -44,6 +44,10 @@ JOBS = {
 }
 
 
+# Names under which jobs take the folder of the table they replace.
+TABLE_PARAMS = ("target", "quarantine", "rejected", "model_dir")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="innkeep", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted([*JOBS, "daily_booking_load"]))
@@ -58,9 +62,10 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("daily_booking_load needs --date and --target")
         result = bookings.daily_booking_load(spark, args.data, args.date, args.target)
     elif args.target:
-        if len(inspect.signature(JOBS[args.job]).parameters) < 3:
+        table_params = [p for p in inspect.signature(JOBS[args.job]).parameters if p in TABLE_PARAMS]
+        if not table_params:
             parser.error(f"{args.job} writes no table of its own; use --out")
-        result = JOBS[args.job](spark, args.data, args.target)
+        result = JOBS[args.job](spark, args.data, **{table_params[0]: args.target})
     else:
         result = JOBS[args.job](spark, args.data)
     if args.out:
