@@ -70,3 +70,15 @@ def test_hot_ticket_is_cut_into_slices(spark):
     gaps = out.where("ticket_id = 1 AND next_status_time IS NOT NULL") \
         .selectExpr("max(next_status_time - status_time)").first()[0]
     assert gaps == 86_400 - 49 and out.where("next_status_time IS NULL").count() == 2
+
+
+def test_top_hotels_is_a_top_k_not_a_global_sort(spark):
+    plan = plan_of(B.top_hotels_by_revenue(spark, data_dir("sf0.01")))
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_catalogue_load_is_one_scan_per_write(spark, scratch):
+    from innkeep.functions.bands import CATALOGUE_AXES
+    from innkeep.operators.ranges import routed_copies
+    plan = plan_of(routed_copies(read_table(spark, data_dir("sf0.01"), "movies"), CATALOGUE_AXES, "movies"))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1 and "Exchange" not in plan
