@@ -49,7 +49,7 @@ TABLE_PARAMS = ("target", "quarantine", "rejected", "model_dir")
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="innkeep", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="innkeep", description="Run one innkeep batch job on a data folder.")
     parser.add_argument("job", choices=sorted([*JOBS, "daily_booking_load"]))
     parser.add_argument("--data", required=True, help="folder with one Parquet file per raw table")
     parser.add_argument("--target", help="table folder for jobs that replace their own table")
