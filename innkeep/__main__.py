@@ -26,6 +26,7 @@ JOBS = {
     "top_hotels_by_revenue": bookings.top_hotels_by_revenue,
     "late_booking_report": bookings.late_booking_report,
     "booking_lead_times": bookings.booking_lead_times,
+    "booking_corrections": bookings.booking_corrections,
     "guests_current": guests.guests_current,
     "guests_history": guests.guests_history,
     "hotel_duplicate_clusters": hotels.hotel_duplicate_clusters,

@@ -298,6 +298,36 @@ def booking_lead_times(spark: SparkSession, data_dir: str, accuracy: int = 10_00
         F.avg((F.col("lead") >= 30).cast("double")).alias("share_30_days_ahead"))
 
 
+def booking_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel and month of first landing: bookings, and how many had their price changed.
+
+    A booking counts as corrected when its messages carry more than one distinct
+    (booking_cost, currency) pair, NULL being a value of its own; exact re-sends are not
+    corrections. The hotel is that of the current version (a NULL hotel is its own group), the
+    month that of the first message in UTC. Messages without a booking_id are left out.
+
+    One aggregation per booking_id, all of it partial: the smallest and largest price pair
+    differ exactly when there are two or more distinct pairs, so no distinct count is needed
+    and a booking re-sent many times is reduced map-side before the shuffle.
+    """
+    b = _inputs(spark, data_dir)[0].where(F.col("booking_id").isNotNull()) \
+        .select("booking_id", "ingested_at", "hotel_id", "booking_cost", "currency")
+    price = F.struct("booking_cost", "currency")
+    per_booking = b.groupBy("booking_id").agg(
+        last_in_order(["ingested_at"], ["hotel_id"]).alias("cur"),
+        F.min("ingested_at").alias("first_at"),
+        F.min(price).alias("lo"), F.max(price).alias("hi"))
+    same_price = (F.col("lo.booking_cost").eqNullSafe(F.col("hi.booking_cost"))
+                  & F.col("lo.currency").eqNullSafe(F.col("hi.currency")))
+    rows = per_booking.select(F.col("cur.hotel_id").alias("hotel_id"),
+                              month_start(utc_date("first_at")).alias("landing_month"),
+                              (~same_price).alias("corrected"))
+    return rows.groupBy("hotel_id", "landing_month").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count_if("corrected").alias("corrected_bookings"),
+        F.avg(F.col("corrected").cast("double")).alias("corrected_share"))
+
+
 # --------------------------------------------------------------------------- scheduled daily load
 
 def _with_day(enriched: DataFrame) -> DataFrame:
@@ -469,6 +499,25 @@ SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date,
 FROM t GROUP BY 1
 """
 
+# Bookings and price corrections per hotel of the current version and month of first landing.
+BOOKING_CORRECTIONS_SQL = """
+WITH b AS (SELECT * FROM bookings WHERE booking_id IS NOT NULL),
+     versions AS (SELECT booking_id, count(*) AS n
+                  FROM (SELECT DISTINCT booking_id, booking_cost, currency FROM b) GROUP BY booking_id),
+     cur AS (SELECT booking_id, hotel_id FROM (
+               SELECT booking_id, hotel_id, row_number() OVER (
+                 PARTITION BY booking_id ORDER BY ingested_at DESC NULLS LAST, hotel_id DESC NULLS LAST) AS rn
+               FROM b) WHERE rn = 1),
+     first AS (SELECT booking_id, min(ingested_at) AS first_at FROM b GROUP BY booking_id)
+SELECT cur.hotel_id,
+       CAST(date_trunc('month', CAST(timezone('UTC', first.first_at) AS DATE)) AS DATE) AS landing_month,
+       count(*) AS bookings,
+       count(*) FILTER (WHERE versions.n > 1) AS corrected_bookings,
+       avg(CASE WHEN versions.n > 1 THEN 1.0 ELSE 0.0 END::DOUBLE) AS corrected_share
+FROM cur JOIN first USING (booking_id) JOIN versions USING (booking_id)
+GROUP BY 1, 2
+"""
+
 BOOKINGS_UPSERT_SQL = CURRENT_BOOKINGS_SQL
 
 DAILY_BOOKING_LOAD_SQL = f"""

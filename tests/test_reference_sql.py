@@ -20,7 +20,7 @@ CASES = [
     (B.booking_null_counts_wide, B.BOOKING_NULL_COUNTS_WIDE_SQL),
     (Q.all_tables_null_census, Q.ALL_TABLES_NULL_CENSUS_SQL), (B.booking_date_spellings, B.BOOKING_DATE_SPELLINGS_SQL),
     (B.hotel_booking_counts, B.HOTEL_BOOKING_COUNTS_SQL), (B.hotel_room_types, B.HOTEL_ROOM_TYPES_SQL),
-    (B.late_booking_report, B.LATE_BOOKING_REPORT_SQL),
+    (B.late_booking_report, B.LATE_BOOKING_REPORT_SQL), (B.booking_corrections, B.BOOKING_CORRECTIONS_SQL),
     (B.hotel_monthly_revenue_eur, B.HOTEL_MONTHLY_REVENUE_EUR_SQL),
     (B.guest_spend_summary, B.GUEST_SPEND_SUMMARY_SQL),
     (B.room_type_age_band_counts, B.ROOM_TYPE_AGE_BAND_COUNTS_SQL),
