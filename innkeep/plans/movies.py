@@ -43,11 +43,12 @@ def _write_first_load(movies: DataFrame, target: str) -> None:
 
 
 def _append_batches(spark: SparkSession, movies: DataFrame, target: str) -> None:
-    """Append batches 1.. in batch order, each routed to the parent and its axis buckets."""
-    later = movies.where(F.col("batch") > 0)
-    batches = [r["batch"] for r in later.select("batch").distinct().orderBy("batch").collect()]
-    for b in batches:
-        write_partitioned(later.where(F.col("batch") == b), CATALOGUE_AXES, target, PARENT, "append")
+    """Append batches 1.. to the parent and route each row to its axis buckets.
+
+    Routing depends only on the row and readers pick the current version by batch and load
+    time, so all later batches go in one scan and one append job rather than one per batch.
+    """
+    write_partitioned(movies.where(F.col("batch") > 0), CATALOGUE_AXES, target, PARENT, "append")
 
 
 def _catalogue(spark: SparkSession, target: str) -> DataFrame:
@@ -71,7 +72,7 @@ def load_catalogue(spark: SparkSession, data_dir: str, target: str) -> DataFrame
 
 
 def movie_routed_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """First load, then later batches appended in order; rows per dataset and bucket."""
+    """First load, then the later batches appended; rows per dataset and bucket."""
     target = target or fresh_dir(spark, "catalogue")
     cat = load_catalogue(spark, data_dir, target)
     return bucket_sizes(spark, cat, CATALOGUE_AXES, PARENT)
@@ -130,9 +131,8 @@ def movie_database_roundtrip(spark: SparkSession, data_dir: str, url: str, table
     cols = [*MOVIE_COLUMNS, "batch"]
     movies = nan_to_null(_movies(spark, data_dir).select(*cols))
     write_table(movies.where(F.col("batch") == 0), url, table, "overwrite", properties)
-    later = movies.where(F.col("batch") > 0)
-    for b in [r["batch"] for r in later.select("batch").distinct().orderBy("batch").collect()]:
-        write_table(later.where(F.col("batch") == b), url, table, "append", properties)
+    # Later batches in one append: a table has no row order, so one job equals one per batch.
+    write_table(movies.where(F.col("batch") > 0), url, table, "append", properties)
     query = f"(SELECT * FROM {table} WHERE {quoted('length_in_minutes')} >= 90) q"
     picked = read_query(spark, url, query, properties, partition_column="movie_id")
     whole = read_jdbc_table(spark, url, table, properties, partition_column="movie_id")
