@@ -27,6 +27,7 @@ JOBS = {
     "late_booking_report": bookings.late_booking_report,
     "booking_lead_times": bookings.booking_lead_times,
     "booking_corrections": bookings.booking_corrections,
+    "guest_return_rate": bookings.guest_return_rate,
     "guests_current": guests.guests_current,
     "guests_history": guests.guests_history,
     "hotel_duplicate_clusters": hotels.hotel_duplicate_clusters,

@@ -328,6 +328,28 @@ def booking_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("corrected").cast("double")).alias("corrected_share"))
 
 
+
+def guest_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel: guests with a current booking there, and how many stay on two or more dates.
+
+    Only current bookings with a guest, a parseable stay date and a known hotel count. A guest
+    returns when their smallest and largest stay dates at the hotel differ, which needs no
+    distinct count: both levels of grouping are partial aggregates, and grouping first on
+    (hotel, guest) spreads the busiest hotel over many tasks before its one-row-per-guest
+    summary meets in the final step.
+    """
+    bookings, _, hotels = _inputs(spark, data_dir)
+    cur = current_bookings(bookings.select("booking_id", "ingested_at", "hotel_id", "client_id", "booking_date"))
+    stays = cur.select("hotel_id", "client_id", parse_stay_date("booking_date").alias("stay_date")) \
+        .where("client_id IS NOT NULL AND stay_date IS NOT NULL") \
+        .join(bounded_broadcast(hotels.select("hotel_id")), "hotel_id", "left_semi")
+    per_guest = stays.groupBy("hotel_id", "client_id").agg(
+        (F.min("stay_date") < F.max("stay_date")).alias("returning"))
+    return per_guest.groupBy("hotel_id").agg(
+        F.count(F.lit(1)).alias("guests"),
+        F.count_if("returning").alias("returning_guests"),
+        F.avg(F.col("returning").cast("double")).alias("return_share"))
+
 # --------------------------------------------------------------------------- scheduled daily load
 
 def _with_day(enriched: DataFrame) -> DataFrame:
@@ -462,6 +484,17 @@ WHERE hotel_id IN (SELECT hotel_id FROM hotels) AND stay IS NOT NULL AND eur IS
 GROUP BY ALL
 """
 
+# Guests per known hotel and those with two or more distinct stay dates there (current bookings).
+GUEST_RETURN_RATE_SQL = f"""
+SELECT hotel_id, count(*) AS guests, count(*) FILTER (WHERE first_stay < last_stay) AS returning_guests,
+       avg(CASE WHEN first_stay < last_stay THEN 1.0 ELSE 0.0 END::DOUBLE) AS return_share
+FROM (SELECT hotel_id, client_id, min(stay) AS first_stay, max(stay) AS last_stay
+      FROM (SELECT hotel_id, client_id, {STAY_DATE_SQL} AS stay FROM ({CURRENT_BOOKINGS_SQL}))
+      WHERE stay IS NOT NULL AND client_id IS NOT NULL AND hotel_id IN (SELECT hotel_id FROM hotels)
+      GROUP BY hotel_id, client_id)
+GROUP BY hotel_id
+"""
+
 GUEST_SPEND_SUMMARY_SQL = f"""
 SELECT client_id, count(*) AS bookings, CAST(sum(eur) AS DECIMAL(32,4)) AS spend_eur,
        min(stay) AS first_stay, max(stay) AS last_stay

@@ -57,3 +57,35 @@ def test_booking_corrections_on_built_rows(spark, scratch):
            for r in B.booking_corrections(spark, scratch).collect()}
     jan = dt.date(2023, 1, 1)
     assert got == {(7, jan): (3, 1, 1 / 3), (8, jan): (3, 2, 2 / 3), (None, jan): (1, 0, 0.0)}
+
+
+def test_guest_return_rate_on_built_rows(spark, scratch):
+    """Same-date repeats, a correction moving the stay, NULL guest, unknown hotel and junk date."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from innkeep.session import table_path
+    from innkeep.sources.tables import SCHEMAS
+
+    def row(booking_id, client_id, stay, hotel_id, hour):
+        return (booking_id, client_id, stay, "standard_2_bed", hotel_id, Decimal("50.00"), "EUR",
+                dt.datetime(2023, 1, 1, hour))
+
+    rows = [
+        row(1, 10, "2023-05-01", 1, 0), row(2, 10, "2023/5/1", 1, 1),   # one date twice: not returning
+        row(3, 11, "2023-05-01", 1, 0), row(4, 11, "2023-06-01", 1, 1),  # two dates: returning
+        row(5, 12, "2023-05-01", 1, 0), row(6, 12, "2023-05-01", 1, 1),
+        row(6, 12, "2023-07-01", 1, 2),                                  # correction moves a stay: returning
+        row(7, 13, "2023-05-01", 2, 0), row(8, 13, "n/a", 2, 1),         # junk date ignored: not returning
+        row(9, None, "2023-05-01", 2, 0), row(10, None, "2023-06-01", 2, 1),  # no guest: left out
+        row(11, 14, "2023-05-01", 99, 0), row(12, 14, "2023-06-01", 99, 1),   # unknown hotel: left out
+        row(13, 15, "2023-05-01", 1, 0), row(13, 15, "2023-06-01", 2, 1),     # moved hotel: one stay at 2
+    ]
+    spark.createDataFrame(rows, SCHEMAS["bookings"]).write.parquet(table_path(scratch, "bookings"))
+    spark.createDataFrame([], SCHEMAS["guests"]).write.parquet(table_path(scratch, "guests"))
+    spark.createDataFrame([(1, "A", None, 3), (2, "B", None, 4)], SCHEMAS["hotels"]) \
+        .write.parquet(table_path(scratch, "hotels"))
+
+    got = {r.hotel_id: (r.guests, r.returning_guests, r.return_share)
+           for r in B.guest_return_rate(spark, scratch).collect()}
+    assert got == {1: (3, 2, 2 / 3), 2: (2, 0, 0.0)}

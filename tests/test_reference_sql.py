@@ -22,7 +22,7 @@ CASES = [
     (B.hotel_booking_counts, B.HOTEL_BOOKING_COUNTS_SQL), (B.hotel_room_types, B.HOTEL_ROOM_TYPES_SQL),
     (B.late_booking_report, B.LATE_BOOKING_REPORT_SQL), (B.booking_corrections, B.BOOKING_CORRECTIONS_SQL),
     (B.hotel_monthly_revenue_eur, B.HOTEL_MONTHLY_REVENUE_EUR_SQL),
-    (B.guest_spend_summary, B.GUEST_SPEND_SUMMARY_SQL),
+    (B.guest_spend_summary, B.GUEST_SPEND_SUMMARY_SQL), (B.guest_return_rate, B.GUEST_RETURN_RATE_SQL),
     (B.room_type_age_band_counts, B.ROOM_TYPE_AGE_BAND_COUNTS_SQL),
     (B.top_hotels_by_revenue, B.TOP_HOTELS_BY_REVENUE_SQL),
     (B.daily_booking_backfill, B.DAILY_BOOKING_LOAD_SQL),
