@@ -88,11 +88,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(_sketches(docs, shingle_words, sketch_size), "sketches")
-    classes = (sketches.where("n_shingles > 0").groupBy("digest")
-               .agg(F.min("doc_id").alias("class_id")))
-    members = stored(sketches.join(classes, "digest", "left")
-                     .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "classes")
-    distinct = sketches.join(members.where("n_shingles > 0 and doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    distinct = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch")), "distinct")
+    members = (sketches.select("doc_id", "n_shingles", "digest")
+               .join(distinct.select("digest", F.col("doc_id").alias("class_id")), "digest", "left")
+               .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")))
 
     kept = distinct.select("doc_id", "n_shingles", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     shared = kept.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
