@@ -6,7 +6,7 @@ partition size; a text longer than a chunk is handled whole, on its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +35,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def chunks(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch that hold about CHUNK_BYTES of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    chunk = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def map_chunks(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``function`` to chunks of rows; it returns the columns named in ``schema``."""
     struct = T.StructType.fromDDL(schema)
@@ -42,12 +52,8 @@ def map_chunks(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], di
     def run(batches):
         arrow = to_arrow_schema(struct)
         for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-            chunk = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
-            cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), batch.num_rows]
-            for start, end in zip(cuts, cuts[1:]):
-                if end > start:
-                    yield pa.RecordBatch.from_pydict(function(batch.slice(start, end - start)), schema=arrow)
+            for rows in chunks(batch, text):
+                yield pa.RecordBatch.from_pydict(function(rows), schema=arrow)
 
     return df.mapInArrow(run, struct)
 
