@@ -114,7 +114,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / (np.linalg.norm(rows, axis=1, keepdims=True) + 1e-9)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, copied: float = 0.75, reworded: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45, copied: float = 0.75, reworded: float = 0.5) -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``overlap``.
 
     ``overlap`` is the share of the item's words that the document has in the same order, close

@@ -131,41 +131,54 @@ def repeated_starts(docs: DataFrame, length: int = 400) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("starts"))
 
 
-def _cut(docs: DataFrame, length: int, with_text: bool) -> DataFrame:
-    def cut(rows: pa.RecordBatch) -> dict:
-        out: dict[str, list] = {k: [] for k in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")}
-        for text, starts in zip(as_bytes(rows["text"]), rows["starts"]):
-            kept, spans = text, 0
-            if starts.is_valid:
-                low, high = (starts.values.field(k).to_numpy() for k in ("low", "high"))
-                change = np.zeros(len(text) + 1, np.int64)
-                np.add.at(change, low, 1)
-                np.add.at(change, high + length, -1)
-                covered = np.cumsum(change[:-1]) > 0
-                kept = np.frombuffer(text, np.uint8)[~covered].tobytes()
-                spans = int(covered[0]) + int((covered[1:] & ~covered[:-1]).sum())
-            out["n_bytes"].append(len(text))
-            out["n_removed"].append(len(text) - len(kept))
-            out["n_spans"].append(spans)
-            out["kept_sha256"].append(hashlib.sha256(kept).hexdigest())
-            out["kept_text"].append(kept.decode("utf-8", "ignore") if with_text else None)
-        return {"doc_id": rows["doc_id"], **out}
-
-    return map_chunks(docs, "text", cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
-
-
-def remove_repeats(docs: DataFrame, length: int = 400, with_text: bool = True) -> DataFrame:
-    """Cut every byte covered by a string of ``length`` bytes that also starts elsewhere.
+def _kept(text: bytes, starts: pa.ListScalar, length: int) -> tuple[bytes, int]:
+    """What is left of a text, and how many runs of bytes went."""
+    if not starts.is_valid:
+        return text, 0
+    change = np.zeros(len(text) + 1, np.int64)
+    np.add.at(change, starts.values.field("low").to_numpy(), 1)
+    np.add.at(change, starts.values.field("high").to_numpy() + length, -1)
+    covered = np.cumsum(change[:-1]) > 0
+    spans = int(covered[0]) + int((covered[1:] & ~covered[:-1]).sum())
+    return np.frombuffer(text, np.uint8)[~covered].tobytes(), spans
+
+
+def measure_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """What removing every byte covered by a string of ``length`` bytes that also starts elsewhere leaves.
 
     Takes ``doc_id`` and ``text``. Returns per document ``n_bytes``, ``n_removed``, ``n_spans`` (runs
-    removed), ``kept_sha256`` of the remaining bytes and, if asked for, ``kept_text``: the remaining
-    text without characters that a cut left incomplete. Matches may overlap and may lie in one
+    removed) and ``kept_sha256`` of the remaining bytes. Matches may overlap and may lie in one
     document, never across two. A missing text is empty; an empty table gives an empty result.
     """
+    def measure(rows: pa.RecordBatch) -> dict:
+        texts = as_bytes(rows["text"])
+        kept = [_kept(t, s, length) for t, s in zip(texts, rows["starts"])]
+        return {"doc_id": rows["doc_id"], "n_bytes": [len(t) for t in texts], "n_removed": [len(t) - len(k) for t, (k, _) in zip(texts, kept)],
+                "n_spans": [n for _, n in kept], "kept_sha256": [hashlib.sha256(k).hexdigest() for k, _ in kept]}
+
     docs = docs.select("doc_id", "text")
-    return _cut(docs.join(repeated_starts(docs, length), "doc_id", "left"), length, with_text)
+    return map_chunks(docs.join(repeated_starts(docs, length), "doc_id", "left"), "text", measure,
+                      "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """The same table without the repeated strings of ``length`` bytes.
+
+    Other columns stay as they are. A character that a cut leaves incomplete goes too. Documents of
+    which nothing is left are dropped; those that were empty before, or have no text, stay.
+    """
+    starts = repeated_starts(docs, length).withColumnRenamed("starts", "repeated starts")
+
+    def cut(rows: pa.RecordBatch) -> dict:
+        texts, repeated = as_bytes(rows["text"]), rows["repeated starts"]
+        kept = [_kept(t, s, length)[0].decode("utf-8", "ignore") for t, s in zip(texts, repeated)]
+        left = pa.array([bool(k) or not t for k, t in zip(kept, texts)])
+        kept = pa.array([k if t.is_valid else None for k, t in zip(kept, rows["text"])], pa.string())
+        return {c: (kept if c == "text" else rows[c]).filter(left) for c in docs.columns}
+
+    return map_chunks(docs.join(starts, "doc_id", "left"), "text", cut, docs.schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing repeated passages of 400 bytes leaves of each document."""
-    return remove_repeats(read(spark, data_dir, "documents"), with_text=False).drop("kept_text")
+    return measure_repeats(read(spark, data_dir, "documents"))

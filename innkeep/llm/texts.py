@@ -45,9 +45,9 @@ def chunks(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def map_chunks(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_chunks(df: DataFrame, text: str, function: Callable[[pa.RecordBatch], dict], schema: str | T.StructType) -> DataFrame:
     """Apply ``function`` to chunks of rows; it returns the columns named in ``schema``."""
-    struct = T.StructType.fromDDL(schema)
+    struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def run(batches):
         arrow = to_arrow_schema(struct)
