@@ -168,13 +168,14 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     which nothing is left are dropped; those that were empty before, or have no text, stay.
     """
     starts = repeated_starts(docs, length).withColumnRenamed("starts", "repeated starts")
+    columns = docs.columns
 
     def cut(rows: pa.RecordBatch) -> dict:
         texts, repeated = as_bytes(rows["text"]), rows["repeated starts"]
         kept = [_kept(t, s, length)[0].decode("utf-8", "ignore") for t, s in zip(texts, repeated)]
         left = pa.array([bool(k) or not t for k, t in zip(kept, texts)])
         kept = pa.array([k if t.is_valid else None for k, t in zip(kept, rows["text"])], pa.string())
-        return {c: (kept if c == "text" else rows[c]).filter(left) for c in docs.columns}
+        return {c: (kept if c == "text" else rows[c]).filter(left) for c in columns}
 
     return map_chunks(docs.join(starts, "doc_id", "left"), "text", cut, docs.schema)
 
