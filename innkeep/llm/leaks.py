@@ -15,37 +15,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.llm.texts import LETTERS, as_bytes, chunks, map_chunks, read, split_words
+from innkeep.llm.texts import LETTERS, Words, as_bytes, chunks, map_chunks, read, split_words
 
 STEP = 16  # words between passage starts; a passage has two steps
 BUCKET_BITS = 22
 DIMENSIONS = 48
 ITEMS_AT_ONCE = 2_000  # benchmark items compared in one pass over the documents
 TELLING = 5  # rarest words of an item
+EVERYDAY = 1e-4  # share of all words from which a word says nothing about its passage,
+LEAST_TERMS = 8  # unless it is among so many rarest words of an item
 
 
 class Space(NamedTuple):
-    place: np.ndarray  # word bucket to term number; the last term stands for all other words
+    place: np.ndarray  # word bucket to term number, -1 for words left out
     vectors: np.ndarray  # weighted terms in the latent space
 
 
-def _terms(codes: np.ndarray, place: np.ndarray) -> np.ndarray:
-    return place[codes >> np.uint64(64 - BUCKET_BITS)]
+def _buckets(codes: np.ndarray) -> np.ndarray:
+    return codes >> np.uint64(64 - BUCKET_BITS)
 
 
-def _steps(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word of every step, and the text it belongs to."""
-    count = -(-np.diff(first) // STEP)
-    owner = np.repeat(np.arange(len(count)), count)
-    return first[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * STEP, owner
+def _numbered(buckets: np.ndarray) -> np.ndarray:
+    place = np.full(1 << BUCKET_BITS, -1, np.int32)
+    place[buckets] = np.arange(len(buckets))
+    return place
 
 
-def _sums(rows: np.ndarray, start: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(rows, start, axis=0) if len(start) else rows[:0]
+def _steps(words: Words, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Terms among the words, where each step with terms begins in them, its first word and its text."""
+    term = place[_buckets(words.codes)]
+    at = np.flatnonzero(term >= 0)
+    owner = np.searchsorted(words.first, at, "right") - 1
+    first = at - (at - words.first[owner]) % STEP
+    start = np.flatnonzero(np.diff(first, prepend=-1))
+    return term[at], start, first[start], owner[start]
 
 
 def _summed(docs: DataFrame, place: np.ndarray, width: int, add) -> np.ndarray:
-    """Sum of ``add(terms, first word of each text)`` over all documents: one row per term.
+    """Sum of ``add(words, place)`` over all documents: one row per term.
 
     Each task adds up its own documents; Spark adds the tasks' rows by term.
     """
@@ -57,8 +64,7 @@ def _summed(docs: DataFrame, place: np.ndarray, width: int, add) -> np.ndarray:
         total = np.zeros((size, width))
         for batch in batches:
             for rows in chunks(batch, "text"):
-                words = split_words(as_bytes(rows["text"]), LETTERS)
-                total += add(_terms(words.codes, shared.value).astype(np.int64), words.first)
+                total += add(split_words(as_bytes(rows["text"]), LETTERS), shared.value)
         yield pa.RecordBatch.from_pydict({"term": np.arange(size), **dict(zip(names, total.T))})
 
     parts = docs.select("text").mapInArrow(run, "term long, " + ", ".join(f"{n} double" for n in names))
@@ -68,33 +74,53 @@ def _summed(docs: DataFrame, place: np.ndarray, width: int, add) -> np.ndarray:
     return out
 
 
-def latent_space(docs: DataFrame, item_codes: np.ndarray) -> tuple[Space, np.ndarray]:
-    """Latent space of all passages over the words in ``item_codes``, and the terms' weights."""
-    buckets = np.unique(item_codes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-    place = np.full(1 << BUCKET_BITS, len(buckets), np.int32)
-    place[buckets] = np.arange(len(buckets))
-    size = len(buckets) + 1
-    counts = _summed(docs, place, 1, lambda terms, first: np.bincount(terms, minlength=size)[:, None])[:, 0]
-    weight = np.log((counts.sum() + 1) / (counts + 1))
-    weight[-1] = 0
+def _count(words: Words, place: np.ndarray) -> np.ndarray:
+    """Occurrences of every term, and all words in a second column of the first row."""
+    term = place[_buckets(words.codes)]
+    size = int(place.max()) + 1
+    counts = np.zeros((size, 2))
+    counts[:, 0] = np.bincount(term[term >= 0], minlength=size)
+    counts[0, 1] = len(term)
+    return counts
+
+
+def latent_space(docs: DataFrame, items: list[np.ndarray]) -> tuple[Space, dict[int, float]]:
+    """Latent space of all passages over the telling words of the items, and the weight of every item word.
+
+    ``items`` are word hashes. The decomposition takes one pass: the passages' product with its own
+    transpose, times random vectors, holds both the main directions and their strength.
+    """
+    buckets = np.unique(_buckets(np.concatenate(items))).astype(np.int64)
+    counts = _summed(docs, _numbered(buckets), 2, _count)
+    weights = np.log((counts[0, 1] + 1) / (counts[:, 0] + 1))
+    weight_of = dict(zip(buckets.tolist(), weights.tolist()))
+    chosen = set(buckets[counts[:, 0] < EVERYDAY * counts[0, 1]].tolist())
+    for item in items:
+        chosen.update(sorted(set(_buckets(item).tolist()), key=lambda b: (-weight_of[b], b))[:LEAST_TERMS])
+    buckets = np.array(sorted(chosen), np.int64)
+    place, size = _numbered(buckets), len(buckets)
+    weight = np.array([weight_of[b] for b in buckets.tolist()])
     width = min(DIMENSIONS, size)
     probe = np.random.default_rng(3).normal(size=(size, width))
-    weighted = (probe * weight[:, None]).astype(np.float32)
+    weighted = probe * weight[:, None]
 
-    def gram(terms: np.ndarray, first: np.ndarray) -> np.ndarray:
-        start, _ = _steps(first)
-        norm = np.sqrt(_sums(weight[terms] ** 2, start)) + 1e-9
-        rows = _sums(weighted[terms], start) / norm[:, None] ** 2
-        step = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(terms))))
-        return np.stack([np.bincount(terms, column[step], size) for column in rows.T], axis=1)
+    def gram(words: Words, place: np.ndarray) -> np.ndarray:
+        term, start, _, _ = _steps(words, place)
+        if not len(term):
+            return np.zeros((size, width))
+        rows = np.add.reduceat(weighted[term], start, axis=0) / np.add.reduceat(weight[term] ** 2, start)[:, None]
+        step = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(term))))
+        return np.stack([np.bincount(term, column[step], size) for column in rows.T], axis=1)
 
     image = _summed(docs, place, width, gram) * weight[:, None]
     core = probe.T @ image
     values, basis = np.linalg.eigh((core + core.T) / 2)
     good = values > values.max(initial=0) * 1e-9
+    if not good.any():  # no document has any of the words
+        return Space(place, np.zeros((size, 1), np.float32)), weight_of
     left, scale, _ = np.linalg.svd(image @ (basis[:, good] / np.sqrt(values[good])), full_matrices=False)
-    # Dividing by the singular value keeps the few directions of everyday words from drowning the rest.
-    return Space(place, (left / np.maximum(scale, 1e-9) * weight[:, None]).astype(np.float32)), weight
+    # Dividing by the singular value keeps the few strongest directions from drowning the rest.
+    return Space(place, (left / np.maximum(scale, 1e-9) * weight[:, None]).astype(np.float32)), weight_of
 
 
 def common_words(a: list[int], b: list[int]) -> int:
@@ -123,10 +149,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45, copi
     Case and punctuation don't count. Items without words, and missing texts, match nothing. The
     benchmark is the query set: it is read whole and compared in blocks, each a pass over all documents.
     """
-    items = benchmark.select("item_id", "text", *(["answer"] if "answer" in benchmark.columns else [])).orderBy("item_id").toArrow()
+    docs = docs.select("doc_id", F.lower("text").alias("text"))
+    items = benchmark.select("item_id", F.lower("text").alias("text"), *([F.lower("answer").alias("answer")] if "answer" in benchmark.columns else [])).orderBy("item_id").toArrow()
     found = None
     for start in range(0, max(len(items), 1), ITEMS_AT_ONCE):
-        block = _find_block(docs.select("doc_id", "text"), items.slice(start, ITEMS_AT_ONCE), cosine, copied, reworded)
+        block = _find_block(docs, items.slice(start, ITEMS_AT_ONCE), cosine, copied, reworded)
         found = block if found is None else found.union(block)
     return found.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 
@@ -138,11 +165,11 @@ def _find_block(docs: DataFrame, items: pa.Table, cosine: float, copied: float,
     schema = "doc_id long, item_id long, overlap double"
     if not keep:
         return docs.sparkSession.createDataFrame([], schema)
-    space, weight = latent_space(docs, words.codes)
     ids = items["item_id"].to_numpy()[keep]
     texts = [texts[k] for k in keep]
-    latent = _unit(np.stack([space.vectors[_terms(t, space.place)].sum(axis=0) for t in texts]))
-    telling = [set(np.unique(t)[np.argsort(-weight[_terms(np.unique(t), space.place)], kind="stable")[:TELLING]].tolist()) for t in texts]
+    space, weight_of = latent_space(docs, texts)
+    latent = _unit(np.stack([space.vectors[(p := space.place[_buckets(t)])[p >= 0]].sum(axis=0) for t in texts]))
+    telling = [set(sorted(set(t.tolist()), key=lambda w: (-weight_of[w >> 64 - BUCKET_BITS], w))[:TELLING]) for t in texts]
     if "answer" in items.column_names:
         answers = split_words([t or b"" for t in items["answer"].cast(pa.binary()).to_pylist()], LETTERS)
         for n, k in enumerate(keep):
@@ -152,9 +179,11 @@ def _find_block(docs: DataFrame, items: pa.Table, cosine: float, copied: float,
     def search(rows: pa.RecordBatch) -> dict:
         space, ids, texts, latent, telling = shared.value
         words = split_words(as_bytes(rows["text"]), LETTERS)
-        start, owner = _steps(words.first)
-        vectors = _sums(space.vectors[_terms(words.codes, space.place)], start)
-        follows = np.flatnonzero(owner[1:] == owner[:-1])
+        term, start, first, owner = _steps(words, space.place)
+        if not len(term):
+            return {"doc_id": [], "item_id": [], "overlap": []}
+        vectors = np.add.reduceat(space.vectors[term], start, axis=0)
+        follows = np.flatnonzero((owner[1:] == owner[:-1]) & (first[1:] == first[:-1] + STEP))
         passages = vectors.copy()
         passages[follows] += vectors[follows + 1]
         step, item = np.nonzero(_unit(passages) @ latent.T >= cosine)
@@ -163,8 +192,8 @@ def _find_block(docs: DataFrame, items: pa.Table, cosine: float, copied: float,
             text, size, pair = texts[k], len(texts[k]), (int(owner[s]), k)
             if best.get(pair, 0) == 1:
                 continue
-            low = max(start[s] - size, words.first[owner[s]])
-            near = words.codes[low : min(start[s] + 2 * STEP + size, words.first[owner[s] + 1])].tolist()
+            low = max(first[s] - size, words.first[owner[s]])
+            near = words.codes[low : min(first[s] + 2 * STEP + size, words.first[owner[s] + 1])].tolist()
             overlap = common_words(text, near) / size
             if overlap >= copied or overlap >= reworded and len(telling[k].intersection(near)) >= 0.8 * len(telling[k]):
                 best[pair] = max(best.get(pair, 0), overlap)
