@@ -20,9 +20,10 @@ from innkeep.llm.texts import LETTERS, Words, as_bytes, chunks, map_chunks, read
 STEP = 16  # words between passage starts; a passage has two steps
 BUCKET_BITS = 22
 DIMENSIONS = 48
-ITEMS_AT_ONCE = 2_000  # benchmark items compared in one pass over the documents
+ITEMS_AT_ONCE = 500  # benchmark items compared in one pass over the documents
 TELLING = 5  # rarest words of an item
 EVERYDAY = 1e-4  # share of all words from which a word says nothing about its passage,
+LEAST_SHARED = 0.25  # of an item's weight that a candidate passage has word for word
 LEAST_TERMS = 8  # unless it is among so many rarest words of an item
 
 
@@ -169,15 +170,21 @@ def _find_block(docs: DataFrame, items: pa.Table, cosine: float, copied: float,
     texts = [texts[k] for k in keep]
     space, weight_of = latent_space(docs, texts)
     latent = _unit(np.stack([space.vectors[(p := space.place[_buckets(t)])[p >= 0]].sum(axis=0) for t in texts]))
+    share = np.zeros((len(space.vectors), len(texts)), np.float32)  # of an item's weight that each term has
+    for k, text in enumerate(texts):
+        own = np.unique(_buckets(text)).astype(np.int64)
+        own = own[space.place[own] >= 0]
+        weights = np.array([weight_of[b] for b in own.tolist()])
+        share[space.place[own], k] = weights / weights.sum()
     telling = [set(sorted(set(t.tolist()), key=lambda w: (-weight_of[w >> 64 - BUCKET_BITS], w))[:TELLING]) for t in texts]
     if "answer" in items.column_names:
         answers = split_words([t or b"" for t in items["answer"].cast(pa.binary()).to_pylist()], LETTERS)
         for n, k in enumerate(keep):
             telling[n] = set(answers.codes[answers.first[k] : answers.first[k + 1]].tolist()) or telling[n]
-    shared = docs.sparkSession.sparkContext.broadcast((space, ids, [t.tolist() for t in texts], latent, telling))
+    shared = docs.sparkSession.sparkContext.broadcast((space, ids, [t.tolist() for t in texts], latent, share, telling))
 
     def search(rows: pa.RecordBatch) -> dict:
-        space, ids, texts, latent, telling = shared.value
+        space, ids, texts, latent, share, telling = shared.value
         words = split_words(as_bytes(rows["text"]), LETTERS)
         term, start, first, owner = _steps(words, space.place)
         if not len(term):
@@ -187,6 +194,13 @@ def _find_block(docs: DataFrame, items: pa.Table, cosine: float, copied: float,
         passages = vectors.copy()
         passages[follows] += vectors[follows + 1]
         step, item = np.nonzero(_unit(passages) @ latent.T >= cosine)
+        end = np.append(start[1:], len(term))
+        end[follows] = end[follows + 1]
+        size = (end - start)[step]
+        pair = np.repeat(np.arange(len(step)), size)
+        at = np.arange(len(pair)) - np.repeat(np.cumsum(size) - size - start[step], size)
+        likely = np.bincount(pair, share[term[at], item[pair]], len(step)) >= LEAST_SHARED
+        step, item = step[likely], item[likely]
         best: dict[tuple[int, int], float] = {}
         for s, k in zip(step.tolist(), item.tolist()):
             text, size, pair = texts[k], len(texts[k]), (int(owner[s]), k)
