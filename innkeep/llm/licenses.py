@@ -41,16 +41,18 @@ THIS SOFTWARE.""",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
 }
 # Spellings that mean the same, and what they become.
-SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
+SPELLINGS = (("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
              ("merchantibility", "merchantability"), ("per cent", "percent"), ("creative commons attribution", "cc by"))
 
 
 def canonical(text: Column) -> Column:
     """Words only: no case, punctuation, copyright lines or variant spellings."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b|\(c\)|©|all rights reserved).*$", " ")
+    text = F.lower(text)
+    marked = text.contains("copyright") | text.contains("(c)") | text.contains("©") | text.contains("all rights reserved")
+    text = F.when(marked, F.regexp_replace(text, r"(?m)^\W*(copyright\b|\(c\)|©|all rights reserved).*$", " ")).otherwise(text)
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for variant, usual in SPELLINGS:
-        text = F.regexp_replace(text, rf"\b{variant}\b", usual)
+        text = F.replace(text, F.lit(variant), F.lit(usual))
     return text
 
 
