@@ -22,7 +22,7 @@ def accepted(status: Column | str, ok: int = OK_STATUS) -> Column:
 def temperature(body: Column | str) -> Column:
     """``main.temp`` as a double; NULL when missing, null, quoted, NaN or the body is malformed."""
     b = F.col(body) if isinstance(body, str) else body
-    t = F.from_json(b, _BODY, {"mode": "PERMISSIVE"}).getField("main").getField("temp")
+    t = F.from_json(b, _BODY, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}).getField("main").getField("temp")
     return F.nanvl(t, F.lit(None).cast("double"))
 
 

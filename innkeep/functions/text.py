@@ -19,6 +19,6 @@ def squash(text: Column | str) -> Column:
 
 
 def number_or_null(text: Column | str) -> Column:
-    """Text read as a number, surrounding spaces ignored; non-numbers are NULL ('41.0' is 41)."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.trim(t).try_cast("double")
+    """Text read as a decimal number, surrounding spaces ignored; all else is NULL ('41.0' is 41, '23d' NULL)."""
+    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    return F.when(t.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"), t.try_cast("double"))

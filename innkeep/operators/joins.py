@@ -1,9 +1,7 @@
 """Join helpers.
 
-Dimensions are broadcast only when their size is proven: ``bounded_broadcast`` counts at most
-``max_rows + 1`` rows (the scan stops early) and falls back to a shuffled join beyond the bound.
-Growing dimensions are left to Catalyst and adaptive execution, which broadcast a side only
-when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``.
+No side is forced to broadcast: Catalyst and adaptive execution do so when its measured size is
+under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -11,17 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DIMENSION_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def suffixed(df: DataFrame, keys: Sequence[str], clash: set[str], suffix: str) -> DataFrame:
     """Rename the non-key columns listed in ``clash`` by appending ``suffix``."""

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from innkeep.session import shared_dir
 
 
 def ordered_join(order: Sequence[str], entry: Column, sep: str) -> Column:
@@ -25,55 +26,43 @@ def ordered_join(order: Sequence[str], entry: Column, sep: str) -> Column:
     return F.array_join(F.transform(collected, lambda s: s["entry"]), sep)
 
 
+def even_slices(df: DataFrame, key: Sequence[str], order: Sequence[str], slices: int | None = None) -> DataFrame:
+    """Add ``_slice``: consecutive parts of about equally many rows, in order of key and ``order``.
+
+    Spark's range partitioning samples the rows, so a key with many rows is cut by row count,
+    however close together its events lie. The result is checkpointed: every later step sees
+    the same slices.
+    """
+    shared_dir(df.sparkSession)
+    columns = [F.col(c).asc_nulls_first() for c in (*key, *order)]
+    ranged = df.repartitionByRange(slices, *columns) if slices else df.repartitionByRange(*columns)
+    return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def with_next(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: str,
-              cols: Sequence[str], max_chunk_rows: int = 2_000_000) -> DataFrame:
+              cols: Sequence[str], slices: int | None = None) -> DataFrame:
     """Add ``next_<c>`` for each ``c`` in ``cols``: its value on the next row of the same key.
 
     Only rows with a non-NULL ``time_col`` (the first ordering column) take part; the others
-    get NULLs. The window runs per key, except for crowded keys - more than ``max_chunk_rows``
-    timed rows - whose rows are cut into consecutive time slices sized for about that many
-    rows each, so one key holding a large share of all rows is spread over many tasks. The
-    last row of a slice takes its successor from the first row of the key's next non-empty
-    slice. The crowded keys are found by one counting pass; there are at most
-    (rows / max_chunk_rows) of them, and their slice heads are about as few, so both tables are
-    small enough to collect and broadcast. Without crowded keys the plan is a plain window.
+    get NULLs. All keys are handled alike: rows are cut into even slices and a window runs per
+    key and slice. The last row of a key in a slice takes its successor from the first row of
+    the next slice, if that has the same key; there is one such first row per slice.
     """
-    t = F.col(time_col)
-    stats = (df.groupBy(*key).agg(F.count(t).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"))
-             .where(F.col("_n") > max_chunk_rows))
-    # Slice width: the key's time span divided into about n / max_chunk_rows equal parts.
-    span = F.col("_t1") - F.col("_t0") + 1
-    width = F.greatest(F.lit(1), F.floor(span * F.lit(max_chunk_rows) / F.col("_n"))).cast("long")
-    crowded = stats.select(*key, "_t0", width.alias("_width")).collect()
-
-    def finish(frame: DataFrame, sliced: bool) -> DataFrame:
-        def successor(c: str) -> Column:
-            inside = F.col(f"_in_{c}")
-            if sliced:
-                inside = F.when(F.col("_tail"), F.col(f"_follow.{c}")).otherwise(inside)
-            return F.when(t.isNull(), F.lit(None).cast(df.schema[c].dataType)).otherwise(inside)
-        return frame.select(*df.columns, *[successor(c).alias(f"next_{c}") for c in cols])
-
-    def windowed(frame: DataFrame, part: list[str]) -> DataFrame:
-        w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        return frame.select("*", *[F.lead(c, 1).over(w).alias(f"_in_{c}") for c in cols],
-                            F.lead(F.lit(1), 1).over(w).isNull().alias("_tail"))
-
-    if not crowded:
-        return finish(windowed(df, list(key)), sliced=False)
-
-    spark = df.sparkSession
-    key_fields = [df.schema[k] for k in key]
-    crowded_df = spark.createDataFrame(crowded, T.StructType(
-        key_fields + [T.StructField("_t0", df.schema[time_col].dataType), T.StructField("_width", T.LongType())]))
-    rows = df.join(F.broadcast(crowded_df), list(key), "left")
-    rows = rows.withColumn("_chunk", F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-        F.floor((t - F.col("_t0")) / F.col("_width"))).cast("long"))
-    part = [*key, "_chunk"]
-    inner = windowed(rows, part)
-    first = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                           *[F.col(c).alias(f"_v{i}") for i, c in enumerate(cols)]))
-    heads = (rows.where(F.col("_width").isNotNull() & t.isNotNull()).groupBy(*part).agg(first.alias("_h"))
-             .select(*part, F.struct(*[F.col(f"_h._v{i}").alias(c) for i, c in enumerate(cols)]).alias("_first")))
-    nxt = heads.select(*part, F.lead("_first", 1).over(Window.partitionBy(*key).orderBy("_chunk")).alias("_follow"))
-    return finish(inner.join(F.broadcast(nxt), part, "left"), sliced=True)
+    rows = even_slices(df, key, order, slices)
+    window = Window.partitionBy(*key, "_slice").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    inner = rows.select("*", *[F.lead(c, 1).over(window).alias(f"_in_{c}") for c in cols],
+                        F.lead(F.lit(1), 1).over(window).isNull().alias("_tail"))
+    first = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(key)],
+                     *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                     *[F.col(c).alias(f"_v{i}") for i, c in enumerate(cols)])
+    heads = rows.groupBy("_slice").agg(F.min(first).alias("_head"))
+    follow = heads.select("_slice", F.lead("_head", 1).over(Window.orderBy("_slice")).alias("_follow"))
+    same_key = F.lit(True)
+    for i, c in enumerate(key):
+        same_key = same_key & F.col(c).eqNullSafe(F.col(f"_follow._k{i}"))
+
+    def successor(i: int, c: str) -> Column:
+        after = F.when(F.col("_tail"), F.when(same_key, F.col(f"_follow._v{i}"))).otherwise(F.col(f"_in_{c}"))
+        return F.when(F.col(time_col).isNotNull(), after).alias(f"next_{c}")
+
+    return inner.join(follow, "_slice", "left").select(*df.columns, *[successor(i, c) for i, c in enumerate(cols)])

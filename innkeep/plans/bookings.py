@@ -8,6 +8,8 @@ broadcast so that hot hotel never meets a shuffled join partition.
 
 from __future__ import annotations
 
+import posixpath
+
 import logging
 from datetime import timedelta
 
@@ -19,7 +21,7 @@ from innkeep.functions.dates import date_spelling, month_start, parse_stay_date,
 from innkeep.functions.money import is_known_currency, to_eur
 from innkeep.operators.census import null_census, null_counts_wide
 from innkeep.operators.dedup import last_in_order, latest_per_key
-from innkeep.operators.joins import bounded_broadcast, star_join
+from innkeep.operators.joins import star_join
 from innkeep.operators.merge import merge_latest, read_merged
 from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.csv import read_csv_declared
@@ -49,7 +51,7 @@ def enrich(bookings: DataFrame, guests: DataFrame, hotels: DataFrame) -> DataFra
     without cost or currency dropped, an unknown currency code gives a NULL euro amount.
     """
     priced = bookings.where(F.col("booking_cost").isNotNull() & F.col("currency").isNotNull())
-    joined = star_join(priced, [(guests, "client_id"), (bounded_broadcast(hotels), "hotel_id")])
+    joined = star_join(priced, [(guests, "client_id"), (hotels, "hotel_id")])
     return joined.select(
         *[c for c in ENRICHED_COLUMNS[:-1] if c != "booking_date"],
         parse_stay_date("booking_date").alias("booking_date"),
@@ -82,8 +84,7 @@ def rejects(bookings: DataFrame, guests: DataFrame, hotels: DataFrame) -> DataFr
     """One row per booking row and failed check: ``(booking_id, ingested_at, reason, raw_value)``."""
     guest_ids = guests.select(F.col("client_id").alias("_gid")).where("_gid IS NOT NULL").distinct() \
         .withColumn("_g", F.lit(True))
-    hotel_ids = bounded_broadcast(
-        hotels.select(F.col("hotel_id").alias("_hid")).where("_hid IS NOT NULL").distinct()
+    hotel_ids = (hotels.select(F.col("hotel_id").alias("_hid")).where("_hid IS NOT NULL").distinct()
         .withColumn("_h", F.lit(True)))
     flagged = (bookings
                .join(guest_ids, F.col("client_id") == F.col("_gid"), "left")
@@ -114,11 +115,15 @@ def booking_rejects(spark: SparkSession, data_dir: str, quarantine: str | None =
     return spark.read.parquet(quarantine)
 
 
-def booking_csv_ingest(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Load the CSV exports of the feed with the declared schema; misfit lines are quarantined."""
+def booking_csv_ingest(spark: SparkSession, folder: str, quarantine: str | None = None,
+                       multiline: bool = False) -> DataFrame:
+    """Load the CSV exports of the feed with the declared schema; misfit lines are quarantined.
+
+    ``multiline`` is for exports whose quoted fields hold line breaks; each file is then one task.
+    """
     use_utc(spark)
     quarantine = quarantine or fresh_dir(spark, "booking_csv_quarantine")
-    return read_csv_declared(spark, folder, SCHEMAS["bookings"], quarantine)
+    return read_csv_declared(spark, folder, SCHEMAS["bookings"], quarantine, multiline=multiline)
 
 
 # --------------------------------------------------------------------------- current bookings
@@ -220,7 +225,7 @@ def _priced_current(bookings: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 def hotel_monthly_revenue_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings, _, hotels = _inputs(spark, data_dir)
     cur = _priced_current(bookings, ("hotel_id",)).where(F.col("eur").isNotNull() & F.col("stay_date").isNotNull())
-    known = cur.join(bounded_broadcast(hotels.select("hotel_id")), "hotel_id", "left_semi")
+    known = cur.join(hotels.select("hotel_id"), "hotel_id", "left_semi")
     return (known.groupBy("hotel_id", month_start("stay_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("bookings"), F.sum("eur").alias("revenue_eur")))
 
@@ -248,7 +253,7 @@ def top_hotels_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     bookings, _, hotels = _inputs(spark, data_dir)
     cur = _priced_current(bookings, ("hotel_id",)).where(F.col("eur").isNotNull())
     per_hotel = cur.groupBy("hotel_id").agg(F.sum("eur").alias("revenue_eur"))
-    named = per_hotel.join(bounded_broadcast(hotels.select("hotel_id", "name")), "hotel_id")
+    named = per_hotel.join(hotels.select("hotel_id", "name"), "hotel_id")
     top = named.orderBy(F.col("revenue_eur").desc(), F.col("hotel_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("revenue_eur").desc(), F.col("hotel_id").asc()))
     return top.select(rank.cast("int").alias("rank"), "hotel_id", "name", "revenue_eur")
@@ -342,7 +347,7 @@ def guest_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_bookings(bookings.select("booking_id", "ingested_at", "hotel_id", "client_id", "booking_date"))
     stays = cur.select("hotel_id", "client_id", parse_stay_date("booking_date").alias("stay_date")) \
         .where("client_id IS NOT NULL AND stay_date IS NOT NULL") \
-        .join(bounded_broadcast(hotels.select("hotel_id")), "hotel_id", "left_semi")
+        .join(hotels.select("hotel_id"), "hotel_id", "left_semi")
     per_guest = stays.groupBy("hotel_id", "client_id").agg(
         (F.min("stay_date") < F.max("stay_date")).alias("returning"))
     return per_guest.groupBy("hotel_id").agg(
@@ -364,8 +369,9 @@ def daily_booking_load(spark: SparkSession, data_dir: str, run_date, target: str
 def load_days(spark: SparkSession, data_dir: str, target: str, run_dates=None) -> DataFrame:
     """Replace the slices of the given landing days (all days when None) in one Spark job.
 
-    The table is partitioned by ``ingest_date`` and written with dynamic partition overwrite,
-    so only the slices present in this run are replaced and rerunning a day changes nothing.
+    The table is partitioned by ``ingest_date``. A given day's folder is replaced as a whole, so a
+    rerun that yields no rows empties the day; other days stay as they are. Rows are rebalanced by
+    day, which splits a large day over many tasks and files.
     """
     bookings, guests, hotels = _inputs(spark, data_dir)
     if run_dates is not None:
@@ -374,10 +380,12 @@ def load_days(spark: SparkSession, data_dir: str, target: str, run_dates=None) -
             start = F.to_timestamp(F.lit(str(d)))
             cond = cond | ((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + F.expr("INTERVAL 1 DAY")))
         bookings = bookings.where(cond)
-    # One shuffle so that each day's slice is written by one task: a handful of files per day
-    # instead of one per input task and day.
-    out = _with_day(enrich(bookings, guests, hotels)).repartition("ingest_date")
-    replace_table(out, target, ["ingest_date"], dynamic=True)
+    out = _with_day(enrich(bookings, guests, hotels))
+    if run_dates is None:
+        replace_table(out.hint("rebalance", "ingest_date"), target, ["ingest_date"], dynamic=True)
+    for day in run_dates or ():
+        rows = out.where(F.col("ingest_date") == F.lit(str(day)).cast("date")).drop("ingest_date")
+        replace_table(rows.hint("rebalance"), posixpath.join(target, f"ingest_date={day}"))
     return read_daily_table(spark, target)
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.dates import month_start, parse_stay_date
 from innkeep.functions.money import to_eur
-from innkeep.operators.joins import bounded_broadcast
 from innkeep.plans.bookings import current_bookings
 from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.store import replace_table
@@ -33,7 +32,7 @@ def price_examples(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
         parse_stay_date("booking_date").alias("stay_date"),
         to_eur("booking_cost", "currency").cast("double").alias("eur"))
     ex = cur.where(F.col("stay_date").isNotNull() & F.col("eur").isNotNull())
-    return ex.join(bounded_broadcast(hotels.select("hotel_id", "stars")), "hotel_id", "left")
+    return ex.join(hotels.select("hotel_id", "stars"), "hotel_id", "left")
 
 
 def fit_price_levels(train: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -46,7 +45,7 @@ def fit_price_levels(train: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def predict_price(model: DataFrame, rows: DataFrame) -> DataFrame:
-    small = bounded_broadcast(model)
+    small = model
     cell = small.where(~F.col("fallback")).select("room_type", "stars", F.col("level").alias("cell_level"))
     room = small.where(F.col("fallback")).select("room_type", F.col("level").alias("room_level"))
     joined = (rows.join(cell, (rows.room_type == cell.room_type) & rows.stars.eqNullSafe(cell.stars), "left")

@@ -45,10 +45,11 @@ def _write_first_load(movies: DataFrame, target: str) -> None:
 def _append_batches(spark: SparkSession, movies: DataFrame, target: str) -> None:
     """Append batches 1.. to the parent and route each row to its axis buckets.
 
-    Routing depends only on the row and readers pick the current version by batch and load
-    time, so all later batches go in one scan and one append job rather than one per batch.
+    Batches are appended one by one in order, so an interrupted load has whole batches only. Their
+    numbers are few: one for each load since the catalogue began.
     """
-    write_partitioned(movies.where(F.col("batch") > 0), CATALOGUE_AXES, target, PARENT, "append")
+    for row in movies.where(F.col("batch") > 0).select("batch").distinct().orderBy("batch").collect():
+        write_partitioned(movies.where(F.col("batch") == row["batch"]), CATALOGUE_AXES, target, PARENT, "append")
 
 
 def _catalogue(spark: SparkSession, target: str) -> DataFrame:

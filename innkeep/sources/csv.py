@@ -35,13 +35,14 @@ def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType, quar
                       staging: str | None = None) -> DataFrame:
     """Rows of every file under ``path`` typed by ``schema``; misfit lines go to ``quarantine``.
 
+    The header must name the schema's columns in their order; a file with others fails the read.
     The files are parsed once into a staging table split by a ``_bad`` flag; the good rows
     are returned from it and the bad lines are copied, verbatim, to ``quarantine``.
     """
     staging = staging or fresh_dir(spark, "csv_staging")
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     parsed = (spark.read.options(**_COMMON).schema(with_corrupt)
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+              .option("enforceSchema", "false").option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
               .option("timestampFormat", timestamp_format).option("multiLine", str(multiline).lower())
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
               .csv(path))

@@ -27,9 +27,9 @@ def test_enrichment_pushes_filters_and_broadcasts_hotels(spark):
     plan = plan_of(df)
     assert "PushedFilters: [IsNotNull(booking_cost), IsNotNull(currency)" in plan
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    # The hotel dimension carries a broadcast hint (its size was checked); guests carry none.
+    # No side is forced to broadcast: Spark decides from measured sizes.
     analyzed = plan_of(df, "extended").split("== Analyzed Logical Plan ==")[1].split("== Optimized Logical Plan ==")[0]
-    assert analyzed.count("ResolvedHint (strategy=broadcast)") == 1
+    assert "ResolvedHint" not in analyzed
 
 
 def test_null_census_is_one_scan(spark):
@@ -65,8 +65,8 @@ def test_hot_ticket_is_cut_into_slices(spark):
         .where("ticket_id = 1").count()
     assert chunks == 30
     from innkeep.operators.sequences import with_next
-    out = with_next(df, ["ticket_id"], ["status_time", "status"], "status_time", ["status_time"], max_chunk_rows=100)
-    assert "BroadcastHashJoin" in plan_of(out)
+    out = with_next(df, ["ticket_id"], ["status_time", "status"], "status_time", ["status_time"], slices=8)
+    assert "[ticket_id, _slice]" in re.sub(r"#\d+L?", "", plan_of(out))
     gaps = out.where("ticket_id = 1 AND next_status_time IS NOT NULL") \
         .selectExpr("max(next_status_time - status_time)").first()[0]
     assert gaps == 86_400 - 49 and out.where("next_status_time IS NULL").count() == 2

@@ -40,7 +40,7 @@ def test_with_next_matches_brute_force_on_a_hot_key(spark):
         for _ in range(rnd.randrange(1, 6)):
             rows.append((k, rnd.choice([None, 86_399, 86_400, 0, 5]), rnd.choice(["x", "y"])))
     df = spark.createDataFrame(rows, "k long, t long, s string")
-    got = with_next(df, ["k"], ["t", "s"], "t", ["t", "s"], max_chunk_rows=100)
+    got = with_next(df, ["k"], ["t", "s"], "t", ["t", "s"], slices=8)
     res = sorted(((r.k, r.t, r.s, r.next_t, r.next_s) for r in got.collect()), key=repr)
     want = brute_next(rows)
     # Identical rows are interchangeable, so compare multisets of (own, next) pairs.
@@ -53,7 +53,7 @@ def test_with_next_cuts_a_crowded_day(spark):
     rows = [(1, rnd.randrange(0, 86_400), rnd.choice(["a", "b", None])) for _ in range(2000)]
     rows += [(1, None, "n"), (2, 10, "x"), (2, 10, "x"), (2, 86_400 * 3, "y")]
     df = spark.createDataFrame(rows, "k long, t long, s string")
-    got = with_next(df, ["k"], ["t", "s"], "t", ["t", "s"], max_chunk_rows=50)
+    got = with_next(df, ["k"], ["t", "s"], "t", ["t", "s"], slices=8)
     res = sorted(((r.k, r.t, r.s, r.next_t, r.next_s) for r in got.collect()), key=repr)
     assert res == brute_next(rows)
 
