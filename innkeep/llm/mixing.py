@@ -7,6 +7,8 @@ words. Which documents of a length are taken is a seeded choice that repeats on
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -72,7 +74,10 @@ def _copies_by_size(group: pd.DataFrame) -> pd.DataFrame:
     sizes, count = group["size"].to_numpy(np.int64), group["documents"].to_numpy(np.int64)
     total, target = int((sizes * count).sum()), round(group["target"].iloc[0])
     rounds = min(target // total, 1_000_000) if total else 0
-    group["copies"] = rounds * count + fill(sizes, count, target - rounds * total)
+    copies = rounds * count + fill(sizes, count, target - rounds * total)
+    # What whole documents can't fill once may fit as further copies.
+    rest = target - int((sizes * copies).sum())
+    group["copies"] = copies + fill(sizes, np.maximum(group["most"].to_numpy(np.int64) * count - copies, 0), rest)
     return group[["source_number", "size", "documents", "copies"]]
 
 
@@ -94,7 +99,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: flo
         there = targets.withColumnRenamed("source", "named")
         return table.join(there, F.col("source").eqNullSafe(F.col("named"))).drop("named")
 
-    fitted = (of_source(by_size).select("source_number", "size", "documents", "target").groupBy("source_number")
+    fitted = (of_source(by_size).select("source_number", "size", "documents", "target", F.lit(math.ceil(repeat)).alias("most"))
+              .groupBy("source_number")
               .applyInPandas(_copies_by_size, "source_number int, size long, documents long, copies long"))
 
     order = F.xxhash64(F.lit(seed), "doc_id")
