@@ -34,10 +34,14 @@ class Band:
 
 @dataclass(frozen=True)
 class BandSpec:
-    """An ordered set of non-overlapping ranges over one column."""
+    """An ordered set of non-overlapping ranges over one column.
+
+    ``within`` names the ranges of another column that each range's stored rows are split by.
+    """
 
     column: str
     bands: tuple[Band, ...]
+    within: BandSpec | None = None
 
     def __post_init__(self) -> None:
         ordered = sorted(self.bands, key=lambda b: (b.low, not b.low_closed))
@@ -83,27 +87,27 @@ class BandSpec:
         return cond & ~F.isnan(c.cast("double"))
 
 
-def half_open(column: str, edges: list[float], labels: list[str], closed_last_high: dict | None = None) -> BandSpec:
+def half_open(column: str, edges: list[float], labels: list[str], within: BandSpec | None = None) -> BandSpec:
     """Consecutive half-open ranges ``[edge_i, edge_i+1)`` with open ends."""
     bounds = [-INF, *edges, INF]
-    return BandSpec(column, tuple(Band(l, lo, hi) for l, lo, hi in zip(labels, bounds, bounds[1:])))
+    return BandSpec(column, tuple(Band(l, lo, hi) for l, lo, hi in zip(labels, bounds, bounds[1:])), within)
 
 
 # Catalogue routing axes: year of issue, length in minutes, rating (the rating's 8_to_10 is closed).
+RATE_BANDS = BandSpec("rate", (
+    Band("less_than_5", -INF, 5),
+    Band("5_to_8", 5, 8),
+    Band("8_to_10", 8, 10, True, True),
+    Band("more_than_10", 10, INF, False, False),
+))
 YEAR_BANDS = half_open(
     "year_of_issue", [1990, 2000, 2010, 2020],
-    ["before_1990", "1990_2000", "2000_2010", "2010_2020", "after_2020"],
+    ["before_1990", "1990_2000", "2000_2010", "2010_2020", "after_2020"], within=RATE_BANDS,
 )
 LENGTH_BANDS = half_open(
     "length_in_minutes", [40, 90, 130],
     ["less_than_40", "40_to_90", "90_to_130", "more_than_130"],
 )
-RATE_BANDS = BandSpec("rate", (
-    Band("less_than_5", -INF, 5),
-    Band("5_to_8", 5, 8),
-    Band("8_to_10", 8, 10, True, True),
-    Band("more_than_10", 10, INF, False, False),
-))
 CATALOGUE_AXES: tuple[BandSpec, ...] = (YEAR_BANDS, LENGTH_BANDS, RATE_BANDS)
 
 # Age bands of the roster cleaning and the booking profile.

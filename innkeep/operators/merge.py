@@ -1,13 +1,10 @@
-"""Keyed merges into Parquet tables: "the newest version of each key wins".
+"""Keyed Parquet tables: "the newest version of each key wins".
 
-A target table is stored partitioned by ``key_bucket = pmod(xxhash64(keys), buckets)``. A merge
-reads only the buckets the incoming batch touches (a left-semi join on the bucket column,
-which Spark turns into partition pruning), reduces old and new rows to the newest row per key
-and rewrites just those buckets with dynamic partition overwrite. That mode writes the new
-buckets to a staging folder and swaps them in only when the job commits, so reading the old
-buckets in the same job is safe - a failed or retried task still sees the old files - and the
-merged rows are written once. Re-applying a batch, or applying a feed in any split into
-consecutive batches, gives the same table, because "newest wins" is associative.
+A merge appends the newest row per key of its batch, so it costs what the batch costs: nothing
+already stored is read or rewritten. Reading reduces the stored versions to the newest per key.
+"Newest wins" is associative, so applying a batch again, or a feed in any split into batches,
+reads as the same table. Superseded versions stay until ``compact`` writes the table anew, which
+a schedule should do when they outweigh the current rows.
 """
 
 from __future__ import annotations
@@ -15,58 +12,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from innkeep.operators.dedup import latest_per_key
 from innkeep.sources.store import replace_table
 
-BUCKET = "key_bucket"
 
-
-def key_bucket(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def read_keyed(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
-    """The target table with its bucket column, or None when it does not exist yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    try:
-        return spark.read.schema(full).parquet(target)
-    except AnalysisException:
-        return None
-
-
-def merge_latest(
-    spark: SparkSession,
-    target: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str] | str,
-    buckets: int = 16,
-) -> None:
+def merge_latest(target: str, batch: DataFrame, keys: Sequence[str], order: Sequence[str] | str) -> None:
     """Upsert ``batch`` into ``target``: per key the row greatest in ``order`` survives."""
-    cols = batch.columns
-    new = batch.withColumn(BUCKET, key_bucket(keys, buckets))
-    old = read_keyed(spark, target, batch.schema)
-    if old is not None and _exists(old):
-        touched = new.select(BUCKET).distinct()
-        new = old.join(touched, BUCKET, "left_semi").select(*cols, BUCKET).unionByName(new)
-    merged = latest_per_key(new, [BUCKET, *keys], order).select(*cols, BUCKET)
-    replace_table(merged, target, [BUCKET], dynamic=True)
+    latest_per_key(batch, keys, order).write.mode("append").parquet(target)
 
 
-def _exists(df: DataFrame) -> bool:
+def read_merged(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str],
+                order: Sequence[str] | str) -> DataFrame:
+    """The newest row per key; an absent table reads as empty."""
     try:
-        return len(df.inputFiles()) > 0
+        versions = spark.read.schema(schema).parquet(target)
     except AnalysisException:
-        return False
+        return spark.createDataFrame([], schema)
+    return latest_per_key(versions, keys, order)
 
 
-def read_merged(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The merged table without its bucket column."""
-    df = read_keyed(spark, target, schema)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df.drop(BUCKET)
+def compact(spark: SparkSession, target: str, compacted: str, schema: T.StructType, keys: Sequence[str],
+            order: Sequence[str] | str) -> None:
+    """Write the newest rows alone to the folder ``compacted``, which later merges then use."""
+    if compacted.rstrip("/") == target.rstrip("/"):
+        raise ValueError("a table is compacted into another folder, so that a failure leaves it whole")
+    replace_table(read_merged(spark, target, schema, keys, order), compacted)

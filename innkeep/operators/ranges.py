@@ -2,11 +2,13 @@
 
 Layout below the target folder, written in ONE Spark job per load:
 
-    dataset=<parent>/bucket=all/            every row
-    dataset=<axis column>/bucket=<label>/   rows whose value on that axis falls in the range
+    dataset=<parent>/bucket=all/part=.../            every row
+    dataset=<axis column>/bucket=<label>/part=.../   rows whose value on that axis falls in the range
+
+``part`` is a range of the axis's ``within`` column, where it has one.
 
 Each input row is expanded to at most ``1 + axes`` copies with ``explode`` and the copies are
-written with ``partitionBy("dataset", "bucket")``: one scan of the input, no cache, and a read
+written with ``partitionBy("dataset", "bucket", "part")``: one scan of the input, no cache, and a read
 of one bucket prunes to that folder (``PartitionFilters``). Rows whose axis value is NULL or
 NaN go to the parent only.
 """
@@ -24,15 +26,18 @@ from innkeep.session import shared_dir
 from innkeep.sources.store import replace_table
 
 PARENT_BUCKET = "all"
+LAYOUT = ("dataset", "bucket", "part")
 
 
 def routed_copies(df: DataFrame, axes: Sequence[BandSpec], parent: str) -> DataFrame:
     """The parent copy and one copy per axis with its bucket label; unlabelled copies dropped."""
-    copies = [F.struct(F.lit(parent).alias("dataset"), F.lit(PARENT_BUCKET).alias("bucket"))]
-    copies += [F.struct(F.lit(a.column).alias("dataset"), a.label().alias("bucket")) for a in axes]
+    none = F.lit(None).cast("string")
+    copies = [F.struct(F.lit(parent).alias("dataset"), F.lit(PARENT_BUCKET).alias("bucket"), none.alias("part"))]
+    copies += [F.struct(F.lit(a.column).alias("dataset"), a.label().alias("bucket"),
+                        (a.within.label() if a.within else none).alias("part")) for a in axes]
     return (df.withColumn("_copy", F.explode(F.array(*copies)))
             .where(F.col("_copy.bucket").isNotNull())
-            .select(*df.columns, F.col("_copy.dataset").alias("dataset"), F.col("_copy.bucket").alias("bucket")))
+            .select(*df.columns, *[F.col(f"_copy.{c}").alias(c) for c in LAYOUT]))
 
 
 def write_partitioned(df: DataFrame, axes: Sequence[BandSpec], target: str, parent: str,
@@ -40,21 +45,20 @@ def write_partitioned(df: DataFrame, axes: Sequence[BandSpec], target: str, pare
     """Replace (``overwrite``: no stale bucket survives) or extend (``append``) the datasets."""
     copies = routed_copies(df, axes, parent)
     if mode == "overwrite":
-        replace_table(copies, target, ["dataset", "bucket"])
+        replace_table(copies, target, LAYOUT)
     elif mode == "append":
-        copies.write.mode("append").partitionBy("dataset", "bucket").parquet(target)
+        copies.write.mode("append").partitionBy(*LAYOUT).parquet(target)
     else:
         raise ValueError("mode must be 'overwrite' or 'append'")
 
 
 def read_partitioned(spark: SparkSession, target: str, schema: T.StructType,
                      dataset: str | None = None) -> DataFrame:
-    """All copies with their ``dataset`` and ``bucket``, or one dataset's (e.g. the parent alone).
+    """All copies with their ``dataset``, ``bucket`` and ``part``, or one dataset's (e.g. the parent alone).
 
     An empty or missing bucket reads as empty.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField("dataset", T.StringType()),
-                                               T.StructField("bucket", T.StringType())])
+    full = T.StructType(list(schema.fields) + [T.StructField(c, T.StringType()) for c in LAYOUT])
     df = spark.read.schema(full).parquet(target)
     return df if dataset is None else df.where(F.col("dataset") == dataset)
 

@@ -145,8 +145,8 @@ def bookings_upsert(spark: SparkSession, data_dir: str, target: str | None = Non
     feed = read_table(spark, data_dir, "bookings")
     for lo, hi in _time_slices(feed, "ingested_at", batches):
         part = feed if lo is None else feed.where((F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi))
-        merge_latest(spark, target, part, ["booking_id"], "ingested_at")
-    return read_merged(spark, target, SCHEMAS["bookings"])
+        merge_latest(target, part, ["booking_id"], "ingested_at")
+    return read_merged(spark, target, SCHEMAS["bookings"], ["booking_id"], "ingested_at")
 
 
 def _time_slices(df: DataFrame, col: str, n: int):

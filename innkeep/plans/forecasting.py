@@ -20,14 +20,15 @@ from innkeep.functions.dates import month_start, parse_stay_date
 from innkeep.functions.money import to_eur
 from innkeep.plans.bookings import current_bookings
 from innkeep.session import fresh_dir, use_utc
-from innkeep.sources.store import replace_table
+from innkeep.sources.store import replace_table, written
 from innkeep.sources.tables import read_table
 
 TRAIN_BEFORE = dt.date(2024, 7, 1)
 
 
 def price_examples(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
-    cur = current_bookings(bookings).select(
+    read = bookings.select("booking_id", "ingested_at", "room_type", "hotel_id", "booking_date", "booking_cost", "currency")
+    cur = current_bookings(read).select(
         "booking_id", "room_type", "hotel_id",
         parse_stay_date("booking_date").alias("stay_date"),
         to_eur("booking_cost", "currency").cast("double").alias("eur"))
@@ -45,9 +46,8 @@ def fit_price_levels(train: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def predict_price(model: DataFrame, rows: DataFrame) -> DataFrame:
-    small = model
-    cell = small.where(~F.col("fallback")).select("room_type", "stars", F.col("level").alias("cell_level"))
-    room = small.where(F.col("fallback")).select("room_type", F.col("level").alias("room_level"))
+    cell = model.where(~F.col("fallback")).select("room_type", "stars", F.col("level").alias("cell_level"))
+    room = model.where(F.col("fallback")).select("room_type", F.col("level").alias("room_level"))
     joined = (rows.join(cell, (rows.room_type == cell.room_type) & rows.stars.eqNullSafe(cell.stars), "left")
               .drop(cell.room_type, cell.stars)
               .join(room, "room_type", "left"))
@@ -59,7 +59,8 @@ def booking_cost_model(spark: SparkSession, data_dir: str, model_dir: str | None
     """Train on stays before ``split``, store the model table, predict every later stay."""
     use_utc(spark)
     model_dir = model_dir or fresh_dir(spark, "price_model")
-    ex = price_examples(read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "hotels"))
+    # Training and prediction both read the examples, so they are written once.
+    ex = written(price_examples(read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "hotels")), "price_examples")
     replace_table(fit_price_levels(ex.where(F.col("stay_date") < F.lit(split))), model_dir)
     model = spark.read.parquet(model_dir)
     test = ex.where(F.col("stay_date") >= F.lit(split))
@@ -72,9 +73,9 @@ def monthly_demand(bookings: DataFrame) -> DataFrame:
     Each hotel's months run from its first stay month to the last month of the feed; the
     grid is generated per hotel with ``sequence``, not by crossing hotels with months.
     """
-    cur = current_bookings(bookings).where(F.col("hotel_id").isNotNull())
+    cur = current_bookings(bookings.select("booking_id", "ingested_at", "hotel_id", "booking_date")).where(F.col("hotel_id").isNotNull())
     m = cur.select("hotel_id", month_start(parse_stay_date("booking_date")).alias("month")).where("month IS NOT NULL")
-    counts = m.groupBy("hotel_id", "month").agg(F.count(F.lit(1)).alias("bookings"))
+    counts = written(m.groupBy("hotel_id", "month").agg(F.count(F.lit(1)).alias("bookings")), "monthly_counts")
     # The last month of the feed is one scalar, read once and used as a literal.
     last = counts.agg(F.max("month")).first()[0]
     spans = counts.groupBy("hotel_id").agg(F.min("month").alias("first")).withColumn("last", F.lit(last))

@@ -30,8 +30,8 @@ def current_guests(guests: DataFrame) -> DataFrame:
 def guests_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the guest file into the current-guests table; newer ``updated_at`` wins."""
     target = target or fresh_dir(spark, "current_guests")
-    merge_latest(spark, target, _guests(spark, data_dir), ["client_id"], "updated_at")
-    return read_merged(spark, target, SCHEMAS["guests"])
+    merge_latest(target, _guests(spark, data_dir), ["client_id"], "updated_at")
+    return read_merged(spark, target, SCHEMAS["guests"], ["client_id"], "updated_at")
 
 
 def history(guests: DataFrame) -> DataFrame:

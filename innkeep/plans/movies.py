@@ -88,12 +88,13 @@ def movie_partition_read_all(spark: SparkSession, data_dir: str, target: str | N
 def read_bucket_pair(spark: SparkSession, target: str) -> DataFrame:
     """Well-rated films of the 2000s: ``2000 <= year < 2010`` and ``8 <= rate <= 10``.
 
-    The year interval maps to the year 2000_2010 bucket and the scan is pruned to it; the
-    rating interval, the 8_to_10 bucket's own range, is applied to the raw values in the scan.
+    The year buckets are split by rating, so the scan is pruned to one folder: year 2000_2010,
+    rating 8_to_10.
     """
     decade = read_value_range(spark, target, SCHEMAS["movies"], YEAR_BANDS, 2000, 2010)
     well_rated = Band("rated", 8, 10, True, True).condition(F.col(RATE_BANDS.column))
-    return decade.where(well_rated & ~F.isnan(RATE_BANDS.column)).select(*MOVIE_COLUMNS)
+    folders = F.col("part").isin(RATE_BANDS.overlapping(8, 10, True, True))
+    return decade.where(folders & well_rated & ~F.isnan(RATE_BANDS.column)).select(*MOVIE_COLUMNS)
 
 
 def movie_bucket_read(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -109,8 +110,8 @@ def current_movies(movies: DataFrame) -> DataFrame:
 def movies_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge all batches into the current-catalogue table; a later load of a movie wins."""
     target = target or fresh_dir(spark, "current_movies")
-    merge_latest(spark, target, _movies(spark, data_dir), ["movie_id"], "loaded_at")
-    return read_merged(spark, target, SCHEMAS["movies"])
+    merge_latest(target, _movies(spark, data_dir), ["movie_id"], "loaded_at")
+    return read_merged(spark, target, SCHEMAS["movies"], ["movie_id"], "loaded_at")
 
 
 def director_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:

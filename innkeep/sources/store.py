@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from innkeep.session import fresh_dir
+
 
 class NotATable(RuntimeError):
     pass
@@ -36,6 +38,13 @@ def check_replaceable(spark: SparkSession, target: str) -> None:
         raise NotATable(f"refusing to replace {target}: it is not a table written by Spark")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back, for results that several steps read."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, target: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
     """Write ``df`` as the new content of the table at ``target``.
 

@@ -48,10 +48,10 @@ def daily_booking_counts_stream(spark: SparkSession, source: str, target: str, c
         F.count(F.lit(1)).alias("messages"), F.count("booking_cost").alias("priced"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, target, batch.withColumn("batch_id", F.lit(batch_id)), ["ingest_date"], "batch_id")
+        merge_latest(target, batch.withColumn("batch_id", F.lit(batch_id)), ["ingest_date"], "batch_id")
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return read_merged(spark, target, DAILY_COUNT_SCHEMA).drop("batch_id")
+    return read_merged(spark, target, DAILY_COUNT_SCHEMA, ["ingest_date"], "batch_id").drop("batch_id")
 
 
 def booking_stream_windowed_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
