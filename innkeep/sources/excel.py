@@ -4,7 +4,8 @@
 ``mapInPandas`` decodes each file's requested sheets and yields rows in bounded batches.
 Cells come out as text - numbers in plain decimal notation (never with an exponent),
 date-time cells as ISO timestamps, absent cells as NULL - and are then cast to the declared
-schema by Spark with ``try_cast``. A workbook that lacks a requested sheet fails the job.
+schema by Spark. A workbook that lacks a requested sheet or column fails the job; a row with a
+cell that its declared type cannot hold goes to quarantine, or fails the job where none is given.
 
 The decoder understands the parts of the Office Open XML package a value reader needs:
 the workbook's sheet list and relationships, shared strings, inline strings, booleans, the
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from innkeep.sources.store import replace_table, written
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -42,6 +45,10 @@ class MissingSheet(ValueError):
     pass
 
 
+class MissingColumn(ValueError):
+    pass
+
+
 def _column_index(ref: str) -> int:
     n = 0
     for ch in ref:
@@ -168,14 +175,15 @@ class Workbook:
 
 def decode_sheets(files: Iterator[pd.DataFrame], sheets: Sequence[str], columns: Sequence[str],
                   header: bool = True, empty_as_null: bool = False,
-                  start_column: int = 0) -> Iterator[pd.DataFrame]:
+                  start_column: int = 0, end_column: int | None = None) -> Iterator[pd.DataFrame]:
     """Per file and sheet, the rows as text named by ``columns``.
 
-    With a header row, columns are matched to it by name; without one, they are taken by
-    position from ``start_column``. Empty text cells stay empty text unless ``empty_as_null``;
+    Only the sheet's columns ``start_column`` to ``end_column`` (both included, from 0) count. With a
+    header row, columns are matched to it by name; without one, they are taken by position. Empty text cells stay empty text unless ``empty_as_null``;
     absent cells are always NULL.
     """
     out_cols = ["workbook", "sheet", *columns]
+    last = None if end_column is None else end_column + 1
     buf: list[list] = []
     for batch in files:
         for path, content in zip(batch["path"], batch["content"]):
@@ -184,15 +192,19 @@ def decode_sheets(files: Iterator[pd.DataFrame], sheets: Sequence[str], columns:
             for sheet in sheets:
                 it = wb.rows(sheet)
                 if header:
-                    head = next(it, [])
-                    pos = {h: i for i, h in enumerate(head) if h is not None}
-                    index = [pos.get(c) for c in columns]
+                    head = next(it, None)
+                    if head is None:  # an empty sheet
+                        continue
+                    pos = {h: i for i, h in enumerate(head[:last]) if h is not None and i >= start_column}
+                    if missing := [c for c in columns if c not in pos]:
+                        raise MissingColumn(f"sheet {sheet!r} of {name} has no column {', '.join(missing)}")
+                    index = [pos[c] for c in columns]
                 else:
                     index = list(range(start_column, start_column + len(columns)))
                 for row in it:
                     if not any(v is not None for v in row):
                         continue
-                    values = [row[i] if i is not None and i < len(row) else None for i in index]
+                    values = [row[i] if i < len(row[:last]) else None for i in index]
                     if empty_as_null:
                         values = [None if v == "" else v for v in values]
                     buf.append([name, sheet, *values])
@@ -205,26 +217,39 @@ def decode_sheets(files: Iterator[pd.DataFrame], sheets: Sequence[str], columns:
 
 def read_workbooks(spark: SparkSession, path: str, sheets: Sequence[str], schema: T.StructType,
                    header: bool = True, glob: str = "*.xlsx", empty_as_null: bool = False,
-                   start_column: int = 0, timestamp_format: str | None = None) -> DataFrame:
+                   start_column: int = 0, timestamp_format: str | None = None, end_column: int | None = None,
+                   quarantine: str | None = None) -> DataFrame:
     """Rows of the named sheets of every workbook under ``path``: ``workbook, sheet`` + ``schema``.
 
     Date-time cells become timestamps directly; text cells of a timestamp column are parsed
-    as ISO text or, when given, with ``timestamp_format`` (e.g. ``MM-dd-yyyy HH:mm:ss``).
+    as ISO text or, when given, with ``timestamp_format`` (e.g. ``MM-dd-yyyy HH:mm:ss``). Rows with a
+    misfit cell are written, as text, to the table ``quarantine``; without one they fail the job.
+    An empty text cell in a column of another type is NULL.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
     columns = schema.fieldNames()
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in ["workbook", "sheet", *columns]])
     sheets, header, empty, start = list(sheets), bool(header), bool(empty_as_null), int(start_column)
-    text = files.mapInPandas(lambda it: decode_sheets(it, sheets, columns, header, empty, start), text_schema)
-    return text.select("workbook", "sheet", *[_typed(F.col(f.name), f.dataType, timestamp_format).alias(f.name)
-                                              for f in schema.fields])
+    text = files.mapInPandas(lambda it: decode_sheets(it, sheets, columns, header, empty, start, end_column), text_schema)
+    cells = {f.name: _typed(F.col(f.name), f.dataType, timestamp_format) for f in schema.fields}
+    misfits = {c: cell.isNull() & (F.trim(c) != "") for c, cell in cells.items()}
+    if quarantine is None:
+        place = F.concat(F.lit("misfit cell in "), "workbook", F.lit(", sheet "), "sheet", F.lit(", column "))
+        cells = {c: F.when(misfits[c], F.raise_error(F.concat(place, F.lit(c), F.lit(": "), c))).otherwise(cell)
+                 for c, cell in cells.items()}
+    else:
+        text = written(text, "workbook_rows")
+        misfit = F.coalesce(F.array_contains(F.array(*misfits.values()), True), F.lit(False))
+        replace_table(text.where(misfit), quarantine)
+        text = text.where(~misfit)
+    return text.select("workbook", "sheet", *[cell.alias(c) for c, cell in cells.items()])
 
 
 def _typed(c, dtype: T.DataType, timestamp_format: str | None = None):
     if isinstance(dtype, T.StringType):
         return c
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
-        return c.try_cast(T.DecimalType(38, 0)).try_cast(dtype)
+        return F.when(c.rlike(r"^\s*[+-]?\d+(\.0*)?\s*$"), c.try_cast(T.DecimalType(38, 0)).try_cast(dtype))
     if isinstance(dtype, T.TimestampType) and timestamp_format:
         return F.coalesce(c.try_cast(dtype), F.try_to_timestamp(c, F.lit(timestamp_format)))
     return c.try_cast(dtype)

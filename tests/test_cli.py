@@ -1,6 +1,11 @@
+import uuid
+
 import pytest
 
 from innkeep.__main__ import main
+from innkeep.plans.scores import best_score_gate
+from innkeep.sources.jdbc import read_table
+from innkeep.sources.tables import read_table as read_raw
 from tests.conftest import data_dir
 
 
@@ -20,3 +25,21 @@ def test_cli_daily_load_needs_a_date(spark, scratch):
 def test_cli_rejects_a_target_for_a_report(spark, scratch):
     with pytest.raises(SystemExit):
         main(["best_score_gate", "--data", data_dir("sf0.001"), "--target", scratch + "/t"])
+
+
+def test_cli_writes_its_result_to_a_database(spark):
+    url, driver = f"jdbc:derby:memory:c{uuid.uuid4().hex[:8]};create=true", "org.apache.derby.jdbc.EmbeddedDriver"
+    main(["best_score_gate", "--data", data_dir("sf0.001"), "--jdbc-url", url, "--jdbc-table", "gate", "--jdbc-option", f"driver={driver}"])
+    expected = best_score_gate(spark, data_dir("sf0.001")).count()
+    assert read_table(spark, url, "gate", {"driver": driver}).count() == expected
+
+
+def test_cli_runs_a_stream_and_names_missing_options(spark, scratch, capsys):
+    logs = read_raw(spark, data_dir("sf0.001"), "ticket_log")
+    logs.write.parquet(f"{scratch}/landing")
+    options = ["ticket_current_status_stream", "--source", f"{scratch}/landing", "--target", f"{scratch}/status"]
+    with pytest.raises(SystemExit):
+        main(options)
+    assert "needs --checkpoint" in capsys.readouterr().err
+    main([*options, "--checkpoint", f"{scratch}/progress", "--out", f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() == logs.where("status_time IS NOT NULL").select("ticket_id").distinct().count()

@@ -70,7 +70,7 @@ def test_workbook_without_header_and_text_times(spark, tmp_path):
                           timestamp_format="MM-dd-yyyy HH:mm:ss").collect()
     assert [(r.n, r.txt, r.at) for r in keep] == [(5, "", dt.datetime(2023, 7, 13, 10, 11, 12))]
     nulls = read_workbooks(spark, str(tmp_path / "wb"), ["Sheet1"], schema, header=False, start_column=1,
-                           empty_as_null=True).collect()
+                           empty_as_null=True, timestamp_format="MM-dd-yyyy HH:mm:ss").collect()
     assert nulls[0].txt is None
 
 
@@ -88,6 +88,31 @@ def test_missing_sheet_fails(spark, tmp_path):
         read_workbooks(spark, str(tmp_path / "wb"), ["120K"], SCHEMA).collect()
 
 
+def _sheet(*rows):
+    cells = lambda i, row: "".join(f'<c r="{chr(65 + j)}{i}" t="inlineStr"><is><t>{v}</t></is></c>' for j, v in enumerate(row))
+    return "".join(f'<row r="{i}">{cells(i, row)}</row>' for i, row in enumerate(rows, 1))
+
+
+def test_misfit_cells_are_quarantined_or_fail(spark, tmp_path, scratch):
+    write_file(str(tmp_path / "wb"), "a.xlsx", tiny_xlsx({"Sheet1": _sheet(("n", "t"), ("1.7", "a"), ("x", "b"), ("3.0", "c"), ("", "d"))}, []))
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("t", T.StringType())])
+    good = read_workbooks(spark, str(tmp_path / "wb"), ["Sheet1"], schema, quarantine=f"{scratch}/bad")
+    assert sorted((r.t, r.n) for r in good.collect()) == [("c", 3), ("d", None)]
+    assert sorted((r.t, r.n) for r in spark.read.parquet(f"{scratch}/bad").collect()) == [("a", "1.7"), ("b", "x")]
+    with pytest.raises(Exception, match="misfit cell in a.xlsx, sheet Sheet1, column n"):
+        read_workbooks(spark, str(tmp_path / "wb"), ["Sheet1"], schema).collect()
+
+
+def test_column_range_and_missing_column(spark, tmp_path):
+    write_file(str(tmp_path / "wb"), "a.xlsx", tiny_xlsx({"Sheet1": _sheet(("n", "t", "n"), ("1", "a", "9"))}, []))
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("t", T.StringType())])
+    read = lambda **more: read_workbooks(spark, str(tmp_path / "wb"), ["Sheet1"], schema, **more).collect()
+    assert [(r.n, r.t) for r in read(end_column=1)] == [(1, "a")]
+    assert [(r.n, r.t) for r in read(start_column=1)] == [(9, "a")]
+    with pytest.raises(Exception, match="has no column t"):
+        read(end_column=0)
+
+
 def test_csv_round_trip_and_quarantine(spark, scratch):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("txt", T.StringType()),
                            T.StructField("ts", T.TimestampType())])
