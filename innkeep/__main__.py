@@ -34,6 +34,7 @@ JOBS = {
     "booking_lead_times": bookings.booking_lead_times,
     "booking_corrections": bookings.booking_corrections,
     "guest_return_rate": bookings.guest_return_rate,
+    "hotel_revenue_restatements": bookings.hotel_revenue_restatements,
     "guests_current": guests.guests_current,
     "guests_history": guests.guests_history,
     "hotel_duplicate_clusters": hotels.hotel_duplicate_clusters,
@@ -47,6 +48,7 @@ JOBS = {
     "ticket_status_history": tickets.ticket_status_history,
     "ticket_lifecycle": tickets.ticket_lifecycle,
     "ticket_reopen_rate": tickets.ticket_reopen_rate,
+    "ticket_cumulative_flow": tickets.ticket_cumulative_flow,
     "booking_cost_model": forecasting.booking_cost_model,
     "hotel_demand_forecast": forecasting.hotel_demand_forecast,
 }

@@ -355,6 +355,29 @@ def guest_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("returning").alias("returning_guests"),
         F.avg(F.col("returning").cast("double")).alias("return_share"))
 
+
+def hotel_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel and stay month: revenue as known when the month closed, as known now, and the change.
+
+    Only a booking's last version of each landing month can be its version at a month's end, so
+    versions are first reduced to those, map-side; the window then sees one row per landing month.
+    """
+    bookings, _, hotels = _inputs(spark, data_dir)
+    rows = bookings.select("booking_id", "ingested_at", "hotel_id", "booking_date", "booking_cost", "currency",
+                           month_start(utc_date("ingested_at")).alias("landed"))
+    following = F.lead("landed").over(Window.partitionBy("booking_id").orderBy("landed"))
+    versions = (latest_per_key(rows, ["booking_id", "landed"], "ingested_at")
+                .select("hotel_id", "landed", following.alias("following"), to_eur("booking_cost", "currency").alias("eur"),
+                        month_start(parse_stay_date("booking_date")).alias("month"))
+                .withColumn("current", F.col("following").isNull())
+                .withColumn("closed", (F.col("landed") <= F.col("month")) & (F.col("current") | (F.col("following") > F.col("month"))))
+                .where("month IS NOT NULL AND eur IS NOT NULL AND (current OR closed)")
+                .join(hotels.select("hotel_id"), "hotel_id", "left_semi"))
+    total = lambda flag: F.sum(F.when(F.col(flag), F.col("eur")).otherwise(0)).cast("decimal(32,4)")
+    return (versions.groupBy("hotel_id", "month").agg(total("closed").alias("closed_eur"), total("current").alias("current_eur"))
+            .withColumn("change_eur", (F.col("current_eur") - F.col("closed_eur")).cast("decimal(32,4)")))
+
+
 # --------------------------------------------------------------------------- scheduled daily load
 
 def _with_day(enriched: DataFrame) -> DataFrame:
@@ -564,3 +587,17 @@ BOOKINGS_UPSERT_SQL = CURRENT_BOOKINGS_SQL
 DAILY_BOOKING_LOAD_SQL = f"""
 SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date, * FROM ({ENRICH_BOOKINGS_SQL})
 """
+
+HOTEL_REVENUE_RESTATEMENTS_SQL = f"""
+WITH v AS (SELECT booking_id, ingested_at, hotel_id, {EUR_SQL} AS eur,
+                  CAST(date_trunc('month', {STAY_DATE_SQL}) AS DATE) AS month FROM bookings),
+     m AS (SELECT DISTINCT booking_id, month AS closing FROM v WHERE month IS NOT NULL),
+     at_close AS (SELECT v.*, m.closing, row_number() OVER (PARTITION BY v.booking_id, m.closing ORDER BY v.ingested_at DESC) AS n
+                  FROM v JOIN m ON v.booking_id = m.booking_id AND timezone('UTC', v.ingested_at) < m.closing + INTERVAL 1 MONTH),
+     now AS (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY ingested_at DESC) AS n FROM v),
+     both_views AS (SELECT hotel_id, month, eur AS closed, 0 AS current FROM at_close WHERE n = 1 AND month = closing AND eur IS NOT NULL
+                    UNION ALL SELECT hotel_id, month, 0, eur FROM now WHERE n = 1 AND month IS NOT NULL AND eur IS NOT NULL)
+SELECT hotel_id, month, CAST(sum(closed) AS DECIMAL(32,4)) AS closed_eur, CAST(sum(current) AS DECIMAL(32,4)) AS current_eur,
+       CAST(sum(current) - sum(closed) AS DECIMAL(32,4)) AS change_eur
+FROM both_views WHERE hotel_id IN (SELECT hotel_id FROM hotels) GROUP BY hotel_id, month
+"""

@@ -7,16 +7,16 @@ place in the order. The log is staged once with declared types; every report rea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.dates import utc_date_of_seconds
 from innkeep.functions.tickets import CLOSED_STATUS, history_entry
-from innkeep.operators.dedup import first_in_order, last_in_order
+from innkeep.operators.dedup import first_in_order, last_in_order, latest_per_key
 from innkeep.operators.sequences import ordered_join, with_next
 from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.excel import read_workbooks
-from innkeep.sources.store import replace_table
+from innkeep.sources.store import replace_table, written
 from innkeep.sources.tables import SCHEMAS, read_table
 
 KEY = ["ticket_id"]
@@ -148,6 +148,30 @@ def ticket_reopen_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("reopen_rate", F.col("reopened") / F.col("closes")))
 
 
+def cumulative_flow(log: DataFrame) -> DataFrame:
+    """How many tickets stood in each status at the end of every UTC day.
+
+    Each ticket is reduced to its last status a day, map-side. Arrivals and departures are summed by
+    status and day, and their running total fills the days without changes.
+    """
+    rows = log.where("status_time IS NOT NULL").select(*KEY, *ORDER, utc_date_of_seconds("status_time").alias("day"))
+    leaves = F.lead("day").over(Window.partitionBy(*KEY).orderBy("day"))
+    daily = latest_per_key(rows, [*KEY, "day"], ORDER).withColumn("leaves", leaves)
+    step = lambda day, n: F.struct(F.col(day).alias("day"), F.lit(n).alias("n"))
+    steps = daily.select("status", F.explode(F.array(step("day", 1), step("leaves", -1))).alias("step"))
+    changes = written(steps.where("step.day IS NOT NULL").groupBy("status", F.col("step.day").alias("day"))
+                      .agg(F.sum("step.n").alias("change")), "status_changes")
+    last = F.lit(changes.agg(F.max("day")).first()[0]).cast("date")
+    in_order = Window.partitionBy("status").orderBy("day")
+    standing = changes.select("status", "day", F.sum("change").over(in_order).alias("tickets"),
+                              F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), last).alias("until"))
+    return standing.where("tickets > 0").select(F.explode(F.sequence("day", "until")).alias("day"), "status", "tickets")
+
+
+def ticket_cumulative_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cumulative_flow(_log(spark, data_dir))
+
+
 def team_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir).where(F.col("status_time").isNotNull())
     return log.groupBy("team", utc_date_of_seconds("status_time").alias("day")).agg(
@@ -217,3 +241,13 @@ FROM (SELECT *, lead(status) OVER w AS ns, lead(status_time) OVER w AS nt FROM t
       WHERE status_time IS NOT NULL WINDOW w AS (PARTITION BY ticket_id ORDER BY {_ORDER_NULLS_SQL}))
 WHERE status = 'Закрыт' GROUP BY ALL
 """
+
+TICKET_CUMULATIVE_FLOW_SQL = """
+WITH l AS (SELECT *, CAST(make_timestamp(status_time * 1000000) AS DATE) AS day FROM ticket_log WHERE status_time IS NOT NULL),
+     d AS (SELECT ticket_id, day, status, row_number() OVER (PARTITION BY ticket_id, day ORDER BY status_time DESC,
+             status DESC NULLS LAST, team DESC NULLS LAST, assignee DESC NULLS LAST, logged_at DESC NULLS LAST) AS n FROM l),
+     e AS (SELECT status, day AS since, lead(day) OVER (PARTITION BY ticket_id ORDER BY day) AS until FROM d WHERE n = 1),
+     days AS (SELECT CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM l)
+SELECT days.day, e.status, count(*) AS tickets
+FROM days JOIN e ON days.day >= e.since AND (e.until IS NULL OR days.day < e.until) GROUP BY ALL
+"""

@@ -43,7 +43,8 @@ CASES = [
     (T.ticket_status_history, T.TICKET_STATUS_HISTORY_SQL), (T.ticket_dwell_hours, T.TICKET_DWELL_HOURS_SQL),
     (T.ticket_status_dwell_summary, T.TICKET_STATUS_DWELL_SUMMARY_SQL), (T.ticket_lifecycle, T.TICKET_LIFECYCLE_SQL),
     (T.ticket_status_transitions, T.TICKET_STATUS_TRANSITIONS_SQL), (T.team_daily_workload, T.TEAM_DAILY_WORKLOAD_SQL),
-    (T.ticket_reopen_rate, T.TICKET_REOPEN_RATE_SQL),
+    (T.ticket_reopen_rate, T.TICKET_REOPEN_RATE_SQL), (T.ticket_cumulative_flow, T.TICKET_CUMULATIVE_FLOW_SQL),
+    (B.hotel_revenue_restatements, B.HOTEL_REVENUE_RESTATEMENTS_SQL),
 ]
 
 
