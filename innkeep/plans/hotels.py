@@ -1,4 +1,4 @@
-"""Hotel dimension jobs: clusters of records that describe the same property."""
+"""Hotel jobs: records that describe the same property, and guests that hotels have in common."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.text import squash
 from innkeep.operators.components import connected_components
+from innkeep.plans.bookings import CURRENT_BOOKINGS_SQL, current_bookings
 from innkeep.sources.tables import read_table
 
 
@@ -28,3 +29,39 @@ def duplicate_clusters(hotels: DataFrame) -> DataFrame:
 
 def hotel_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_clusters(read_table(spark, data_dir, "hotels"))
+
+
+def shared_guests(stays: DataFrame) -> DataFrame:
+    """Per pair of hotels with a common guest: guests of both, and guests of at least one.
+
+    Takes ``hotel_id`` and ``client_id`` in any number of rows; rows without either are ignored.
+    Guests who know exactly the same hotels are counted together first, so pairs are formed once
+    for each combination of hotels and added up before they are shuffled.
+    """
+    known = stays.select("hotel_id", "client_id").na.drop().distinct()
+    guests = known.groupBy("hotel_id").agg(F.count("*").alias("guests"))
+    combinations = (known.groupBy("client_id").agg(F.sort_array(F.collect_list("hotel_id")).alias("hotels"))
+                    .where(F.size("hotels") > 1).groupBy("hotels").agg(F.count("*").alias("n")))
+    pairs = (combinations.select("n", "hotels", F.posexplode("hotels").alias("place", "hotel_a"))
+             .select("n", "hotel_a", F.explode(F.slice("hotels", F.col("place") + 2, F.size("hotels"))).alias("hotel_b"))
+             .groupBy("hotel_a", "hotel_b").agg(F.sum("n").alias("shared_guests")))
+    for side in ("a", "b"):
+        pairs = pairs.join(guests.select(F.col("hotel_id").alias(f"hotel_{side}"), F.col("guests").alias(f"guests_{side}")), f"hotel_{side}")
+    either = F.col("guests_a") + F.col("guests_b") - F.col("shared_guests")
+    return pairs.select("hotel_a", "hotel_b", "shared_guests", either.alias("either_guests"))
+
+
+def hotel_shared_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guests that every two hotels have in common by current bookings, to choose partners for joint offers."""
+    bookings = read_table(spark, data_dir, "bookings").select("booking_id", "ingested_at", "hotel_id", "client_id")
+    return shared_guests(current_bookings(bookings))
+
+
+HOTEL_SHARED_GUESTS_SQL = f"""
+WITH known AS (SELECT DISTINCT hotel_id, client_id FROM ({CURRENT_BOOKINGS_SQL}) WHERE hotel_id IS NOT NULL AND client_id IS NOT NULL),
+     guests AS (SELECT hotel_id, count(*) AS n FROM known GROUP BY 1),
+     pairs AS (SELECT a.hotel_id AS hotel_a, b.hotel_id AS hotel_b, count(*) AS shared
+               FROM known a JOIN known b ON a.client_id = b.client_id AND a.hotel_id < b.hotel_id GROUP BY 1, 2)
+SELECT hotel_a, hotel_b, shared AS shared_guests, x.n + y.n - shared AS either_guests
+FROM pairs JOIN guests x ON x.hotel_id = hotel_a JOIN guests y ON y.hotel_id = hotel_b
+"""

@@ -14,6 +14,7 @@ from innkeep.functions.bands import age_band
 from innkeep.functions.text import number_or_null
 from innkeep.operators.census import null_census
 from innkeep.session import fresh_dir
+from innkeep.sources.excel import load_inferred
 from innkeep.sources.store import replace_table
 from innkeep.sources.tables import read_table
 
@@ -67,6 +68,13 @@ def cleaned_players_preview(spark: SparkSession, data_dir: str, n: int = 5) -> D
     return _clean(spark, data_dir).orderBy("player_id", "name", "club").limit(n)
 
 
+def roster_workbook_types(spark: SparkSession, folder: str, target: str | None = None, sheet: str = "Sheet1",
+                          first_column: int = 0, last_column: int = 99) -> DataFrame:
+    """Replace the raw roster table with the workbooks in ``folder``, whose column types nobody declared;
+    report the type found for each column."""
+    return load_inferred(spark, folder, sheet, target or fresh_dir(spark, "roster"), first_column, last_column)
+
+
 CLEAN_PLAYERS_SQL = """
 SELECT *, CASE WHEN a < 20 THEN 'Under 20' WHEN a < 30 THEN '20-29' WHEN a < 36 THEN '30-35'
                WHEN a >= 36 THEN '36 and above' END AS age_group

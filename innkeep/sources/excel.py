@@ -24,7 +24,8 @@ from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,11 +60,13 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def _plain_number(text: str) -> str:
-    d = Decimal(text)
-    if d == d.to_integral_value():
-        return str(d.quantize(Decimal(1)))
-    return format(d.normalize(), "f")
+class Number(str):
+    """Text of a numeric cell."""
+
+
+def _plain_number(text: str) -> Number:
+    plain = format(Decimal(text), "f")
+    return Number(plain.rstrip("0").rstrip(".") if "." in plain else plain)
 
 
 def _serial_to_iso(text: str, epoch: dt.datetime = _EXCEL_EPOCH) -> str:
@@ -253,3 +256,60 @@ def _typed(c, dtype: T.DataType, timestamp_format: str | None = None):
     if isinstance(dtype, T.TimestampType) and timestamp_format:
         return F.coalesce(c.try_cast(dtype), F.try_to_timestamp(c, F.lit(timestamp_format)))
     return c.try_cast(dtype)
+
+
+def _named_cells(files: Iterator[pa.RecordBatch], sheet: str, first: int, last: int | None) -> Iterator[pa.RecordBatch]:
+    """Rows as maps from column name to cell. A sheet's header comes first, as a row of empty cells."""
+    def batch(rows: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(rows, schema=_CELLS)
+
+    for file in files:
+        for path, content in zip(file["path"].to_pylist(), file["content"].to_pylist()):
+            name, lines = posixpath.basename(path), Workbook(content).rows(sheet)
+            head = [(k, h) for k, h in enumerate(next(lines, [])) if h is not None and first <= k and (last is None or k <= last)]
+            if len({h for _, h in head}) < len(head):
+                raise ValueError(f"sheet {sheet!r} of {name} repeats a column name")
+            out = [{"workbook": name, "header": True, "cells": [(h, {"place": k}) for k, h in head]}]
+            for line in lines:
+                cells = [(h, {"place": k, "text": line[k], "number": isinstance(line[k], Number)}) for k, h in head if k < len(line) and line[k] is not None]
+                if any(v is not None for v in line):
+                    out.append({"workbook": name, "header": False, "cells": cells})
+                if len(out) >= BATCH_ROWS:
+                    yield batch(out)
+                    out = []
+            yield batch(out)
+
+
+_CELLS = pa.schema([("workbook", pa.string()), ("header", pa.bool_()),
+                    ("cells", pa.map_(pa.string(), pa.struct([("place", pa.int32()), ("text", pa.string()), ("number", pa.bool_())])))])
+
+
+def load_inferred(spark: SparkSession, path: str, sheet: str, target: str, first_column: int = 0, last_column: int | None = None,
+                  glob: str = "*.xlsx") -> DataFrame:
+    """Load workbooks whose column types nobody declared into the table ``target``; report the types.
+
+    Columns ``first_column`` to ``last_column`` (both included, from 0) with a name in the first row
+    count. All cells decide a column's type: any text cell, or no cell at all, makes it text; whole
+    numbers make it an integer, others a decimal. Numbers in text columns are written without an
+    exponent. Returns ``position``, ``col_name``, ``col_type``, ``numbers`` and ``texts`` (cells of
+    each kind). A workbook without the sheet, or with a repeated column name, fails the job.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+    rows = written(files.mapInArrow(lambda it: _named_cells(it, sheet, first_column, last_column),
+                                    "workbook string, header boolean, cells map<string, struct<place: int, text: string, number: boolean>>"), "named_cells")
+    cell, whole = F.col("cell"), ~F.col("cell.text").contains(".")
+    kind = F.when((F.col("texts") > 0) | (F.col("numbers") == 0), "text").when(F.col("whole") == F.col("numbers"), "integer").otherwise("decimal")
+    found = written(rows.select(F.explode("cells").alias("col_name", "cell")).groupBy("col_name").agg(
+        F.min("cell.place").alias("position"), F.count_if(cell["number"]).alias("numbers"),
+        F.count_if(~cell["number"]).alias("texts"), F.count_if(cell["number"] & whole).alias("whole"),
+        F.max(F.when(cell["number"], F.length(cell["text"]))).alias("longest")).withColumn("col_type", kind), "column_types")
+
+    def typed(column) -> Column:
+        text = F.col("cells")[column["col_name"]]["text"]
+        if column["col_type"] == "text":
+            return text
+        return text.cast("long" if column["col_type"] == "integer" and column["longest"] <= 18 else "double")
+
+    columns = [typed(c).alias(c["col_name"]) for c in found.orderBy("position", "col_name").collect()]
+    replace_table(rows.where("not header").select("workbook", *columns), target)
+    return found.select("position", "col_name", "col_type", "numbers", "texts")

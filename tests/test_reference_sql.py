@@ -3,6 +3,7 @@
 import pytest
 
 from innkeep.plans import bookings as B
+from innkeep.plans import hotels as H
 from innkeep.plans import loans as L
 from innkeep.plans import movies as M
 from innkeep.plans import players as P
@@ -44,7 +45,7 @@ CASES = [
     (T.ticket_status_dwell_summary, T.TICKET_STATUS_DWELL_SUMMARY_SQL), (T.ticket_lifecycle, T.TICKET_LIFECYCLE_SQL),
     (T.ticket_status_transitions, T.TICKET_STATUS_TRANSITIONS_SQL), (T.team_daily_workload, T.TEAM_DAILY_WORKLOAD_SQL),
     (T.ticket_reopen_rate, T.TICKET_REOPEN_RATE_SQL), (T.ticket_cumulative_flow, T.TICKET_CUMULATIVE_FLOW_SQL),
-    (B.hotel_revenue_restatements, B.HOTEL_REVENUE_RESTATEMENTS_SQL),
+    (B.hotel_revenue_restatements, B.HOTEL_REVENUE_RESTATEMENTS_SQL), (H.hotel_shared_guests, H.HOTEL_SHARED_GUESTS_SQL),
 ]
 
 
