@@ -175,7 +175,7 @@ def _find_block(docs: DataFrame, items: pa.Table, cosine: float, copied: float,
         own = np.unique(_buckets(text)).astype(np.int64)
         own = own[space.place[own] >= 0]
         weights = np.array([weight_of[b] for b in own.tolist()])
-        share[space.place[own], k] = weights / weights.sum()
+        share[space.place[own], k] = weights / max(weights.sum(), 1e-9)
     telling = [set(sorted(set(t.tolist()), key=lambda w: (-weight_of[w >> 64 - BUCKET_BITS], w))[:TELLING]) for t in texts]
     if "answer" in items.column_names:
         answers = split_words([t or b"" for t in items["answer"].cast(pa.binary()).to_pylist()], LETTERS)
