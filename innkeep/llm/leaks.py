@@ -2,12 +2,14 @@
 
 Documents are cut into passages, weighted by TF-IDF over the benchmark's own words. A randomised
 singular value decomposition of all passages, summed up in Spark, gives a small space in which
-passages and items are compared by cosine. Candidates are then read word by word: the longest common
-subsequence with the item decides, and for a reworded item its most telling words must be there too.
+passages of documents and items are compared by cosine. Candidates are then read word by word: the
+longest common subsequence with the whole item decides, and for a reworded item its most telling words
+must be there too.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +22,12 @@ from innkeep.llm.texts import LETTERS, Words, as_bytes, chunks, map_chunks, read
 STEP = 16  # words between passage starts; a passage has two steps
 BUCKET_BITS = 22
 DIMENSIONS = 48
-ITEMS_AT_ONCE = 500  # benchmark items compared in one pass over the documents
+PIECES_AT_ONCE = 500  # passages of benchmark items compared in one pass over the documents
 TELLING = 5  # rarest words of an item
 EVERYDAY = 1e-4  # share of all words from which a word says nothing about its passage,
-LEAST_SHARED = 0.25  # of an item's weight that a candidate passage has word for word
-LEAST_TERMS = 8  # unless it is among so many rarest words of an item
+LEAST_SHARED = 0.25  # of an item passage's weight that a candidate passage has word for word
+LEAST_TERMS = 8  # unless it is among so many rarest words of an item's passage
+FOUND = "doc_id long, item_id long, overlap double"
 
 
 class Space(NamedTuple):
@@ -85,19 +88,26 @@ def _count(words: Words, place: np.ndarray) -> np.ndarray:
     return counts
 
 
-def latent_space(docs: DataFrame, items: list[np.ndarray]) -> tuple[Space, dict[int, float]]:
-    """Latent space of all passages over the telling words of the items, and the weight of every item word.
+def piece_starts(size: int) -> list[int]:
+    """Where an item of ``size`` words is cut into passages as long as those of documents; the last ends with it."""
+    return [*range(0, size - 2 * STEP, STEP), max(size - 2 * STEP, 0)]
 
-    ``items`` are word hashes. The decomposition takes one pass: the passages' product with its own
+
+def latent_space(docs: DataFrame, items: list[np.ndarray], pieces: list[np.ndarray]) -> tuple[Space, dict[int, float]]:
+    """Latent space of all passages over the telling words of the items' pieces, and the weight of every item word.
+
+    ``items`` and ``pieces`` are word hashes. The decomposition takes one pass: the passages' product with its own
     transpose, times random vectors, holds both the main directions and their strength.
     """
     buckets = np.unique(_buckets(np.concatenate(items))).astype(np.int64)
     counts = _summed(docs, _numbered(buckets), 2, _count)
     weights = np.log((counts[0, 1] + 1) / (counts[:, 0] + 1))
     weight_of = dict(zip(buckets.tolist(), weights.tolist()))
-    chosen = set(buckets[counts[:, 0] < EVERYDAY * counts[0, 1]].tolist())
-    for item in items:
-        chosen.update(sorted(set(_buckets(item).tolist()), key=lambda b: (-weight_of[b], b))[:LEAST_TERMS])
+    rare = set(buckets[counts[:, 0] < EVERYDAY * counts[0, 1]].tolist())
+    chosen = set()
+    for piece in pieces:
+        own = set(_buckets(piece).tolist())
+        chosen.update(own & rare, sorted(own, key=lambda b: (-weight_of[b], b))[:LEAST_TERMS])
     buckets = np.array(sorted(chosen), np.int64)
     place, size = _numbered(buckets), len(buckets)
     weight = np.array([weight_of[b] for b in buckets.tolist()])
@@ -148,31 +158,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45, copi
     together. From ``copied`` on it is a leak; from ``reworded`` on only with four fifths of the
     item's telling words (of its ``answer``, if the benchmark has that column and it isn't empty).
     Case and punctuation don't count. Items without words, and missing texts, match nothing. The
-    benchmark is the query set: it is read whole and compared in blocks, each a pass over all documents.
+    benchmark is the query set: it is read whole, cut into passages as long as those of the documents, and
+    compared in blocks, each a pass over all documents.
     """
     docs = docs.select("doc_id", F.lower("text").alias("text"))
     items = benchmark.select("item_id", F.lower("text").alias("text"), *([F.lower("answer").alias("answer")] if "answer" in benchmark.columns else [])).orderBy("item_id").toArrow()
-    found = None
-    for start in range(0, max(len(items), 1), ITEMS_AT_ONCE):
-        block = _find_block(docs, items.slice(start, ITEMS_AT_ONCE), cosine, copied, reworded)
-        found = block if found is None else found.union(block)
+    words = split_words([t or b"" for t in items["text"].cast(pa.binary()).to_pylist()], LETTERS)
+    sizes = np.diff(words.first).tolist()
+    pieces = [(k, start) for k, size in enumerate(sizes) if size for start in piece_starts(size)]
+    blocks = [_find_block(docs, items, words, pieces[first : first + PIECES_AT_ONCE], cosine, copied, reworded)
+              for first in range(0, len(pieces), PIECES_AT_ONCE)]
+    found = reduce(DataFrame.union, blocks) if blocks else docs.sparkSession.createDataFrame([], FOUND)
     return found.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 
 
-def _find_block(docs: DataFrame, items: pa.Table, cosine: float, copied: float, reworded: float) -> DataFrame:
-    words = split_words([t or b"" for t in items["text"].cast(pa.binary()).to_pylist()], LETTERS)
-    texts = [words.codes[a:b] for a, b in zip(words.first, words.first[1:])]
-    keep = [k for k, t in enumerate(texts) if len(t)]
-    schema = "doc_id long, item_id long, overlap double"
-    if not keep:
-        return docs.sparkSession.createDataFrame([], schema)
+def _find_block(docs: DataFrame, items: pa.Table, words: Words, pieces: list[tuple[int, int]], cosine: float, copied: float, reworded: float) -> DataFrame:
+    """Items of which a document has one of ``pieces``, given by item number and first word."""
+    keep = sorted({k for k, _ in pieces})
     ids = items["item_id"].to_numpy()[keep]
-    texts = [texts[k] for k in keep]
-    space, weight_of = latent_space(docs, texts)
-    latent = _unit(np.stack([space.vectors[(p := space.place[_buckets(t)])[p >= 0]].sum(axis=0) for t in texts]))
-    share = np.zeros((len(space.vectors), len(texts)), np.float32)  # of an item's weight that each term has
-    for k, text in enumerate(texts):
-        own = np.unique(_buckets(text)).astype(np.int64)
+    texts = [words.codes[words.first[k] : words.first[k + 1]] for k in keep]
+    whole = np.searchsorted(keep, [k for k, _ in pieces])
+    parts = [texts[n][start : start + 2 * STEP] for n, (_, start) in zip(whole.tolist(), pieces)]
+    space, weight_of = latent_space(docs, texts, parts)
+    latent = _unit(np.stack([space.vectors[(p := space.place[_buckets(t)])[p >= 0]].sum(axis=0) for t in parts]))
+    share = np.zeros((len(space.vectors), len(parts)), np.float32)  # of a piece's weight that each term has
+    for k, part in enumerate(parts):
+        own = np.unique(_buckets(part)).astype(np.int64)
         own = own[space.place[own] >= 0]
         weights = np.array([weight_of[b] for b in own.tolist()])
         share[space.place[own], k] = weights / max(weights.sum(), 1e-9)
@@ -181,10 +192,10 @@ def _find_block(docs: DataFrame, items: pa.Table, cosine: float, copied: float,
         answers = split_words([t or b"" for t in items["answer"].cast(pa.binary()).to_pylist()], LETTERS)
         for n, k in enumerate(keep):
             telling[n] = set(answers.codes[answers.first[k] : answers.first[k + 1]].tolist()) or telling[n]
-    shared = docs.sparkSession.sparkContext.broadcast((space, ids, [t.tolist() for t in texts], latent, share, telling))
+    shared = docs.sparkSession.sparkContext.broadcast((space, ids, [t.tolist() for t in texts], whole, latent, share, telling))
 
     def search(rows: pa.RecordBatch) -> dict:
-        space, ids, texts, latent, share, telling = shared.value
+        space, ids, texts, whole, latent, share, telling = shared.value
         words = split_words(as_bytes(rows["text"]), LETTERS)
         term, start, first, owner = _steps(words, space.place)
         if not len(term):
@@ -193,14 +204,14 @@ def _find_block(docs: DataFrame, items: pa.Table, cosine: float, copied: float,
         follows = np.flatnonzero((owner[1:] == owner[:-1]) & (first[1:] == first[:-1] + STEP))
         passages = vectors.copy()
         passages[follows] += vectors[follows + 1]
-        step, item = np.nonzero(_unit(passages) @ latent.T >= cosine)
+        step, piece = np.nonzero(_unit(passages) @ latent.T >= cosine)
         end = np.append(start[1:], len(term))
         end[follows] = end[follows + 1]
         size = (end - start)[step]
         pair = np.repeat(np.arange(len(step)), size)
         at = np.arange(len(pair)) - np.repeat(np.cumsum(size) - size - start[step], size)
-        likely = np.bincount(pair, share[term[at], item[pair]], len(step)) >= LEAST_SHARED
-        step, item = step[likely], item[likely]
+        likely = np.bincount(pair, share[term[at], piece[pair]], len(step)) >= LEAST_SHARED
+        step, item = np.unique([step[likely], whole[piece[likely]]], axis=1)
         best: dict[tuple[int, int], float] = {}
         for s, k in zip(step.tolist(), item.tolist()):
             text, size, pair = texts[k], len(texts[k]), (int(owner[s]), k)
@@ -214,7 +225,7 @@ def _find_block(docs: DataFrame, items: pa.Table, cosine: float, copied: float,
         doc_ids = rows["doc_id"].to_pylist()
         return {"doc_id": [doc_ids[row] for row, _ in best], "item_id": [ids[k] for _, k in best], "overlap": list(best.values())}
 
-    return map_chunks(docs, "text", search, schema)
+    return map_chunks(docs, "text", search, FOUND)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

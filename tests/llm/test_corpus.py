@@ -97,6 +97,17 @@ def test_leaks_copied_and_reworded(spark, docs):
     assert (1000, 0) in found and found <= {(1000, 0), (1001, 1)}
 
 
+def test_leaks_of_long_items(spark, docs):
+    items = [(k, " ".join(words(size))) for k, size in enumerate((130, 400, 1500))]
+    reworded = items[1][1].split()
+    reworded[::6] = ["other"] * len(reworded[::6])
+    planted = [(2000 + k, " ".join([*words(70), text, *words(50)])) for k, text in items] + [(2003, " ".join(words(33) + reworded))]
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame(planted, "doc_id long, text string"))
+    found = {(r.doc_id, r.item_id): r.overlap for r in leaks.find_leaks(rows, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert set(found) == {(2000, 0), (2001, 1), (2002, 2), (2003, 1)}
+    assert found[2000, 0] == found[2001, 1] == found[2002, 2] == 1
+
+
 def test_common_words_is_the_longest_common_subsequence():
     for _ in range(50):
         a, b = ([RANDOM.randint(0, 4) for _ in range(RANDOM.randint(0, 12))] for _ in range(2))
