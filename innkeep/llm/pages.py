@@ -2,7 +2,9 @@
 
 Each page scores its containers by the unlinked text they hold and names them by their path of tags
 and classes. Pages of one host vote for paths; the winning path then marks the article on all of
-them, also on pages where a long menu or notice would have won.
+them, also on pages where a long menu or notice would have won. Headlines, leads and further sections
+often stand beside that container, so the text around it is taken too, as far as the host's pages
+usually have some.
 """
 
 from __future__ import annotations
@@ -121,12 +123,43 @@ def path_scores(page: Page) -> dict[str, float]:
     return {path: score / total for path, score in scores.items()} if total else {}
 
 
-def text_below(page: Page, path: str) -> str:
-    """Blocks inside the containers with this path, in page order, one a line."""
-    inside = []
+def article_tops(page: Page) -> dict[str, str]:
+    """For every path the highest one above it that adds text outside links.
+
+    An ``article`` or ``main`` bounds what belongs to the paths inside it.
+    """
+    held = [0] * len(page.paths)
+    for block in page.blocks:
+        held[block.container] += len(block.text) if len(block.text) > 2 * block.linked else 0
+    for k in range(len(held) - 1, 0, -1):
+        held[page.parents[k]] += held[k]
+    below: dict[str, int] = {}
+    for path, size in zip(page.paths, held):
+        below[path] = below.get(path, 0) + size
+    tops, bounded = {}, []
+    for path, parent in zip(page.paths, page.parents):
+        above = page.paths[parent] if parent >= 0 else path
+        marked = path[len(above) + 1 :].partition(".")[0] in ("article", "main")
+        bounded.append(marked or parent >= 0 and bounded[parent])
+        if parent < 0 or marked and not bounded[parent]:
+            tops[path] = path
+        elif tops[above] != above or below[path] < below[above]:
+            tops[path] = tops[above]
+        else:
+            tops[path] = path
+    return tops
+
+
+def text_below(page: Page, path: str, top: str) -> str:
+    """Blocks inside the containers with this path, and those around it below ``top`` that aren't links.
+
+    They come in page order, one a line.
+    """
+    inside, around = [], []
     for own, parent in zip(page.paths, page.parents):
         inside.append(own == path or parent >= 0 and inside[parent])
-    return "\n".join(b.text for b in page.blocks if inside[b.container])
+        around.append(own == top or parent >= 0 and around[parent])
+    return "\n".join(b.text for b in page.blocks if inside[b.container] or around[b.container] and len(b.text) > 2 * b.linked)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -139,21 +172,27 @@ def main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("host", url_parts(F.col("url"))[0])
 
     def votes(rows: pa.RecordBatch) -> dict:
-        out = [(host, path, score) for host, source in zip(rows["host"].to_pylist(), rows["html"].to_pylist())
-               for path, score in path_scores(parse(source)).items()]
-        return {"host": [x[0] for x in out], "path": [x[1] for x in out], "score": [x[2] for x in out]}
+        out = []
+        for host, source in zip(rows["host"].to_pylist(), rows["html"].to_pylist()):
+            page = parse(source)
+            tops = article_tops(page)
+            out += [(host, path, tops[path], score) for path, score in path_scores(page).items()]
+        return {name: [x[k] for x in out] for k, name in enumerate(("host", "path", "top", "score"))}
 
-    winners = (map_chunks(pages.select("host", "html"), "html", votes, "host string, path string, score double")
-               .groupBy("host", "path").agg(F.sum("score").alias("score"))
-               .groupBy("host").agg(F.max(F.struct(F.round("score", 6).alias("score"), "path"))["path"].alias("path")))
+    winners = (map_chunks(pages.select("host", "html"), "html", votes, "host string, path string, top string, score double")
+               .groupBy("host", "path", "top").agg(F.sum("score").alias("score"))
+               .groupBy("host", "path").agg(F.sum("score").alias("score"), F.max(F.struct(F.round("score", 6).alias("score"), "top"))["top"].alias("top"))
+               .groupBy("host").agg(F.max(F.struct(F.round("score", 6).alias("score"), "path", "top")).alias("best"))
+               .select("host", "best.path", "best.top"))
 
     def extract(rows: pa.RecordBatch) -> dict:
         texts = []
-        for source, path in zip(rows["html"].to_pylist(), rows["path"].to_pylist()):
+        for source, path, top in zip(*(rows[c].to_pylist() for c in ("html", "path", "top"))):
             page = parse(source)
-            text = text_below(page, path) if path is not None else ""
+            text = text_below(page, path, top) if path is not None else ""
             if not text and (own := path_scores(page)):
-                text = text_below(page, max(own, key=lambda p: (own[p], p)))
+                path = max(own, key=lambda p: (own[p], p))
+                text = text_below(page, path, article_tops(page)[path])
             texts.append(text)
         return {"page_id": rows["page_id"], "url": rows["url"], "text": texts, "n_chars": [len(t) for t in texts]}
 

@@ -152,6 +152,18 @@ def test_article_text_without_surroundings(spark):
     assert got == {1: (article, len(article)), 2: ("", 0), 3: ("alone", 5), 4: ("", 0)}
 
 
+def test_article_text_around_its_largest_container(spark):
+    body = "A long text of the article. " * 20
+    nested = f"<body><p>Our site</p><article><h1>Head</h1><p>Lead</p><ul><li><a href='/x'>Linked</a></ul><div class='content'><p>{body}</p></div></article>"
+    parts = f"<body><div><section class='one'>{body}</section><section class='two'>Second part</section></div>"
+    plain = f"<body><div class='text'>{body}</div>"
+    noticed = f"<body><div class='box'>{'Only on this page. ' * 90}</div><div class='text'>{body}</div>"
+    rows = [(1, "http://a.example/1", nested), (2, "http://b.example/1", parts), *((k, f"http://c.example/{k}", plain) for k in range(3, 6)), (6, "http://c.example/6", noticed)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    body = body.strip()
+    assert got == {1: f"Head\nLead\n{body}", 2: f"{body}\nSecond part", **{k: body for k in range(3, 7)}}
+
+
 def test_url_parts_and_longest_rule(spark):
     rows = [("https://Blog.Example.ORG/es/5?x=1", "blog.example.org", "/es/5", "example.org/es/", "block"), ("http://a.org/de#t", "a.org", "/de", "org/", "allow"),
             ("http://borg/x", "borg", "/x", None, None), ("nothing", "", "", None, None), (None, "", "", None, None)]
