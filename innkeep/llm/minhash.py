@@ -1,12 +1,14 @@
 """Near-duplicate documents by bottom-k sketches.
 
 One hash function orders all word shingles; a document's sketch is its k smallest values. Documents
-that keep the same value stand in that value's inverted list. Lists give candidate pairs, the
-sketch of a pair's union estimates its likeness, and full shingle sets decide.
+that keep the same value stand in that value's inverted list. Lists give candidate pairs, and full
+shingle sets decide.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -17,7 +19,7 @@ from innkeep.llm.links import smallest_linked
 from innkeep.llm.texts import as_bytes, map_chunks, read, shingle_sets, stored
 
 BLOCK = 4_000_000  # shingles of one side that a task holds when it compares documents around a hub
-SLACK = 0.2  # an estimate from 64 values lies within 0.2 of the truth in all but 1 of 30,000 pairs
+SLACK = 0.2  # the share of 64 values that two sketches keep lies within 0.2 of the truth in all but 1 of 30,000 pairs
 
 
 def _sketches(docs: DataFrame, width: int, size: int) -> DataFrame:
@@ -36,12 +38,6 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     return map_chunks(docs, "text", shingles, "doc_id long, shingles array<long>")
 
 
-def estimate(a: str, b: str, size: int) -> Column:
-    """Share of the union's bottom values that both sketches keep."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
-
-
 def _alike(a: str, b: str, percent: int) -> Column:
     both = F.size(F.array_intersect(a, b))
     return 100 * both >= percent * (F.size(a) + F.size(b) - both)
@@ -83,8 +79,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     document keeps can't link anything; alike documents share one of their rarest few values, so
     only those lists are searched, which leaves out common passages. In each list all members are
     compared with its best connected one, the hub. Then documents still outside a hub's largest
-    group are compared with all others around that hub, in blocks, through an index that yields only
-    links.
+    group are compared with all others of similar size around that hub, in blocks, through an index that
+    yields only links. Hubs with the same documents around them count once.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(_sketches(docs, shingle_words, sketch_size), "sketches")
@@ -104,28 +100,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
             .select("doc_id", "n_shingles", "reach", F.slice("held", F.lit(1), rarest.cast("int"))["value"].alias("keys")))
     held = stored(held, "keys")
     lists = held.select("doc_id", "reach", F.explode("keys").alias("value"))
-    sets = _full_sets(docs.join(held.select("doc_id"), "doc_id", "left_semi"), shingle_words)
-    sets = stored(sets.join(distinct.select("doc_id", "sketch"), "doc_id"), "sets")
+    sets = stored(_full_sets(docs.join(held.select("doc_id"), "doc_id", "left_semi"), shingle_words), "sets")
 
     hubs = lists.groupBy("value").agg(F.max(F.struct("reach", "doc_id"))["doc_id"].alias("hub"))
-    around = stored(lists.join(hubs, "value").groupBy("doc_id", "hub").agg(F.count("*").alias("lists")), "around")
+    sizes = held.select("doc_id", "n_shingles")
+    around = stored(lists.join(hubs, "value").where("doc_id <> hub").select("doc_id", "hub").distinct().join(sizes, "doc_id"), "around")
     percent = round(100 * similarity)
-    likely = (estimate("a_sketch", "b_sketch", sketch_size) >= similarity - SLACK) & _alike("a_set", "b_set", percent)
-    a, b = (sets.select(F.col("doc_id").alias(k), F.col("sketch").alias(f"{k}_sketch"), F.col("shingles").alias(f"{k}_set"))
-            for k in ("a", "b"))
-    near = around.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    links = stored(near.join(a, "a").join(b, "b").where(likely).select("a", "b"), "hub-links")
+    a, b = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("a", "b"))
+    near = (around.join(sizes.toDF("hub", "hub_shingles"), "hub")
+            .where(100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles"))
+            .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    links = stored(near.join(a, "a").join(b, "b").where(_alike("a_set", "b_set", percent)).select("a", "b"), "hub-links")
     roots = smallest_linked(links).withColumnRenamed("node", "doc_id")
 
-    closest = F.slice(F.sort_array(F.collect_list(F.struct("lists", "hub")), asc=False), 1, 2)["hub"]
-    placed = (around.groupBy("doc_id").agg(closest.alias("hubs")).join(roots, "doc_id", "left")
-              .join(held.select("doc_id", "n_shingles"), "doc_id")
-              .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root"), F.explode("hubs").alias("hub")))
-    placed = stored(placed, "placed")
+    # Alike sets differ in size by one step at most, so each document joins its own step and the next.
+    step = F.floor(F.log("n_shingles") / math.log(100.1 / percent))
+    placed = (around.join(roots, "doc_id", "left")
+              .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root"), F.explode(F.array(step, step + 1)).alias("step"), "hub"))
+    alike = (placed.groupBy("hub", "step").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                               *(F.sum(F.xxhash64("doc_id", F.lit(k)).cast("decimal(20,0)")).alias(f"sum{k}") for k in (1, 2)))
+             .where("low < high").groupBy("n", "sum1", "sum2").agg(F.min(F.struct("hub", "step")).alias("at")).select("at.*"))
+    placed = placed.join(alike, ["hub", "step"]).withColumn("hub", F.struct("hub", "step"))
+    placed = stored(placed.select("doc_id", "n_shingles", "root", "hub"), "placed")
     mixed = (placed.groupBy("hub", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
-             .groupBy("hub").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups"),
-                                 F.ceil(F.sum("shingles") / BLOCK).cast("int").alias("blocks"))
-             .where("groups > 1"))
+             .groupBy("hub").agg(F.max(F.struct("n", "root"))["root"].alias("largest"),
+                                 F.ceil(F.sum("shingles") / BLOCK).cast("int").alias("blocks")))
     placed = (placed.join(mixed, "hub").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     sides = (placed.withColumns({"outside": F.lit(False), "row": F.col("other"), "column": F.col("own")})

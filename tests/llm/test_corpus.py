@@ -62,6 +62,19 @@ def test_links_of_outsiders_are_found_once_blocks_are_small(docs, monkeypatch):
     assert sorted(map(tuple, minhash.near_duplicates(docs).collect())) == whole
 
 
+def test_alike_texts_of_widely_shared_words_are_linked(spark):
+    larger = [[f"f{k}" for k in RANDOM.sample(range(770), 58)] for _ in range(40)]
+    shared = [f"s{k}" for k in range(36)]
+    for k, word in enumerate(shared):
+        larger[k].append(word)
+    own = [[f"{name}{k}" for k in range(4)] for name in "ab"]
+    for k in range(8):
+        larger[36 + k // 2].append(own[k // 4][k % 4])
+    rows = [(k, " ".join(text)) for k, text in enumerate([shared + own[0], shared + own[1], *larger])]
+    groups = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1)
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {k: 0 if k == 1 else k for k, _ in rows}
+
+
 def test_repeated_bytes_match_every_window(docs, texts):
     data = [(t or "").encode() for t in texts]
     count = Counter(t[k : k + 400] for t in data for k in range(len(t) - 399))
