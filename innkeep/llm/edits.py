@@ -2,9 +2,10 @@
 
 A random walk copies a text into a longer one: at each output place a shared random bit, drawn for
 the place and the current character, decides whether the walk moves on to the next character. Two
-walks that an insertion has set apart soon meet again, so texts a few edits apart agree in most
-output places. A fingerprint samples 64 places. Each is the least of a random order over all places
-of the text, so texts of different length mostly sample the same ones.
+walks that an edit has set apart soon meet again, so similar texts agree in most output places. Now and then
+they don't; therefore the walk starts anew after certain groups of characters, the same ones in every
+text, and an edit leaves all other pieces as they were. A fingerprint samples 64 output places, named by their piece and
+their number in it: each slot takes the place that comes first in a random order.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ from innkeep.llm.texts import mix, read, stored
 
 SLOTS = 64
 KINDS, PERIOD = 64, 1024  # characters count by kind, random bits repeat after so many places
-GROUP_CHARS = 8_000_000  # texts walked side by side
+GROUP = 6  # characters that decide whether a piece ends after them
+PIECE = 64  # one group in so many does
+LONGEST = 1024  # characters of a piece at most
+GROUP_CHARS = 4_000_000  # texts walked side by side
 BANDS = 16
 
 _bits = (mix(np.arange(KINDS * PERIOD, dtype=np.uint64) + np.uint64(77)) & np.uint64(1)).reshape(KINDS, PERIOD)
@@ -34,30 +38,39 @@ for _ in range(40):
 STAY = STAY.ravel()
 
 
-def _records() -> tuple[np.ndarray, np.ndarray]:
-    """Slots and places at which a slot's least place so far changes, for texts of up to 2**40 places."""
-    slots, places = [], []
-    draws = np.random.default_rng(5).random((SLOTS, 200))
-    for slot in range(SLOTS):
-        place = 0
-        for draw in draws[slot]:
-            slots.append(slot)
-            places.append(place)
-            place = int((place + 1) / draw)
-            if place > 1 << 40:
-                break
-    order = np.argsort(places, kind="stable")
-    return np.array(slots)[order], np.array(places)[order]
-
-
-RECORD_SLOT, RECORD_PLACE = _records()
-
-
-def _walk(kinds: np.ndarray, start: np.ndarray, size: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Output place of every character; text i is kinds[start[i]:][:size[i]] and begins at place at[i]."""
+def _group_codes(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every character with the ``size`` - 1 after it; the last ones of the array wrap around."""
+    total = np.zeros(len(codes), np.uint64)
+    for k in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + np.roll(codes, -k).astype(np.uint64) + np.uint64(1)
+    return mix(total)
+
+
+def _pieces(codes: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and name of every piece; a text without any group that ends a piece still has one."""
+    group = _group_codes(codes, GROUP)
+    start = np.flatnonzero(group % np.uint64(PIECE) == 0) + GROUP
+    name = group[start - GROUP]
+    inside = start < len(codes)
+    start, name = start[inside], name[inside]
+    owner = np.searchsorted(first, start, "right") - 1
+    inside = start - GROUP >= first[owner]
+    begin = first[size > 0]
+    start, name = np.concatenate([begin, start[inside]]), np.concatenate([np.zeros(len(begin), np.uint64), name[inside]])
+    order = np.argsort(start, kind="stable")
+    start, name = start[order], name[order]
+    length = np.diff(np.append(start, len(codes)))
+    parts = -(-length // LONGEST)
+    step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.repeat(start, parts) + step * LONGEST, mix(np.repeat(name, parts) + step.astype(np.uint64))
+
+
+def _walk(kinds: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Output place, within its piece, at which the walk reaches each character; pieces begin at ``start``."""
     places = np.zeros(len(kinds), np.int64)
+    size = np.diff(np.append(start, len(kinds)))
     order = np.argsort(-size, kind="stable")
-    start, now = start[order], at[order].copy()
+    start, now = start[order], np.zeros(len(start), np.int64)
     walking = np.searchsorted(-size[order], -np.arange(1, size.max(initial=0) + 1), "right")
     for step, n in enumerate(walking.tolist()):
         char, here = start[:n] + step, now[:n]
@@ -66,33 +79,31 @@ def _walk(kinds: np.ndarray, start: np.ndarray, size: np.ndarray, at: np.ndarray
     return places
 
 
-def _fingerprint(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Sampled symbols of one text: a hash of the three characters from the sampled one on."""
-    if not len(codes):
-        return np.zeros(SLOTS, np.uint8)
-    known = np.searchsorted(RECORD_PLACE, places[-1], "right")
-    least = np.zeros(SLOTS, np.int64)
-    least[RECORD_SLOT[:known]] = RECORD_PLACE[:known]  # the last, and so the least, stays
-    char = np.searchsorted(places, least, "right") - 1
-    last = len(codes) - 1
-    gram = codes[char] * 1_000_003 + codes[np.minimum(char + 1, last)] * 8_191 + codes[np.minimum(char + 2, last)]
-    return (mix(gram.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
-
-
-def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    size = np.array([len(t) for t in texts], np.int64)
-    return data, np.cumsum(size) - size, size
-
-
-def _kinds(codes: np.ndarray) -> np.ndarray:
-    return codes * 40_503 >> 4 & KINDS - 1
-
-
 def fingerprints(texts: list[str]) -> np.ndarray:
-    codes, start, size = _codes(texts)
-    places = _walk(_kinds(codes), start, size, np.zeros_like(start))
-    return np.stack([_fingerprint(codes[a : a + n], places[a : a + n]) for a, n in zip(start.tolist(), size.tolist())])
+    """One row of SLOTS sampled symbols for each text: a hash of the three characters from the sampled one on.
+
+    A slot for which a short text has no place copies the next one that has. Empty texts have zeros.
+    """
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    size = np.array([len(t) for t in texts], np.int64)
+    out = np.zeros((len(texts), SLOTS), np.uint8)
+    if not len(codes):
+        return out
+    first = np.cumsum(size) - size
+    start, name = _pieces(codes, first, size)
+    places = _walk(codes * 40_503 >> 4 & KINDS - 1, start)
+    order = mix(np.repeat(name, np.diff(np.append(start, len(codes)))) + places.astype(np.uint64) * np.uint64(0x94D049BB133111EB))
+    after = np.minimum(np.arange(len(codes)) + np.array([[1], [2]]), np.repeat(first + size - 1, size))
+    symbol = (mix((codes * 1_000_003 + codes[after[0]] * 8_191 + codes[after[1]]).astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
+    slot = np.repeat(np.arange(len(texts)), size) * SLOTS + (order & np.uint64(SLOTS - 1)).astype(np.int64)
+    least = np.full(out.size, np.iinfo(np.uint64).max)
+    ranked = order & ~np.uint64(255) | symbol  # equal places of two pieces: the smaller symbol counts
+    np.minimum.at(least, slot, ranked)
+    filled = (least != np.iinfo(np.uint64).max).reshape(out.shape)
+    near = np.where(np.concatenate([filled, filled], axis=1), np.arange(2 * SLOTS), 2 * SLOTS)
+    near = np.minimum.accumulate(near[:, ::-1], axis=1)[:, ::-1][:, :SLOTS] % SLOTS
+    symbols = (least & np.uint64(255)).astype(np.uint8).reshape(out.shape)
+    return np.where(filled.any(axis=1, keepdims=True), np.take_along_axis(symbols, near, axis=1), 0)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -206,27 +217,12 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def compare(rows: list[dict]) -> list[dict]:
         texts = [r["text"] or "" for r in rows]
-        codes, start, size = _codes(texts)
-        places = _walk(_kinds(codes), start, size, np.zeros_like(start))
-        half = size[:-1] // 2
-        added = np.minimum(half, size[1:])
-        kept = size[:-1] - half
-        reached = np.where(kept > 0, places[np.minimum(start[:-1] + kept, len(codes) - 1)] if len(codes) else 0, 0)
-        tail = np.concatenate([np.zeros(0, np.int64), *(codes[a : a + n] for a, n in zip(start[1:], added))])
-        tail_start = np.cumsum(added) - added
-        tail_places = _walk(_kinds(tail), tail_start, added, reached)
-        marks = [_fingerprint(codes[a : a + n], places[a : a + n]) for a, n in zip(start, size)]
-        out = []
-        for k, row in enumerate(rows[:-1]):
-            if row["follower"]:
-                continue
-            a, b = slice(start[k], start[k] + kept[k]), slice(tail_start[k], tail_start[k] + added[k])
-            edited = _fingerprint(np.concatenate([codes[a], tail[b]]), np.concatenate([places[a], tail_places[b]]))
-            text = texts[k][: kept[k]] + texts[k + 1][: added[k]]
-            out.append({"doc_id": row["doc_id"], "n_chars": len(texts[k]), "edited_sha256": hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest(),
-                        "fingerprint": marks[k].tobytes().hex(), "edited_fingerprint": edited.tobytes().hex(),
-                        "near_edited": float((marks[k] == edited).mean()), "near_next": float((marks[k] == marks[k + 1]).mean())})
-        return out
+        edited = [text[: len(text) - len(text) // 2] + after[: len(text) // 2] for text, after in zip(texts, texts[1:])]
+        marks, edited_marks = fingerprints(texts), fingerprints(edited)
+        return [{"doc_id": row["doc_id"], "n_chars": len(text), "edited_sha256": hashlib.sha256(other.encode("utf-8", "surrogatepass")).hexdigest(),
+                 "fingerprint": mark.tobytes().hex(), "edited_fingerprint": edited_mark.tobytes().hex(),
+                 "near_edited": float((mark == edited_mark).mean()), "near_next": float((mark == after).mean())}
+                for row, text, other, mark, edited_mark, after in zip(rows, texts, edited, marks, edited_marks, marks[1:]) if not row["follower"]]
 
     return _mapped(_with_followers(docs), compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                    "edited_fingerprint string, near_edited double, near_next double", overlap=1)

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,46 +30,85 @@ RAW = frozenset("script style textarea title noscript iframe template svg math".
 CONTAINERS = frozenset("body main article section div td".split())
 BLOCKS = CONTAINERS | frozenset("""address blockquote center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
     header hr li ol p pre summary table tbody tfoot th thead tr ul""".split())
+PROSE = frozenset("p blockquote h1 h2 h3 h4 h5 h6".split())
 ASIDE = frozenset("nav aside footer form button select dialog menu head".split())
-# Words in a class, id or role that mark what is not part of an article.
+# First or last words of a class, id or role that mark what is not part of an article,
 ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies dialog disqus footer header masthead menu modal nav navbar navigation newsletter notice
     popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# unless another word says that the name only tells a state,
+STATES = frozenset("has no with without is not enabled disabled on off open closed visible active".split())
+# and words that mark it even where it holds most of a page's text.
+NEVER_MAIN = frozenset("comment comments disqus consent cookie cookies menu nav navbar navigation".split())
+MAIN_SHARE = 2 / 3  # of a page's text: an element that holds more is its main part, whatever its name
+OWN_SHARE = 0.1  # of the text at a page's own best path: where the host's path has less, the own one counts
 
 
 class Block(NamedTuple):
     text: str
     container: int
     linked: int  # characters inside links
+    tag: str  # innermost element that makes a block
 
 
 class Page(NamedTuple):
-    paths: list[str]
+    paths: list[str]  # containers' codes: hashes of the tags and names from the root down
+    tags: list[str]
     parents: list[int]
     blocks: list[Block]
 
 
+def aside_words(names: str) -> set[str]:
+    """Words in a lower-case class, id or role list that mark menus, notices and the like."""
+    found = set()
+    for name in names.split():
+        parts = [p for p in re.split(r"[^a-z]+", name) if p]
+        if parts and STATES.isdisjoint(parts):
+            found.update(ASIDE_NAMES.intersection((parts[0], parts[-1])))
+    return found
+
+
+def _main_parts(blocks: list[Block], asides: list[int], within: list[int]) -> list[Block]:
+    """Blocks outside all elements left out by name, but for those that hold most of the page.
+
+    ``within`` names each block's innermost such element, and ``asides`` each one's own; 0 is none.
+    """
+    held = [0] * len(asides)
+    for block, aside in zip(blocks, within):
+        held[aside] += len(block.text)
+    total = sum(held)
+    for aside in range(len(asides) - 1, 0, -1):
+        held[asides[aside]] += held[aside]
+    kept = [True]
+    for aside in range(1, len(asides)):
+        kept.append(kept[asides[aside]] and held[aside] > MAIN_SHARE * total)
+    return [block for block, aside in zip(blocks, within) if kept[aside]]
+
+
 def parse(source: str) -> Page:
     """Blocks of text outside menus, notices and the like, and the containers they stand in.
 
     Unclosed elements end with their parent, stray end tags are ignored, and a page may stop anywhere.
+    Time and memory grow with the page's length, however deeply its elements are nested.
     """
-    page = Page([""], [-1], [])
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, left out
+    paths, tags, parents, blocks, asides, within = [""], [""], [-1], [], [-1], []
+    stack: list[tuple[str, int, int, str]] = [("", 0, 0, "")]  # tag, container, element left out by name (-1: for good), block
+    still_open = Counter()
     pieces: list[str] = []
     linked, at, in_link = 0, 0, False
 
     def flush() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            page.blocks.append(Block(text, stack[-1][1], linked))
+            blocks.append(Block(text, stack[-1][1], linked, stack[-1][3]))
+            within.append(max(stack[-1][2], 0))
         pieces.clear()
         linked = 0
 
     while at <= len(source):
         mark = MARKUP.search(source, at)
         end = mark.start() if mark else len(source)
-        if end > at and not stack[-1][2]:
+        if end > at and stack[-1][2] >= 0:
             piece = html.unescape(source[at:end])
             pieces.append(piece)
             linked += len(piece) * in_link
@@ -83,8 +124,9 @@ def parse(source: str) -> Page:
         if tag == "a":
             in_link = not mark[1]
         if mark[1]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if still_open[tag] else ():
                 if stack[depth][0] == tag:
+                    still_open.subtract(entry[0] for entry in stack[depth:])
                     del stack[depth:]
                     break
                 if stack[depth][0] in CONTAINERS and tag not in BLOCKS | ASIDE:
@@ -95,19 +137,30 @@ def parse(source: str) -> Page:
         elif tag not in VOID and not mark[3].endswith("/"):
             if stack[-1][0] == "p" == tag:
                 stack.pop()
-            _, container, left_out = stack[-1]
+                still_open["p"] -= 1
+            _, container, aside, block = stack[-1]
             names = " ".join(a or b or c for a, b, c in NAMES.findall(mark[3])).lower() if mark[3] else ""
-            if tag not in ("html", "body", "main"):
-                inner = tag == "header" and any(t in ("article", "main") for t, _, _ in stack)
-                left_out = (left_out or tag in ASIDE or (tag == "header" and not inner) or bool(mark[3] and HIDDEN.search(mark[3]))
-                            or not inner and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)))
+            if tag not in ("html", "body", "main") and aside >= 0:
+                inner = tag == "header" and (still_open["article"] or still_open["main"])
+                words = aside_words(names) if names and not inner else ()
+                if tag in ASIDE - {"form"} or tag == "header" and not inner or mark[3] and HIDDEN.search(mark[3]):
+                    aside = -1
+                elif words or tag == "form":
+                    if tag in BLOCKS | ASIDE and NEVER_MAIN.isdisjoint(words):
+                        asides.append(aside)
+                        aside = len(asides) - 1
+                    else:
+                        aside = -1
             if tag in CONTAINERS:
-                page.paths.append(f"{page.paths[container]}/{tag}" + "".join("." + re.sub(r"\d+", "#", n) for n in sorted(names.split())))
-                page.parents.append(container)
-                container = len(page.paths) - 1
-            stack.append((tag, container, left_out))
+                name = f"{paths[container]}/{tag}" + "".join("." + re.sub(r"\d+", "#", n) for n in sorted(names.split()))
+                paths.append(xxhash.xxh3_64_hexdigest(name))
+                tags.append(tag)
+                parents.append(container)
+                container = len(paths) - 1
+            stack.append((tag, container, aside, tag if tag in BLOCKS else block))
+            still_open[tag] += 1
     flush()
-    return page
+    return Page(paths, tags, parents, _main_parts(blocks, asides, within))
 
 
 def path_scores(page: Page) -> dict[str, float]:
@@ -137,9 +190,9 @@ def article_tops(page: Page) -> dict[str, str]:
     for path, size in zip(page.paths, held):
         below[path] = below.get(path, 0) + size
     tops, bounded = {}, []
-    for path, parent in zip(page.paths, page.parents):
+    for path, tag, parent in zip(page.paths, page.tags, page.parents):
         above = page.paths[parent] if parent >= 0 else path
-        marked = path[len(above) + 1 :].partition(".")[0] in ("article", "main")
+        marked = tag in ("article", "main")
         bounded.append(marked or parent >= 0 and bounded[parent])
         if parent < 0 or marked and not bounded[parent]:
             tops[path] = path
@@ -151,7 +204,7 @@ def article_tops(page: Page) -> dict[str, str]:
 
 
 def text_below(page: Page, path: str, top: str) -> str:
-    """Blocks inside the containers with this path, and those around it below ``top`` that aren't links.
+    """Blocks inside the containers with this path, and those around it below ``top`` but for lists of links.
 
     They come in page order, one a line.
     """
@@ -159,15 +212,27 @@ def text_below(page: Page, path: str, top: str) -> str:
     for own, parent in zip(page.paths, page.parents):
         inside.append(own == path or parent >= 0 and inside[parent])
         around.append(own == top or parent >= 0 and around[parent])
-    return "\n".join(b.text for b in page.blocks if inside[b.container] or around[b.container] and len(b.text) > 2 * b.linked)
+    return "\n".join(b.text for b in page.blocks if inside[b.container] or around[b.container] and (b.tag in PROSE or len(b.text) > 2 * b.linked))
+
+
+def page_text(page: Page, path: str | None, top: str | None) -> str:
+    """Text at the host's path, or at the page's own best one where the host's holds next to nothing."""
+    text = text_below(page, path, top) if path is not None else ""
+    own = path_scores(page)
+    best = max(own, key=lambda p: (own[p], p), default=path)
+    if best == path:
+        return text
+    other = text_below(page, best, article_tops(page)[best])
+    return other if len(text) < OWN_SHARE * len(other) else text
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Article text of every page.
 
     Takes ``page_id``, ``url`` and ``html``; returns ``page_id``, ``url``, ``text`` and ``n_chars``. A
-    page without the host's winning path uses its own best one. Pages without an address vote
-    together. A missing or empty page gives an empty text.
+    page with next to nothing at the host's winning path, such as one with a rarer template, uses its own
+    best one. Pages without an address vote together. A missing or empty page gives an empty text. Other
+    columns are ignored, and rows that share a ``page_id`` are separate pages.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("host", url_parts(F.col("url"))[0])
 
@@ -186,14 +251,7 @@ def main_text(pages: DataFrame) -> DataFrame:
                .select("host", "best.path", "best.top"))
 
     def extract(rows: pa.RecordBatch) -> dict:
-        texts = []
-        for source, path, top in zip(*(rows[c].to_pylist() for c in ("html", "path", "top"))):
-            page = parse(source)
-            text = text_below(page, path, top) if path is not None else ""
-            if not text and (own := path_scores(page)):
-                path = max(own, key=lambda p: (own[p], p))
-                text = text_below(page, path, article_tops(page)[path])
-            texts.append(text)
+        texts = [page_text(parse(source), path, top) for source, path, top in zip(*(rows[c].to_pylist() for c in ("html", "path", "top")))]
         return {"page_id": rows["page_id"], "url": rows["url"], "text": texts, "n_chars": [len(t) for t in texts]}
 
     return map_chunks(pages.join(winners, "host", "left"), "html", extract, "page_id long, url string, text string, n_chars long")

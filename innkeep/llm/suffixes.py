@@ -10,6 +10,8 @@ wherever they stand, and neighbouring windows share one. A run of windows is ran
 its core, the string that all its windows hold, and its surroundings, the string they cover. Runs
 with a unique core drop out, runs with repeated surroundings are settled, and the rest, at the edges
 of matches, are cut into shorter runs with longer cores, down to single windows.
+
+Positions are bytes, or words where passages are to be found whatever white space stands between.
 """
 
 from __future__ import annotations
@@ -21,10 +23,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.llm.texts import as_bytes, map_chunks, mix, prefix_codes, read, span_codes, stored
+from innkeep.llm.texts import as_bytes, map_chunks, mix, powers, read, span_codes, split_words, stored
 
 RAW_CODES = mix(np.arange(5001, 5257, dtype=np.uint64))
 PLACE = np.uint64((1 << 24) - 1)
+PASSAGE = 51  # words of a passage that is worth removing
+
+
+def _sequence(texts: list[bytes], words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Running hash over all texts' bytes or words, and where each text begins and how many it has."""
+    if words:
+        found = split_words(texts)
+        symbols, begin = found.codes, found.first[:-1]
+        sizes = np.diff(found.first)
+    else:
+        symbols = RAW_CODES[np.frombuffer(b"".join(texts), np.uint8)]
+        sizes = np.array([len(t) for t in texts], np.int64)
+        begin = np.cumsum(sizes) - sizes
+    prefix = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(symbols * powers(len(symbols))[0], out=prefix[1:])
+    return prefix, begin, sizes
 
 
 def _ranks(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -54,17 +72,14 @@ def _runs(ids, prefix, low, high, place, copies, core, around_end, begin) -> dic
             "core": _ranks(prefix, *core).view(np.int64), "around": _ranks(prefix, low, around_end).view(np.int64)}
 
 
-def _anchored_runs(docs: DataFrame, length: int, first: int) -> DataFrame:
+def _anchored_runs(docs: DataFrame, length: int, first: int, words: bool) -> DataFrame:
     """Runs of windows with one anchor: ``low`` to ``high`` are their starts, ``place`` is the anchor."""
     def runs(rows: pa.RecordBatch) -> dict:
-        ids, texts = rows["doc_id"].to_numpy(), as_bytes(rows["text"])
-        data = b" ".join(texts)
-        if len(data) < length:
+        ids = rows["doc_id"].to_numpy()
+        prefix, begin, sizes = _sequence(as_bytes(rows["text"]), words)
+        if len(prefix) <= length:
             return {name.split()[0]: [] for name in RUNS.split(", ")}
-        prefix = prefix_codes(np.frombuffer(data, np.uint8), RAW_CODES)
         anchor = _anchors(prefix, length, first)
-        sizes = np.array([len(t) for t in texts])
-        begin = np.cumsum(sizes + 1) - sizes - 1
         whole = np.flatnonzero(sizes >= length)
         edge = np.zeros(len(anchor) + 1, bool)
         edge[0] = True
@@ -81,12 +96,12 @@ def _anchored_runs(docs: DataFrame, length: int, first: int) -> DataFrame:
     return map_chunks(docs, "text", runs, RUNS)
 
 
-def _shorter_runs(docs: DataFrame, length: int, width: int) -> DataFrame:
+def _shorter_runs(docs: DataFrame, length: int, width: int, words: bool) -> DataFrame:
     """Cut each document's ``runs`` into at most ``width`` windows, counted from the anchor."""
     def cut(rows: pa.RecordBatch) -> dict:
         parts = []
         for doc_id, text, runs in zip(rows["doc_id"].to_pylist(), as_bytes(rows["text"]), rows["runs"]):
-            prefix = prefix_codes(np.frombuffer(text, np.uint8), RAW_CODES)
+            prefix = _sequence([text], words)[0]
             low, high, place, copies = (runs.values.field(k).to_numpy() for k in ("low", "high", "place", "copies"))
             nearest = (place - high) // width
             number = (place - low) // width - nearest + 1
@@ -103,44 +118,55 @@ def _shorter_runs(docs: DataFrame, length: int, width: int) -> DataFrame:
 
 
 def _rank(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One round: the runs that are repeated throughout, and one of each kind still open."""
-    again = runs.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1")
+    """One round: the runs that are repeated throughout, and one of each kind still open.
+
+    Counts are stored before they are joined, so that Spark can split the rows of a widespread core.
+    """
+    again = stored(runs.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core"), "repeated")
     alive = stored(runs.join(again, "core", "left_semi"), "alive")
     kinds = stored(alive.groupBy("core", "around").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "low", "high", "place")).alias("at")), "kinds")
     settled = (alive.where("copies = 1").join(kinds.where("copies > 1"), ["core", "around"], "left_semi")
                .select("doc_id", "low", "high"))
-    mixed = kinds.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
+    mixed = stored(kinds.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "mixed")
     return settled, kinds.join(mixed, "core", "left_semi").select("at.*", "copies")
 
 
-def repeated_starts(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Where strings of ``length`` bytes begin that also begin elsewhere, in any document.
+def repeated_starts(docs: DataFrame, length: int = 400, words: bool = False) -> DataFrame:
+    """Where strings of ``length`` bytes, or so many ``words``, begin that also begin elsewhere, in any document.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id`` and ``starts``, an array of ``low``, ``high``:
     each start from low to high is repeated. Documents without repeats have no row.
     """
     texts = docs.select("doc_id", "text")
-    found, still_open = _rank(stored(_anchored_runs(texts, length, length // 4), "runs"))
-    for width in (length // 25, 1):
+    found, still_open = _rank(stored(_anchored_runs(texts, length, max(length // 4, 1), words), "runs"))
+    for width in (max(length // 25, 2), 1):
         by_document = still_open.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high", "place", "copies")).alias("runs"))
         edges = stored(texts.join(by_document, "doc_id"), "edges")
         texts = edges.select("doc_id", "text")
-        settled, still_open = _rank(stored(_shorter_runs(edges, length, width), "runs"))
+        settled, still_open = _rank(stored(_shorter_runs(edges, length, width, words), "runs"))
         found = found.union(settled)
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("starts"))
 
 
-def _kept(text: bytes, starts: pa.ListScalar, length: int) -> tuple[bytes, int]:
-    """What is left of a text, and how many runs of bytes went."""
-    if not starts.is_valid:
-        return text, 0
-    change = np.zeros(len(text) + 1, np.int64)
-    np.add.at(change, starts.values.field("low").to_numpy(), 1)
-    np.add.at(change, starts.values.field("high").to_numpy() + length, -1)
-    covered = np.cumsum(change[:-1]) > 0
-    spans = int(covered[0]) + int((covered[1:] & ~covered[:-1]).sum())
-    return np.frombuffer(text, np.uint8)[~covered].tobytes(), spans
+def _covered(starts: pa.ListScalar, size: int, length: int) -> np.ndarray:
+    """Which of a text's ``size`` bytes or words lie in a repeated string."""
+    change = np.zeros(size + 1, np.int64)
+    if starts.is_valid:
+        np.add.at(change, starts.values.field("low").to_numpy(), 1)
+        np.add.at(change, starts.values.field("high").to_numpy() + length, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def _edges(covered: np.ndarray) -> np.ndarray:
+    """Start and end of every covered run."""
+    return np.flatnonzero(np.diff(covered.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+
+
+def _cut(text: bytes, edges: list[list[int]]) -> bytes:
+    """The text without these runs of bytes."""
+    kept = [0, *(at for edge in edges for at in edge), len(text)]
+    return b"".join(text[start:end] for start, end in zip(kept[::2], kept[1::2]))
 
 
 def measure_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -152,34 +178,55 @@ def measure_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     def measure(rows: pa.RecordBatch) -> dict:
         texts = as_bytes(rows["text"])
-        kept = [_kept(t, s, length) for t, s in zip(texts, rows["starts"])]
-        return {"doc_id": rows["doc_id"], "n_bytes": [len(t) for t in texts], "n_removed": [len(t) - len(k) for t, (k, _) in zip(texts, kept)],
-                "n_spans": [n for _, n in kept], "kept_sha256": [hashlib.sha256(k).hexdigest() for k, _ in kept]}
+        edges = [_edges(_covered(s, len(t), length)).tolist() for t, s in zip(texts, rows["starts"])]
+        kept = [_cut(t, e) for t, e in zip(texts, edges)]
+        return {"doc_id": rows["doc_id"], "n_bytes": [len(t) for t in texts], "n_removed": [len(t) - len(k) for t, k in zip(texts, kept)],
+                "n_spans": [len(e) for e in edges], "kept_sha256": [hashlib.sha256(k).hexdigest() for k in kept]}
 
     docs = docs.select("doc_id", "text")
     return map_chunks(docs.join(repeated_starts(docs, length), "doc_id", "left"), "text", measure,
                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """The same table without the repeated strings of ``length`` bytes.
+def repeated_words(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
+    """``doc_id`` and ``n_repeated_words``: words in runs of ``length`` that also start elsewhere.
+
+    Only documents that have such runs are returned. White space and the case of A-Z don't count.
+    """
+    def count(rows: pa.RecordBatch) -> dict:
+        ends = [int(s.values.field("high").to_numpy().max()) + length for s in rows["starts"]]
+        return {"doc_id": rows["doc_id"], "n_repeated_words": [int(_covered(s, end, length).sum()) for s, end in zip(rows["starts"], ends)]}
+
+    starts = repeated_starts(docs, length, words=True).withColumn("text", F.lit(""))
+    return map_chunks(starts, "text", count, "doc_id long, n_repeated_words long")
+
+
+def without_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
+    """The same table without the runs of ``length`` words that also start elsewhere, in any document.
 
-    Other columns stay as they are. A character that a cut leaves incomplete goes too. Documents of
-    which nothing is left are dropped; those that were empty before, or have no text, stay.
+    White space and the case of A-Z don't count. Other columns stay as they are. Documents of which no
+    word is left are dropped; those that had none before, or have no text, stay.
     """
-    starts = repeated_starts(docs, length).withColumnRenamed("starts", "repeated starts")
+    starts = repeated_starts(docs, length, words=True).withColumnRenamed("starts", "repeated starts")
     columns = docs.columns
 
     def cut(rows: pa.RecordBatch) -> dict:
-        texts, repeated = as_bytes(rows["text"]), rows["repeated starts"]
-        kept = [_kept(t, s, length)[0].decode("utf-8", "ignore") for t, s in zip(texts, repeated)]
-        left = pa.array([bool(k) or not t for k, t in zip(kept, texts)])
-        kept = pa.array([k if t.is_valid else None for k, t in zip(kept, rows["text"])], pa.string())
-        return {c: (kept if c == "text" else rows[c]).filter(left) for c in columns}
+        texts, left = rows["text"].to_pylist(), []
+        for k, (text, starts) in enumerate(zip(texts, rows["repeated starts"])):
+            if starts.is_valid:
+                data = text.encode()
+                words = split_words([data])
+                runs = _edges(_covered(starts, len(words.codes), length))
+                texts[k] = _cut(data, np.stack([words.start[runs[:, 0]], words.end[runs[:, 1] - 1]], axis=1).tolist()).decode()
+                left.append(bool(texts[k].strip()))
+            else:
+                left.append(True)
+        return {c: (pa.array(texts, pa.string()) if c == "text" else rows[c]).filter(pa.array(left, pa.bool_())) for c in columns}
 
     return map_chunks(docs.join(starts, "doc_id", "left"), "text", cut, docs.schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing repeated passages of 400 bytes leaves of each document."""
-    return measure_repeats(read(spark, data_dir, "documents"))
+    """What removing repeated strings of 400 bytes leaves of each document, and how many of its words lie in repeated passages."""
+    docs = read(spark, data_dir, "documents")
+    return measure_repeats(docs).join(repeated_words(docs), "doc_id", "left").na.fill(0, ["n_repeated_words"])

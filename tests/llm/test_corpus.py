@@ -3,6 +3,8 @@
 import hashlib
 import itertools
 import random
+import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -99,6 +101,20 @@ def test_cut_table_keeps_columns_and_unrelated_texts(docs, texts):
     assert left[texts.index(None)] is None and left[texts.index("")] == ""
 
 
+@pytest.mark.parametrize("length", [51, 9])
+def test_repeated_words_match_every_run(docs, texts, length):
+    split = [["".join(c.lower() if c.isascii() else c for c in w) for w in (t or "").split()] for t in texts]
+    count = Counter(tuple(t[k : k + length]) for t in split for k in range(len(t) - length + 1))
+    expected = {}
+    for doc_id, t in enumerate(split):
+        covered = {k + j for k in range(len(t) - length + 1) if count[tuple(t[k : k + length])] > 1 for j in range(length)}
+        if covered:
+            expected[doc_id] = len(covered)
+    assert {r.doc_id: r.n_repeated_words for r in suffixes.repeated_words(docs, length).collect()} == expected
+    left = {r.doc_id: len((r.text or "").split()) for r in suffixes.without_repeats(docs, length).collect()}
+    assert left == {k: n for k, t in enumerate(split) if (n := len(t) - expected.get(k, 0)) or not t}
+
+
 def test_leaks_copied_and_reworded(spark, docs):
     items = [(k, " ".join(words(40))) for k in range(6)] + [(6, None), (7, "")]
     reworded = items[1][1].split()
@@ -130,11 +146,54 @@ def test_common_words_is_the_longest_common_subsequence():
         assert leaks.common_words(a, b) == table[-1, -1]
 
 
-def test_licenses_whole_and_by_line(spark):
-    mit = licenses.KNOWN["MIT"][0]
-    rows = [(1, "Copyright (c) 2020 Somebody\n" + mit.upper().replace("LICENSE", "LICENCE")), (2, "Text.\nreleased under the MIT licence"), (3, "MIT"), (4, None), (5, "")]
+MIT = """The MIT License (MIT)
+
+Copyright (c) 2020 Somebody Made Up
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+
+
+def test_licenses_whole_by_paragraph_and_by_line(spark):
+    body = MIT.split("\n\n", 2)[2]
+    program = """# Made up for this test
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+print(1)"""
+    rows = [(1, MIT), (2, body), (3, " ".join(body.split())), (4, "Text.\nreleased under the MIT licence"), (5, "MIT"), (6, None), (7, ""),
+            (8, "\n".join(" * " + line for line in MIT.splitlines())), (9, program), (10, MIT.replace("free of charge", "for a fee"))]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.license, r.whole) for r in found} == {(1, "MIT", True), (2, "MIT", False)}
+    assert {(r.doc_id, r.license, r.whole) for r in found} == {*((k, "MIT", True) for k in (1, 2, 3, 8)), (4, "MIT", False), (9, "GPL-3.0", False)}
+
+
+def test_every_license_is_found_however_it_is_wrapped(spark):
+    texts = [(name, known[0]) for name, known in licenses.known_texts().items() if len(known[0]) > 500]
+    rows = []
+    for name, text in texts:
+        kept = "\n".join(line for line in text.splitlines() if not re.match(r" *Copyright (\(C\)|\[)", line))
+        rows += [f"{name}|{text}", f"{name}|" + "\n".join(textwrap.wrap(kept, 47)), f"{name}|" + " ".join(kept.split())]
+    docs = spark.createDataFrame([(k, row.split("|", 1)[1]) for k, row in enumerate(rows)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect() if r.whole}
+    assert len(texts) >= 10 and found == {(k, row.split("|", 1)[0]) for k, row in enumerate(rows)}
 
 
 def test_fingerprints_follow_edits():
@@ -153,6 +212,33 @@ def test_toxic_terms_are_learnt_and_empty_texts_score_low(spark):
     assert np.mean(held_out) > 0.97 and all(r.predicted == 0 for r in scored if r.doc_id >= 400)
 
 
+def test_small_edits_hardly_change_fingerprints_and_short_texts_have_some():
+    near, far = [], []
+    for size in (8, 400, 3000):
+        for _ in range(30):
+            text, other = " ".join(words(size)), " ".join(words(size))
+            at = RANDOM.randint(0, len(text))
+            marks = edits.fingerprints([text, "", text[:at] + "k" + text[at:], other])
+            near.append((marks[0] == marks[2]).mean())
+            far.append((marks[0] == marks[3]).mean())
+            assert (marks[0] == edits.fingerprints([text])[0]).all()
+    assert np.mean([n > 0.7 for n in near]) > 0.95 and max(far) < 0.2
+
+
+def test_edited_copies_take_their_end_from_the_next_document(spark, docs, texts, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: r for r in edits.edited_fingerprints(spark, scratch).collect()}
+    texts = [t or "" for t in texts]
+    assert sorted(rows) == list(range(len(texts)))
+    for k, text in enumerate(texts):
+        after = texts[(k + 1) % len(texts)]
+        edited = text[: len(text) - len(text) // 2] + after[: len(text) // 2]
+        mark, edited_mark, next_mark = edits.fingerprints([text, edited, after])
+        assert (rows[k].n_chars, rows[k].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (rows[k].fingerprint, rows[k].edited_fingerprint) == (mark.tobytes().hex(), edited_mark.tobytes().hex())
+        assert (rows[k].near_edited, rows[k].near_next) == ((mark == edited_mark).mean(), (mark == next_mark).mean())
+
+
 PAGE = """<!DOCTYPE html><html lang="en"><head><title>T</title><script>var a = "</p>";</script></head><body class="page 7"><nav><a href="/">Home</a></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>Head &amp; line</h1><p>First <b>bold<br>part<p>Second&nbsp; part</p><aside>More</aside>
 <div id="comments"><p>A reader writes</p></div></article><form>Name</form><footer>Imprint</footer>"""
@@ -177,6 +263,26 @@ def test_article_text_around_its_largest_container(spark):
     assert got == {1: f"Head\nLead\n{body}", 2: f"{body}\nSecond part", **{k: body for k in range(3, 7)}}
 
 
+def test_articles_that_names_and_templates_could_hide(spark):
+    story = " ".join(["A sentence of the story."] * 40)
+    named = f"<body class='has-sidebar'><div class='site-menu'>Menu</div><article class='post share-enabled no-comments'><p>{story}</p></article>"
+    widget = f"<body><div class='widget'><p>{story}</p><div class='ad'>Buy</div></div><p>Imprint</p>"
+    usual = f"<body><div class='text'>{story}</div><div class='more'>Teaser.</div>"
+    rare = f"<body><div class='text'>Teaser.</div><div class='long-read'>{story}</div>"
+    linked = f"<body><article><h1>Head</h1><p><a href='/x'>A paragraph that is a link</a></p><div class='content'>{story}</div></article>"
+    form = f"<body><form><div class='page'><p>{story}</p></div></form>"
+    sources = [("a", named), ("b", widget), *[("c", usual)] * 5, ("c", rare), ("d", linked), ("e", form)]
+    table = spark.createDataFrame([(k, f"http://{host}.example/{k}", html) for k, (host, html) in enumerate(sources)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in pages.main_text(table).collect()}
+    assert got[7].endswith(story) and got[8] == f"Head\nA paragraph that is a link\n{story}"
+    assert got[0] == got[9] == story and got[1].startswith(story) and "Buy" not in got[1] and all(story in got[k] for k in range(2, 7))
+
+
+def test_unclosed_elements_take_no_more_than_their_length():
+    page = pages.parse("<div class='a'>x" * 60_000 + "</section>" * 60_000)
+    assert len(page.blocks) == 60_000 and max(map(len, page.paths)) <= 16
+
+
 def test_url_parts_and_longest_rule(spark):
     rows = [("https://Blog.Example.ORG/es/5?x=1", "blog.example.org", "/es/5", "example.org/es/", "block"), ("http://a.org/de#t", "a.org", "/de", "org/", "allow"),
             ("http://borg/x", "borg", "/x", None, None), ("nothing", "", "", None, None), (None, "", "", None, None)]
