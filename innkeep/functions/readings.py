@@ -20,9 +20,15 @@ def accepted(status: Column | str, ok: int = OK_STATUS) -> Column:
 
 
 def temperature(body: Column | str) -> Column:
-    """``main.temp`` as a double; NULL when missing, null, quoted, NaN or the body is malformed."""
+    """``main.temp`` as a double; NULL when missing, null, quoted, NaN or the body isn't valid JSON.
+
+    Spark's parser stops after the first complete value. As the only element of an array, a body with
+    anything behind that value is malformed too.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    t = F.from_json(b, _BODY, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}).getField("main").getField("temp")
+    parsed = F.from_json(F.concat(F.lit("["), b, F.lit("]")), T.ArrayType(_BODY), {
+        "mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+    t = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)).getField("main").getField("temp"))
     return F.nanvl(t, F.lit(None).cast("double"))
 
 

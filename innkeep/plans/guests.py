@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions.text import fold
+from innkeep.operators.asof import as_of_join
 from innkeep.operators.dedup import latest_per_key
 from innkeep.operators.merge import merge_latest, read_merged
 from innkeep.plans.bookings import current_bookings
@@ -62,20 +63,15 @@ def guest_rows_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def bookings_guest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current booking with the guest version valid when the booking landed.
 
-    An as-of join: the version with ``valid_from <= ingested_at < valid_to`` (open-ended for
-    the current version). Versions per guest are few, so it is an equi-join on client_id
-    followed by the interval condition; bookings with no valid version keep NULL guest fields.
+    The version is the latest one with ``updated_at`` not after ``ingested_at``; bookings without one
+    keep NULL guest fields. Guests with very many bookings and versions are spread over tasks.
     """
     bookings = read_table(spark, data_dir, "bookings")
     cur = current_bookings(bookings.select("booking_id", "ingested_at", "client_id", "hotel_id", "room_type"))
-    versions = history(_guests(spark, data_dir)).select(
-        "client_id", "valid_from", "valid_to", F.col("age").alias("guest_age"),
-        F.col("name").alias("guest_name"), F.col("type").alias("guest_type"))
-    cond = ((cur.client_id == versions.client_id) & (versions.valid_from <= cur.ingested_at)
-            & (versions.valid_to.isNull() | (cur.ingested_at < versions.valid_to)))
-    return cur.join(versions, cond, "left").select(
-        cur.booking_id, cur.client_id, cur.ingested_at, cur.hotel_id, cur.room_type,
-        "valid_from", "guest_age", "guest_name", "guest_type")
+    versions = _guests(spark, data_dir).select("client_id", F.col("updated_at").alias("valid_from"), F.col("age").alias("guest_age"),
+                                               F.col("name").alias("guest_name"), F.col("type").alias("guest_type"))
+    found = as_of_join(cur, versions, "client_id", "ingested_at", "valid_from", ["valid_from", "guest_age", "guest_name", "guest_type"])
+    return found.select("booking_id", "client_id", "ingested_at", "hotel_id", "room_type", "valid_from", "guest_age", "guest_name", "guest_type")
 
 
 CURRENT_GUESTS_SQL = """SELECT * FROM guests

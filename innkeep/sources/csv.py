@@ -17,6 +17,7 @@ from innkeep.sources.store import check_replaceable, replace_table
 
 ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CORRUPT = "_corrupt_record"
+NO_TEXT = "\u0001"  # stands for NULL while a line is parsed; text files don't hold it
 
 _COMMON = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -62,9 +63,13 @@ def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 0.
             .option("samplingRatio", sampling_ratio).csv(path))
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Every column as text, named by the header line; values kept verbatim."""
-    return (spark.read.options(**_COMMON).option("inferSchema", "false")
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Every column as text, named by the header line; values kept verbatim.
+
+    An empty field is NULL, an empty one in quotes is empty text. Large files are split among tasks,
+    unless ``multiline`` says that quoted fields hold line breaks.
+    """
+    return (spark.read.options(**_COMMON).option("inferSchema", "false").option("nullValue", NO_TEXT)
             .option("multiLine", str(multiline).lower())
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))

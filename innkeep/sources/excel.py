@@ -290,7 +290,7 @@ def load_inferred(spark: SparkSession, path: str, sheet: str, target: str, first
 
     Columns ``first_column`` to ``last_column`` (both included, from 0) with a name in the first row
     count. All cells decide a column's type: any text cell, or no cell at all, makes it text; whole
-    numbers make it an integer, others a decimal. Numbers in text columns are written without an
+    numbers make it an integer, others a decimal. Integers are stored with all their digits, beyond 38 as text. Numbers in text columns are written without an
     exponent. Returns ``position``, ``col_name``, ``col_type``, ``numbers`` and ``texts`` (cells of
     each kind). A workbook without the sheet, or with a repeated column name, fails the job.
     """
@@ -298,7 +298,8 @@ def load_inferred(spark: SparkSession, path: str, sheet: str, target: str, first
     rows = written(files.mapInArrow(lambda it: _named_cells(it, sheet, first_column, last_column),
                                     "workbook string, header boolean, cells map<string, struct<place: int, text: string, number: boolean>>"), "named_cells")
     cell, whole = F.col("cell"), ~F.col("cell.text").contains(".")
-    kind = F.when((F.col("texts") > 0) | (F.col("numbers") == 0), "text").when(F.col("whole") == F.col("numbers"), "integer").otherwise("decimal")
+    kind = (F.when((F.col("texts") > 0) | (F.col("numbers") == 0), "text")
+            .when(F.col("whole") == F.col("numbers"), F.when(F.col("longest") > 38, "text").otherwise("integer")).otherwise("decimal"))
     found = written(rows.select(F.explode("cells").alias("col_name", "cell")).groupBy("col_name").agg(
         F.min("cell.place").alias("position"), F.count_if(cell["number"]).alias("numbers"),
         F.count_if(~cell["number"]).alias("texts"), F.count_if(cell["number"] & whole).alias("whole"),
@@ -308,7 +309,9 @@ def load_inferred(spark: SparkSession, path: str, sheet: str, target: str, first
         text = F.col("cells")[column["col_name"]]["text"]
         if column["col_type"] == "text":
             return text
-        return text.cast("long" if column["col_type"] == "integer" and column["longest"] <= 18 else "double")
+        if column["col_type"] == "integer":
+            return text.cast("long" if column["longest"] <= 18 else "decimal(38,0)")
+        return text.cast("double")
 
     columns = [typed(c).alias(c["col_name"]) for c in found.orderBy("position", "col_name").collect()]
     replace_table(rows.where("not header").select("workbook", *columns), target)
