@@ -57,10 +57,13 @@ class KeyedTable:
         return self._latest(self.versions())
 
     def matching(self, keys: DataFrame, news: DataFrame | None = None) -> DataFrame:
-        """Current rows of the given keys, as they will be once ``news`` are added."""
-        rows = self.versions(keys)
+        """Current rows of the given keys, as they will be once ``news`` are added.
+
+        ``keys`` may have only some of the key's columns, but all by which rows are dealt into buckets.
+        """
+        rows, on = self.versions(keys), [k for k in self.keys if k in keys.columns]
         rows = rows if news is None else rows.unionByName(news.select(*self.schema.names))
-        return self._latest(rows.join(keys.select(*self.keys).distinct(), self.keys, "left_semi"))
+        return self._latest(rows.join(keys.select(*on).distinct(), on, "left_semi"))
 
     def news(self, batch: DataFrame) -> DataFrame:
         """The batch's latest row per key, where it is newer than the stored one. Rows without a key are left out."""

@@ -9,6 +9,7 @@ the delivery's size, not the store's.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,24 +58,27 @@ class EnrichedBookings:
         The enriched rows are stored before the feeds. If the job stops in between, the same delivery
         still counts as new and is worked out again, with the same result.
         """
-        news = {name: self.feeds[name].news(delivered[name] if name in delivered else self.spark.createDataFrame([], SCHEMAS[name])) for name in FEEDS}
-        affected = news["bookings"].select("booking_id")
-        for key, name in (("client_id", "guests"), ("hotel_id", "hotels")):
-            affected = affected.union(self._bookings_of(key, news[name]))
-        affected = written(affected.distinct(), "affected")
-        bookings = written(self.feeds["bookings"].matching(affected, news["bookings"]), "affected_bookings")
-        rows = enrich(bookings, self.feeds["guests"].matching(bookings.where("client_id is not null"), news["guests"]),
-                      self.feeds["hotels"].matching(bookings.where("hotel_id is not null"), news["hotels"]))
+        news = {name: self.feeds[name].news(rows) for name, rows in delivered.items()}
+        news = {name: rows for name, rows in news.items() if not rows.isEmpty()}
+        if not news:
+            return
+        affected = [news["bookings"].select("booking_id")] if "bookings" in news else []
+        affected += [self._bookings_of(key, news[name]) for key, name in (("client_id", "guests"), ("hotel_id", "hotels")) if name in news]
+        affected = written(reduce(DataFrame.union, affected).distinct(), "affected")
+        bookings = written(self.feeds["bookings"].matching(affected, news.get("bookings")), "affected_bookings")
+        rows = enrich(bookings, self.feeds["guests"].matching(bookings.where("client_id is not null"), news.get("guests")),
+                      self.feeds["hotels"].matching(bookings.where("hotel_id is not null"), news.get("hotels")))
         rows = written(rows, "enriched")
         before = self.enriched.matching(affected).where("not gone").select("booking_id")
         gone = before.join(rows, "booking_id", "left_anti").withColumn("gone", F.lit(True))
         number = (self.enriched.versions().agg(F.max("delivery")).first()[0] or 0) + 1
         self.enriched.add(written(rows.withColumn("gone", F.lit(False)).unionByName(gone, allowMissingColumns=True)
                                   .withColumn("delivery", F.lit(number).cast("long")).select(*_ENRICHED.names), "changes"))
-        for key, index in self.bookings_of.items():
-            index.add(index.news(news["bookings"].select(key, "booking_id")))
-        for name in FEEDS:
-            self.feeds[name].add(news[name])
+        if "bookings" in news:
+            for key, index in self.bookings_of.items():
+                index.add(index.news(news["bookings"].select(key, "booking_id")))
+        for name, rows in news.items():
+            self.feeds[name].add(rows)
 
     def _bookings_of(self, key: str, owners: DataFrame) -> DataFrame:
         """Bookings that have, or once had, one of these guests or hotels."""

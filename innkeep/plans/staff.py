@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.operators.dependencies import find_dependencies
 from innkeep.session import fresh_dir
 from innkeep.sources.store import replace_table
 from innkeep.sources.tables import read_table
@@ -62,6 +63,16 @@ def staff_dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame
     return dependency_violations(read_table(spark, data_dir, "staff_assignments"))
 
 
+def staff_dependency_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the sheet that determine others, despite gaps and typing errors in up to 2 % of its rows.
+
+    ``operators.dependencies.third_normal_form`` tells the relations that follow.
+    """
+    found = find_dependencies(read_table(spark, data_dir, "staff_assignments"))
+    return spark.createDataFrame([(",".join(names), column, n) for (names, column), n in found.items()],
+                                 "determinant string, dependent string, exceptions long")
+
+
 STAFF_EMPLOYEES_2NF_SQL = "SELECT DISTINCT employee_id, name, age, city FROM staff_assignments"
 STAFF_EMPLOYEE_JOBS_2NF_SQL = "SELECT DISTINCT employee_id, job_id, job_title FROM staff_assignments"
 STAFF_JOBS_3NF_SQL = "SELECT DISTINCT job_id, job_title FROM staff_assignments"

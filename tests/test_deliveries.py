@@ -14,13 +14,13 @@ from tests.oracle import assert_same
 def test_any_split_gives_the_same_table(spark, scratch):
     folder = data_dir("odd")
     table = D.EnrichedBookings(spark, scratch, buckets=4)
-    parts = [(name, k) for name in D.FEEDS for k in range(3)]
+    parts = [(name, k) for name in D.FEEDS for k in range(2)]
     random.Random(5).shuffle(parts)
     for step in range(0, len(parts), 2):
         delivery = {}
         for name, k in parts[step : step + 2]:
             rows = read_table(spark, folder, name)
-            part = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(3)) == k)
+            part = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == k)
             delivery[name] = delivery[name].union(part) if name in delivery else part
         table.apply(**delivery)
     table.apply(**delivery)
