@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from innkeep.session import shared_dir
+from innkeep.sources.store import written
 
 
 def ordered_join(order: Sequence[str], entry: Column, sep: str) -> Column:
@@ -30,13 +30,12 @@ def even_slices(df: DataFrame, key: Sequence[str], order: Sequence[str], slices:
     """Add ``_slice``: consecutive parts of about equally many rows, in order of key and ``order``.
 
     Spark's range partitioning samples the rows, so a key with many rows is cut by row count,
-    however close together its events lie. The result is checkpointed: every later step sees
+    however close together its events lie. The result is stored: every later step sees
     the same slices.
     """
-    shared_dir(df.sparkSession)
     columns = [F.col(c).asc_nulls_first() for c in (*key, *order)]
     ranged = df.repartitionByRange(slices, *columns) if slices else df.repartitionByRange(*columns)
-    return ranged.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    return written(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
 
 
 def with_next(df: DataFrame, key: Sequence[str], order: Sequence[str], time_col: str,
