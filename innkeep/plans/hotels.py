@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innkeep.functions.dates import utc_date
 from innkeep.functions.text import squash
 from innkeep.operators.components import connected_components
+from innkeep.operators.rolling import read_days, rolling_distinct, store_days
 from innkeep.plans.bookings import CURRENT_BOOKINGS_SQL, current_bookings
+from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.tables import read_table
 
 
@@ -57,6 +62,22 @@ def hotel_shared_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_guests(current_bookings(bookings))
 
 
+def hotel_guests_rolling(spark: SparkSession, data_dir: str, target: str | None = None, day: dt.date | None = None, days: int = 30) -> DataFrame:
+    """Estimated guests per hotel over the last ``days`` days, for every day on which messages of the hotel landed.
+
+    Stores a summary per hotel and day in ``target``. With ``day`` only that day's messages are read and added to
+    the days already stored.
+    """
+    use_utc(spark)
+    target = target or fresh_dir(spark, "guests_by_day")
+    bookings = read_table(spark, data_dir, "bookings").select("hotel_id", "client_id", "ingested_at")
+    if day is not None:
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        bookings = bookings.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + dt.timedelta(days=1)))
+    store_days(bookings, "hotel_id", utc_date("ingested_at"), "client_id", target)
+    return rolling_distinct(read_days(spark, target, "hotel_id"), "hotel_id", days).withColumnRenamed("distinct", f"guests_{days}d")
+
+
 HOTEL_SHARED_GUESTS_SQL = f"""
 WITH known AS (SELECT DISTINCT hotel_id, client_id FROM ({CURRENT_BOOKINGS_SQL}) WHERE hotel_id IS NOT NULL AND client_id IS NOT NULL),
      guests AS (SELECT hotel_id, count(*) AS n FROM known GROUP BY 1),

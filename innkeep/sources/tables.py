@@ -55,6 +55,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Messages of the hotel desks arrive as a stream of their own.
+BOOKING_MESSAGES = _schema(("message_id", _L), ("hotel_id", _L), ("stay_date", T.DateType()), ("booked_at", _TS), ("landed_at", _TS))
+
 RAW_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
 
