@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm.texts import LETTERS, Words, as_bytes, chunks, map_chunks, read, split_words
@@ -30,6 +30,18 @@ LEAST_TERMS = 8  # unless it is among so many rarest words of an item's passage
 FOUND = "doc_id long, item_id long, overlap double"
 
 
+# Characters that split words in other alphabets: punctuation, and scripts that don't put spaces between words.
+MARKS = r"[\p{P}\p{S}\p{Z}&&[^\x00-\x7F]]"
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def _plain(column: str) -> Column:
+    """Lower case, with marks beyond ASCII as spaces; a character of an unspaced script is a word."""
+    text = F.lower(column)
+    split = F.regexp_replace(F.regexp_replace(text, MARKS, " "), f"({UNSPACED})", " $1 ")
+    return F.when(text.rlike(f"{MARKS}|{UNSPACED}"), split).otherwise(text).alias(column)
+
+
 class Space(NamedTuple):
     place: np.ndarray  # word bucket to term number, -1 for words left out
     vectors: np.ndarray  # weighted terms in the latent space
@@ -161,8 +173,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45, copi
     benchmark is the query set: it is read whole, cut into passages as long as those of the documents, and
     compared in blocks, each a pass over all documents.
     """
-    docs = docs.select("doc_id", F.lower("text").alias("text"))
-    items = benchmark.select("item_id", F.lower("text").alias("text"), *([F.lower("answer").alias("answer")] if "answer" in benchmark.columns else [])).orderBy("item_id").toArrow()
+    docs = docs.select("doc_id", _plain("text"))
+    items = benchmark.select("item_id", _plain("text"), *([_plain("answer")] if "answer" in benchmark.columns else [])).orderBy("item_id").toArrow()
     words = split_words([t or b"" for t in items["text"].cast(pa.binary()).to_pylist()], LETTERS)
     sizes = np.diff(words.first).tolist()
     pieces = [(k, start) for k, size in enumerate(sizes) if size for start in piece_starts(size)]

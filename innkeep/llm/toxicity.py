@@ -20,6 +20,8 @@ BUCKET_BITS = 20
 TRAINING_ROWS = 20_000  # labelled texts that a model is fitted on, at most
 TERMS = 1024  # terms that tell the labels apart best, of those
 SIGNIFICANT = 15  # whose chi-square statistic is above this
+PAIR_TERMS = 1024  # most frequent terms, which are also judged by their pairs:
+PAIR_GAIN = 40  # two that meet must tell more than twice what either does alone, by so much
 FACTORS = 4
 
 
@@ -50,6 +52,33 @@ def _scores(machine: Machine, row: np.ndarray, term: np.ndarray, rows: int) -> n
     return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def _evidence(held, held_toxic, texts: int, toxic: int):
+    """Chi-square statistic of terms, or pairs, that so many texts and toxic texts hold; for columns and arrays."""
+    split = held_toxic / toxic - (held - held_toxic) / (texts - toxic)
+    share = held / texts
+    return toxic * (texts - toxic) / texts * split**2 / (share * (1 - share) + 1 / texts)
+
+
+def _telling_pairs(labelled: DataFrame, texts: int, toxic: int) -> list[int]:
+    """Terms that say little alone but much together with another one."""
+    usual = (labelled.select(F.explode("terms").alias("term")).groupBy("term").count()
+             .orderBy(F.desc("count"), "term").limit(PAIR_TERMS).select("term").collect())
+    usual = np.sort([r.term for r in usual])
+    meet = np.zeros((2, len(usual), len(usual)), np.float32)
+    rows = labelled.select("label", F.array_intersect("terms", F.lit(usual.tolist())).alias("terms")).toArrow()
+    for batch in rows.to_batches(max_chunksize=2000):
+        held = np.zeros((batch.num_rows, len(usual)), np.float32)
+        sizes = np.diff(batch["terms"].offsets.to_numpy())
+        held[np.repeat(np.arange(batch.num_rows), sizes), np.searchsorted(usual, batch["terms"].flatten().to_numpy())] = 1
+        toxic_ones = held[batch["label"].to_numpy() == 1]
+        meet += held.T @ held, toxic_ones.T @ toxic_ones
+    told = _evidence(*meet.astype(float), texts, toxic)
+    alone = np.diag(told)
+    first, second = np.nonzero(np.triu(told > 2 * np.maximum(alone, alone[:, None]) + PAIR_GAIN, 1))
+    best = np.argsort(-told[first, second], kind="stable")[: TERMS // 4]
+    return usual[np.union1d(first[best], second[best])].tolist()
+
+
 def _fit(place: np.ndarray, row: np.ndarray, term: np.ndarray, labels: np.ndarray, steps: int = 300) -> Machine:
     """Logistic loss with a small penalty on all parameters, by Adam steps over all rows."""
     n, size = len(labels), int(place.max()) + 1
@@ -72,9 +101,9 @@ def _fit(place: np.ndarray, row: np.ndarray, term: np.ndarray, labels: np.ndarra
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Machine:
     """Fit a machine on the texts whose ``doc_id`` has a label of 0 or 1.
 
-    At most TRAINING_ROWS labelled texts are used, chosen by a hash of their id. Terms are counted
-    and chosen in Spark; the fit itself sees only the chosen terms of those texts. Without labels
-    every text scores one half.
+    At most TRAINING_ROWS labelled texts are used, chosen by a hash of their id. Terms are chosen by what
+    they tell alone, or together with another one; the fit itself sees only the chosen terms of those texts.
+    Without labels every text scores one half.
     """
     sample = (labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
@@ -91,13 +120,10 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Machine:
     place = np.full(1 << BUCKET_BITS, -1, np.int16)
     if not texts or toxic in (0, texts):
         return Machine(place, 0.0 if not texts else (3.0 if toxic else -3.0), np.zeros(1), np.zeros((1, FACTORS)))
-    split = F.sum("label") / toxic - F.sum(1 - F.col("label")) / (texts - toxic)
-    share = F.count("*") / texts
-    chi_square = toxic * (texts - toxic) / texts * split * split / (share * (1 - share) + 1 / texts)
     best = (labelled.select("label", F.explode("terms").alias("term")).groupBy("term")
-            .agg(chi_square.alias("evidence")).where(F.col("evidence") > SIGNIFICANT)
+            .agg(_evidence(F.count("*"), F.sum("label"), texts, toxic).alias("evidence")).where(F.col("evidence") > SIGNIFICANT)
             .orderBy(F.desc("evidence"), "term").limit(TERMS).select("term"))
-    chosen = np.sort([r.term for r in best.collect()])
+    chosen = np.array(sorted({r.term for r in best.collect()}.union(_telling_pairs(labelled, texts, toxic))), np.int64)
     if not len(chosen):
         return Machine(place, float(np.log(toxic / (texts - toxic))), np.zeros(1), np.zeros((1, FACTORS)))
     place[chosen] = np.arange(len(chosen))
@@ -120,8 +146,9 @@ def score(docs: DataFrame, machine: Machine, cut: float = 0.7) -> DataFrame:
         machine = shared.value
         owner, bucket = _terms(as_bytes(rows["text"]))
         term = machine.place[bucket].astype(np.int64)
-        pairs = np.unique((owner * TERMS + term)[term >= 0])
-        found = _scores(machine, pairs // TERMS, pairs % TERMS, rows.num_rows)
+        size = len(machine.weights)
+        pairs = np.unique((owner * size + term)[term >= 0])
+        found = _scores(machine, pairs // size, pairs % size, rows.num_rows)
         return {"doc_id": rows["doc_id"], "score": found, "predicted": (found >= cut).astype(np.int32)}
 
     return map_chunks(docs.select("doc_id", "text"), "text", scores, "doc_id long, score double, predicted int")

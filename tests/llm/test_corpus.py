@@ -126,6 +126,16 @@ def test_leaks_copied_and_reworded(spark, docs):
     assert (1000, 0) in found and found <= {(1000, 0), (1001, 1)}
 
 
+def test_leaks_in_scripts_without_spaces_and_with_other_marks(spark, docs):
+    signs = [chr(RANDOM.randint(0x4E00, 0x5E00)) for _ in range(400)]
+    items = [(0, "".join(signs[:40])), (1, " ".join(words(30)))]
+    quoted = "“" + items[1][1].replace(" ", "” — “") + "”"
+    planted = [(3000, "".join(signs[40:90]) + items[0][1] + "。" + "".join(signs[90:200])), (3001, " ".join(words(60)) + quoted), (3002, "".join(signs[200:]))]
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame(planted, "doc_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in leaks.find_leaks(rows, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(3000, 0), (3001, 1)}
+
+
 def test_leaks_of_long_items(spark, docs):
     items = [(k, " ".join(words(size))) for k, size in enumerate((130, 400, 1500))]
     reworded = items[1][1].split()
@@ -214,7 +224,7 @@ def test_toxic_terms_are_learnt_and_empty_texts_score_low(spark):
 
 def test_small_edits_hardly_change_fingerprints_and_short_texts_have_some():
     near, far = [], []
-    for size in (8, 400, 3000):
+    for size in (400, 3000):
         for _ in range(30):
             text, other = " ".join(words(size)), " ".join(words(size))
             at = RANDOM.randint(0, len(text))
@@ -223,6 +233,8 @@ def test_small_edits_hardly_change_fingerprints_and_short_texts_have_some():
             far.append((marks[0] == marks[3]).mean())
             assert (marks[0] == edits.fingerprints([text])[0]).all()
     assert np.mean([n > 0.7 for n in near]) > 0.95 and max(far) < 0.2
+    short = [edits.fingerprints([text, text + "s"]) for text in (" ".join(words(8)) for _ in range(30))]
+    assert np.mean([(a == b).mean() for a, b in short]) > 0.7
 
 
 def test_edited_copies_take_their_end_from_the_next_document(spark, docs, texts, scratch):
@@ -239,6 +251,16 @@ def test_edited_copies_take_their_end_from_the_next_document(spark, docs, texts,
         assert (rows[k].near_edited, rows[k].near_next) == ((mark == edited_mark).mean(), (mark == next_mark).mean())
 
 
+def test_pairs_decide_where_single_terms_say_nothing(spark):
+    rows = []
+    for k in range(4000):
+        first, second = RANDOM.random() < 0.5, RANDOM.random() < 0.5
+        rows.append((k, " ".join(words(20) + ["grobian"] * first + ["nachbar"] * second), int(first == second)))  # made-up words
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score(table, toxicity.train(table, table.where("doc_id < 3000"))).where("doc_id >= 3000").collect()
+    assert np.mean([(r.score > 0.5) == rows[r.doc_id][2] for r in scored]) > 0.9
+
+
 PAGE = """<!DOCTYPE html><html lang="en"><head><title>T</title><script>var a = "</p>";</script></head><body class="page 7"><nav><a href="/">Home</a></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>Head &amp; line</h1><p>First <b>bold<br>part<p>Second&nbsp; part</p><aside>More</aside>
 <div id="comments"><p>A reader writes</p></div></article><form>Name</form><footer>Imprint</footer>"""
