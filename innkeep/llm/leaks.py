@@ -9,12 +9,13 @@ must be there too.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm.texts import LETTERS, Words, as_bytes, chunks, map_chunks, read, split_words
@@ -30,16 +31,14 @@ LEAST_TERMS = 8  # unless it is among so many rarest words of an item's passage
 FOUND = "doc_id long, item_id long, overlap double"
 
 
-# Characters that split words in other alphabets: punctuation, and scripts that don't put spaces between words.
-MARKS = r"[\p{P}\p{S}\p{Z}&&[^\x00-\x7F]]"
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# UTF-8 of characters beyond ASCII that split words: marks, and in the group scripts that don't put spaces between words.
+SPLITTING = re.compile(rb"\xC2[\xA0-\xBF]|\xE2[\x80-\xAF][\x80-\xBF]|\xE3\x80[\x80-\xBF]"
+                       rb"|((?:\xE0[\xB8-\xBB]|\xE3[\x81-\xBF]|[\xE4-\xE9][\x80-\xBF]|\xEF[\xBC\xBD])[\x80-\xBF])")
 
 
-def _plain(column: str) -> Column:
-    """Lower case, with marks beyond ASCII as spaces; a character of an unspaced script is a word."""
-    text = F.lower(column)
-    split = F.regexp_replace(F.regexp_replace(text, MARKS, " "), f"({UNSPACED})", " $1 ")
-    return F.when(text.rlike(f"{MARKS}|{UNSPACED}"), split).otherwise(text).alias(column)
+def _words(texts: pa.Array) -> Words:
+    """Words of lower-case texts; a character of an unspaced script is a word of its own."""
+    return split_words([t if t.isascii() else SPLITTING.sub(rb" \1 ", t) for t in as_bytes(texts)], LETTERS)
 
 
 class Space(NamedTuple):
@@ -80,7 +79,7 @@ def _summed(docs: DataFrame, place: np.ndarray, width: int, add) -> np.ndarray:
         total = np.zeros((size, width))
         for batch in batches:
             for rows in chunks(batch, "text"):
-                total += add(split_words(as_bytes(rows["text"]), LETTERS), shared.value)
+                total += add(_words(rows["text"]), shared.value)
         yield pa.RecordBatch.from_pydict({"term": np.arange(size), **dict(zip(names, total.T))})
 
     parts = docs.select("text").mapInArrow(run, "term long, " + ", ".join(f"{n} double" for n in names))
@@ -173,9 +172,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.45, copi
     benchmark is the query set: it is read whole, cut into passages as long as those of the documents, and
     compared in blocks, each a pass over all documents.
     """
-    docs = docs.select("doc_id", _plain("text"))
-    items = benchmark.select("item_id", _plain("text"), *([_plain("answer")] if "answer" in benchmark.columns else [])).orderBy("item_id").toArrow()
-    words = split_words([t or b"" for t in items["text"].cast(pa.binary()).to_pylist()], LETTERS)
+    docs = docs.select("doc_id", F.lower("text").alias("text"))
+    items = benchmark.select("item_id", F.lower("text").alias("text"), *([F.lower("answer").alias("answer")] if "answer" in benchmark.columns else [])).orderBy("item_id").toArrow()
+    words = _words(items["text"].combine_chunks())
     sizes = np.diff(words.first).tolist()
     pieces = [(k, start) for k, size in enumerate(sizes) if size for start in piece_starts(size)]
     blocks = [_find_block(docs, items, words, pieces[first : first + PIECES_AT_ONCE], cosine, copied, reworded)
@@ -201,14 +200,14 @@ def _find_block(docs: DataFrame, items: pa.Table, words: Words, pieces: list[tup
         share[space.place[own], k] = weights / max(weights.sum(), 1e-9)
     telling = [set(sorted(set(t.tolist()), key=lambda w: (-weight_of[w >> 64 - BUCKET_BITS], w))[:TELLING]) for t in texts]
     if "answer" in items.column_names:
-        answers = split_words([t or b"" for t in items["answer"].cast(pa.binary()).to_pylist()], LETTERS)
+        answers = _words(items["answer"].combine_chunks())
         for n, k in enumerate(keep):
             telling[n] = set(answers.codes[answers.first[k] : answers.first[k + 1]].tolist()) or telling[n]
     shared = docs.sparkSession.sparkContext.broadcast((space, ids, [t.tolist() for t in texts], whole, latent, share, telling))
 
     def search(rows: pa.RecordBatch) -> dict:
         space, ids, texts, whole, latent, share, telling = shared.value
-        words = split_words(as_bytes(rows["text"]), LETTERS)
+        words = _words(rows["text"])
         term, start, first, owner = _steps(words, space.place)
         if not len(term):
             return {"doc_id": [], "item_id": [], "overlap": []}

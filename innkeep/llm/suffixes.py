@@ -227,6 +227,5 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing repeated strings of 400 bytes leaves of each document, and how many of its words lie in repeated passages."""
-    docs = read(spark, data_dir, "documents")
-    return measure_repeats(docs).join(repeated_words(docs), "doc_id", "left").na.fill(0, ["n_repeated_words"])
+    """What removing repeated strings of 400 bytes leaves of each document."""
+    return measure_repeats(read(spark, data_dir, "documents"))

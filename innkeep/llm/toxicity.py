@@ -20,7 +20,7 @@ BUCKET_BITS = 20
 TRAINING_ROWS = 20_000  # labelled texts that a model is fitted on, at most
 TERMS = 1024  # terms that tell the labels apart best, of those
 SIGNIFICANT = 15  # whose chi-square statistic is above this
-PAIR_TERMS = 1024  # most frequent terms, which are also judged by their pairs:
+PAIR_TERMS = 512  # most frequent terms, which are also judged by their pairs:
 PAIR_GAIN = 40  # two that meet must tell more than twice what either does alone, by so much
 FACTORS = 4
 
