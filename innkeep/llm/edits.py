@@ -27,7 +27,7 @@ KINDS, PERIOD = 64, 1024  # characters count by kind, random bits repeat after s
 GROUP = 6  # characters that decide whether a piece ends after them
 PIECE = 64  # one group in so many does
 LONGEST = 1024  # characters of a piece at most
-GROUP_CHARS = 4_000_000  # texts walked side by side
+GROUP_CHARS = 500_000  # texts walked side by side
 BANDS = 16
 
 _bits = (mix(np.arange(KINDS * PERIOD, dtype=np.uint64) + np.uint64(77)) & np.uint64(1)).reshape(KINDS, PERIOD)
@@ -38,19 +38,20 @@ for _ in range(40):
 STAY = STAY.ravel()
 
 
-def _group_codes(codes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every character with the ``size`` - 1 after it; the last ones of the array wrap around."""
-    total = np.zeros(len(codes), np.uint64)
-    for k in range(size):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + np.roll(codes, -k).astype(np.uint64) + np.uint64(1)
-    return mix(total)
+def _group_codes(codes: np.ndarray) -> np.ndarray:
+    """Hash of every character with the five after it."""
+    wide = np.zeros(len(codes) + GROUP, np.uint32)
+    wide[: len(codes)] = codes
+    pairs = wide[:-1] * np.uint32(0x9E3779B1) + wide[1:]
+    n = len(codes)
+    return (pairs[:n] * np.uint32(0x85EBCA6B) + pairs[2 : n + 2] * np.uint32(0xC2B2AE35) + pairs[4 : n + 4]) * np.uint32(0x27D4EB2F)
 
 
 def _pieces(codes: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and name of every piece; a text without any group that ends a piece still has one."""
-    group = _group_codes(codes, GROUP)
-    start = np.flatnonzero(group % np.uint64(PIECE) == 0) + GROUP
-    name = group[start - GROUP]
+    group = _group_codes(codes)
+    start = np.flatnonzero(group < (1 << 32) // PIECE) + GROUP
+    name = group[start - GROUP].astype(np.uint64)
     inside = start < len(codes)
     start, name = start[inside], name[inside]
     owner = np.searchsorted(first, start, "right") - 1
