@@ -74,6 +74,10 @@ class KeyedTable:
         return written(newest.join(seen, self.keys, "left").where(F.col("_seen").isNull() | (F.struct(*self.order) > F.col("_seen")))
                        .select(*self.schema.names), "news")
 
+    def merge(self, batch: DataFrame) -> None:
+        """Take in a batch: per key the greatest row in order survives, so a repeated batch changes nothing."""
+        self.add(self.news(batch))
+
     def add(self, news: DataFrame) -> None:
         """Store rows that ``news`` returned; buckets in which superseded rows now outweigh are written anew."""
         touched = self._touched(news)

@@ -22,7 +22,7 @@ from innkeep.functions.money import is_known_currency, to_eur
 from innkeep.operators.census import null_census, null_counts_wide
 from innkeep.operators.dedup import last_in_order, latest_per_key
 from innkeep.operators.joins import star_join
-from innkeep.operators.merge import merge_latest, read_merged
+from innkeep.operators.keyed import KeyedTable
 from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.csv import read_csv_declared
 from innkeep.sources.store import replace_table
@@ -143,10 +143,11 @@ def bookings_upsert(spark: SparkSession, data_dir: str, target: str | None = Non
     use_utc(spark)
     target = target or fresh_dir(spark, "current_bookings")
     feed = read_table(spark, data_dir, "bookings")
+    table = KeyedTable(spark, target, SCHEMAS["bookings"], ["booking_id"], ["ingested_at"])
     for lo, hi in _time_slices(feed, "ingested_at", batches):
         part = feed if lo is None else feed.where((F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi))
-        merge_latest(target, part, ["booking_id"], "ingested_at")
-    return read_merged(spark, target, SCHEMAS["bookings"], ["booking_id"], "ingested_at")
+        table.merge(part)
+    return table.current()
 
 
 def _time_slices(df: DataFrame, col: str, n: int):

@@ -69,7 +69,8 @@ class EnrichedBookings:
         rows = enrich(bookings, self.feeds["guests"].matching(bookings.where("client_id is not null"), news.get("guests")),
                       self.feeds["hotels"].matching(bookings.where("hotel_id is not null"), news.get("hotels")))
         rows = written(rows, "enriched")
-        before = self.enriched.matching(affected).where("not gone").select("booking_id")
+        # Bookings of erased guests have no client_id; they stay as they were.
+        before = self.enriched.matching(affected).where("not gone and client_id is not null").select("booking_id")
         gone = before.join(rows, "booking_id", "left_anti").withColumn("gone", F.lit(True))
         number = (self.enriched.versions().agg(F.max("delivery")).first()[0] or 0) + 1
         self.enriched.add(written(rows.withColumn("gone", F.lit(False)).unionByName(gone, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from innkeep.functions.text import fold
 from innkeep.operators.asof import as_of_join
 from innkeep.operators.dedup import latest_per_key
-from innkeep.operators.merge import merge_latest, read_merged
+from innkeep.operators.keyed import KeyedTable
 from innkeep.plans.bookings import current_bookings
 from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.store import replace_table
@@ -31,8 +31,9 @@ def current_guests(guests: DataFrame) -> DataFrame:
 def guests_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the guest file into the current-guests table; newer ``updated_at`` wins."""
     target = target or fresh_dir(spark, "current_guests")
-    merge_latest(target, _guests(spark, data_dir), ["client_id"], "updated_at")
-    return read_merged(spark, target, SCHEMAS["guests"], ["client_id"], "updated_at")
+    table = KeyedTable(spark, target, SCHEMAS["guests"], ["client_id"], ["updated_at"])
+    table.merge(_guests(spark, data_dir))
+    return table.current()
 
 
 def history(guests: DataFrame) -> DataFrame:

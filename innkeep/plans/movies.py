@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.bands import CATALOGUE_AXES, LENGTH_BANDS, RATE_BANDS, YEAR_BANDS, Band
 from innkeep.operators.dedup import latest_per_key
-from innkeep.operators.merge import merge_latest, read_merged
+from innkeep.operators.keyed import KeyedTable
 from innkeep.operators.ranges import bucket_sizes, read_partitioned, read_value_range, write_partitioned
 from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.jdbc import nan_to_null, quoted, read_query, write_table
@@ -110,8 +110,9 @@ def current_movies(movies: DataFrame) -> DataFrame:
 def movies_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge all batches into the current-catalogue table; a later load of a movie wins."""
     target = target or fresh_dir(spark, "current_movies")
-    merge_latest(target, _movies(spark, data_dir), ["movie_id"], "loaded_at")
-    return read_merged(spark, target, SCHEMAS["movies"], ["movie_id"], "loaded_at")
+    table = KeyedTable(spark, target, SCHEMAS["movies"], ["movie_id"], ["loaded_at"])
+    table.merge(_movies(spark, data_dir))
+    return table.current()
 
 
 def director_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from innkeep.operators.keyed import KeyedTable
 from innkeep.operators.merge import merge_latest, read_merged
 from innkeep.plans.tickets import KEY, ORDER, status_history
 from innkeep.session import use_utc
@@ -13,7 +14,6 @@ from innkeep.sources.store import replace_table
 from innkeep.sources.tables import SCHEMAS
 from innkeep.streaming.common import read_landing, run_until_caught_up
 
-CURRENT_SCHEMA = T.StructType([f for f in SCHEMAS["ticket_log"].fields])
 BUCKET = "key_bucket"
 HISTORY_SCHEMA = T.StructType([T.StructField("ticket_id", T.LongType()), T.StructField("status_list", T.StringType()),
                                T.StructField("batch_id", T.LongType())])
@@ -30,12 +30,13 @@ def ticket_current_status_stream(spark: SparkSession, source: str, target: str,
     use_utc(spark)
     log = read_landing(spark, source, SCHEMAS["ticket_log"], files_per_batch).where(F.col("status_time").isNotNull())
 
+    table = KeyedTable(spark, target, SCHEMAS["ticket_log"], KEY, ORDER)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(target, batch, KEY, ORDER)
+        table.merge(batch)
 
     run_until_caught_up(log.writeStream.foreachBatch(upsert), checkpoint)
-    cur = read_merged(spark, target, CURRENT_SCHEMA, KEY, ORDER)
-    return cur.select("ticket_id", F.timestamp_seconds("status_time").alias("status_at"), "status", "team", "assignee")
+    return table.current().select("ticket_id", F.timestamp_seconds("status_time").alias("status_at"), "status", "team", "assignee")
 
 
 def ticket_history_incremental(spark: SparkSession, source: str, log_store: str, target: str, checkpoint: str,
