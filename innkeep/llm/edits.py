@@ -29,6 +29,8 @@ PIECE = 64  # one group in so many does
 LONGEST = 1024  # characters of a piece at most
 GROUP_CHARS = 500_000  # texts walked side by side
 BANDS = 16
+BLOCK = 8_192  # texts of a band that a task compares with as many others
+LEAST_ALIKE = 0.2  # share of equal places below which two texts aren't compared
 
 _bits = (mix(np.arange(KINDS * PERIOD, dtype=np.uint64) + np.uint64(77)) & np.uint64(1)).reshape(KINDS, PERIOD)
 STAY = np.ones((KINDS, PERIOD), np.int64)  # output places that a character fills when the walk reaches it
@@ -149,25 +151,58 @@ def document_fingerprints(docs: DataFrame) -> DataFrame:
     return _mapped(docs.select("doc_id", "text"), each, "doc_id long, fingerprint string")
 
 
+def _likely(table: pa.Table) -> pa.Table:
+    """Pairs of a band's outsiders and texts of other groups that may be near by length and fingerprint."""
+    ids, roots, sizes, outside, edits = (table[c].to_numpy() for c in ("a", "root", "size", "outside", "edits"))
+    marks = np.frombuffer(bytes.fromhex("".join(table["fingerprint"].to_pylist())), np.uint8).reshape(-1, SLOTS)
+    found = [np.zeros((2, 0), np.int64)]
+    for k in np.flatnonzero(outside):
+        other = np.flatnonzero(~outside & (roots != roots[k]) & (np.abs(sizes - sizes[k]) <= np.maximum(sizes, sizes[k]) * edits))
+        other = other[(marks[other] == marks[k]).mean(axis=1) >= LEAST_ALIKE]
+        found.append(np.stack([np.full(len(other), ids[k]), ids[other]]))
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
 def edit_groups(docs: DataFrame, edits: float = 0.1) -> DataFrame:
     """Group texts of which at most the share ``edits`` of characters differs: ``doc_id``, ``group_id``.
 
-    Equal fingerprints count once. Texts that agree in one of 16 bands of four sampled places are
-    compared with the band's first text, by edit distance. Empty texts stay alone.
+    Equal fingerprints that belong to equal texts count once. Texts that agree in one of 16 bands of four
+    sampled places are compared with the band's first text, by edit distance. Where that leaves a band in
+    several groups, texts outside its largest one are compared with all others of the band whose length and
+    fingerprint (a fifth of its places) allow it, in blocks of bounded size. Empty texts stay alone.
     """
-    marked = stored(document_fingerprints(docs.where(F.length("text") > 0)), "fingerprints")
-    kinds = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("a"))
+    docs = docs.select("doc_id", "text")
+    sizes = docs.where(F.length("text") > 0).select("doc_id", F.length("text").alias("size"), F.xxhash64("text").alias("digest"))
+    marked = stored(document_fingerprints(docs).join(sizes, "doc_id"), "fingerprints")
+    kinds = stored(marked.groupBy("fingerprint", "digest", "size").agg(F.min("doc_id").alias("a")), "kinds")
+    same = marked.join(kinds, ["fingerprint", "digest", "size"]).where("doc_id <> a").select("a", F.col("doc_id").alias("b"))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        a, b = (docs.select(F.col("doc_id").alias(k), F.col("text").alias(f"{k}_text")) for k in ("a", "b"))
+        limit = F.floor(F.greatest(F.length("a_text"), F.length("b_text")) * edits).cast("int")
+        return (pairs.join(a, "a").join(b, "b").withColumn("limit", limit)
+                .where(F.expr("levenshtein(a_text, b_text, limit) >= 0")).select("a", "b"))
+
     width = 2 * SLOTS // BANDS
     bands = F.explode(F.array(*(F.concat(F.lit(f"{k}:"), F.substring("fingerprint", k * width + 1, width)) for k in range(BANDS))))
     banded = kinds.select("a", bands.alias("band"))
     firsts = banded.groupBy("band").agg(F.min("a").alias("b"))
-    pairs = banded.join(firsts, "band").where("a <> b").select("a", "b").distinct()
-    a, b = (docs.select(F.col("doc_id").alias(k), F.col("text").alias(f"{k}_text")) for k in ("a", "b"))
-    limit = F.floor(F.greatest(F.length("a_text"), F.length("b_text")) * edits).cast("int")
-    near = (pairs.join(a, "a").join(b, "b").withColumn("limit", limit)
-            .where(F.expr("levenshtein(a_text, b_text, limit) >= 0")).select("a", "b"))
-    same = marked.join(kinds, "fingerprint").where("doc_id <> a").select("a", F.col("doc_id").alias("b"))
-    roots = smallest_linked(near.union(same)).withColumnRenamed("node", "doc_id")
+    links = stored(near(banded.join(firsts, "band").where("a <> b").select("a", "b").distinct()), "first-links")
+
+    roots = smallest_linked(links).withColumnRenamed("node", "a")
+    placed = stored(banded.join(roots, "a", "left").select("a", "band", F.coalesce("root", "a").alias("root")), "placed")
+    mixed = (placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band")
+             .agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups"),
+                  F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks")).where("groups > 1"))
+    placed = (placed.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("a"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    sides = (placed.withColumns({"outside": F.lit(False), "row": F.col("other"), "column": F.col("own")})
+             .union(placed.where("root <> largest").withColumns({"outside": F.lit(True), "row": F.col("own"), "column": F.col("other")})))
+    likely = (sides.select("a", "band", "root", "outside", "row", "column").join(kinds.select("a", "fingerprint", "size"), "a")
+              .withColumn("edits", F.lit(float(edits))).groupBy("band", "row", "column").applyInArrow(_likely, "a long, b long"))
+    links = links.union(near(stored(likely.distinct(), "likely"))).union(same)
+    roots = smallest_linked(links).withColumnRenamed("node", "doc_id")
     return docs.select("doc_id").join(roots, "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("group_id"))
 
 

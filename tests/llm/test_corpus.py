@@ -237,6 +237,27 @@ def test_small_edits_hardly_change_fingerprints_and_short_texts_have_some():
     assert np.mean([(a == b).mean() for a, b in short]) > 0.7
 
 
+def test_edit_groups_equal_all_pairs(spark, monkeypatch):
+    """Texts with a common opening fall into the same bands though their groups differ."""
+    monkeypatch.setattr(edits, "BLOCK", 5)
+    opening, rows = " ".join(words(60)), [(90, None), (91, ""), (92, ""), (93, "short")]
+    for group in range(8):
+        text = opening + " " + " ".join(words(60))
+        rows += [(10 * copy + group, text[: 450 + copy] + "x" * copy + text[450 + copy :]) for copy in range(4)]
+    rows.append((95, rows[-1][1]))
+    want = {k: k for k, _ in rows}
+    distance = {(r.a, r.b): r.d for r in spark.createDataFrame([(a, s, b, t) for a, s in rows for b, t in rows if s and t and a < b], "a long, s string, b long, t string")
+                .selectExpr("a", "b", "levenshtein(s, t) / greatest(length(s), length(t)) d").collect()}
+    for _ in rows:
+        for (a, b), d in distance.items():
+            if d <= 0.1:
+                want[a] = want[b] = min(want[a], want[b])
+    assert len(set(want.values())) == 12
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'clash' a")
+    assert {r.doc_id: r.group_id for r in edits.edit_groups(docs).collect()} == want
+    assert edits.edit_groups(docs.where("false")).isEmpty()
+
+
 def test_edited_copies_take_their_end_from_the_next_document(spark, docs, texts, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     rows = {r.doc_id: r for r in edits.edited_fingerprints(spark, scratch).collect()}
