@@ -67,6 +67,24 @@ def test_paths_equal_a_count_of_all_subsequences(spark):
     assert paths.frequent_paths(log.where("false")).collect() == []
 
 
+def test_tickets_of_one_path_are_counted_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(paths, "TICKETS_A_TASK", 50)
+    monkeypatch.setattr(paths, "AT_ONCE", 7)
+    # Every ticket starts alike, and the last one is very long.
+    log = spark.range(400).select(
+        F.col("id").alias("ticket_id"), F.explode(F.sequence(F.lit(0), F.when(F.col("id") == 399, 5000).otherwise(2 + F.col("id") % 3))).alias("k"))
+    log = log.select("ticket_id", F.timestamp_seconds("k").alias("status_time"), F.get(F.array(*map(F.lit, "abcd")), F.col("k") % 4).alias("status"),
+                     F.lit(None).cast("string").alias("team"), F.lit(None).cast("string").alias("assignee"), F.timestamp_seconds("k").alias("logged_at"))
+    got = {"".join(s for s in r[:-1] if s): r.tickets for r in paths.frequent_paths(log, percent=20, longest=4).collect()}
+    reached = Counter()
+    for ticket in range(400):
+        route = "abcd" * 5 if ticket == 399 else "abcda"[:3 + ticket % 3]
+        for path in ("".join(p) for n in range(1, 5) for p in itertools.product("abcd", repeat=n)):
+            rest = iter(route)
+            reached[path] += all(status in rest for status in path)
+    assert got == {path: n for path, n in reached.items() if n >= 80}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_bursts_equal_the_whole_table_after_restarts(spark, scratch, folder):
     messages = spark.read.schema(BOOKING_MESSAGES).parquet(table_path(data_dir(folder), "booking_messages"))
