@@ -18,6 +18,7 @@ from innkeep.operators.dedup import latest_per_key
 from innkeep.sources.store import replace_table, written
 
 BUCKET = "key_bucket"
+COMPRESSION = "zstd"
 
 
 class KeyedTable:
@@ -46,7 +47,7 @@ class KeyedTable:
         try:
             rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])).parquet(self.path)
         except AnalysisException:  # nothing stored yet
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).where("false")  # Spark leaves out joins with it
         return (rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))).select(*self.schema.names)
 
     def versions(self, near: DataFrame | None = None) -> DataFrame:
@@ -54,7 +55,13 @@ class KeyedTable:
         return self._stored(None if near is None else self._touched(near))
 
     def current(self) -> DataFrame:
-        return self._latest(self.versions())
+        """The current row of every key. Only keys with superseded rows are compared; the others' rows aren't shuffled."""
+        rows = self.versions()
+        again = written(rows.groupBy(*self.keys).count().where("count > 1").select(*self.keys), "several_versions")
+        if again.isEmpty():
+            return rows
+        return rows.join(again, self.keys, "left_anti").select(*rows.columns).union(
+            self._latest(rows.join(again, self.keys, "left_semi").select(*rows.columns)))
 
     def matching(self, keys: DataFrame, news: DataFrame | None = None) -> DataFrame:
         """Current rows of the given keys, as they will be once ``news`` are added.
@@ -69,24 +76,29 @@ class KeyedTable:
         """The batch's latest row per key, where it is newer than the stored one. Rows without a key are left out."""
         newest = self._latest(batch.select(*self.schema.names).na.drop(subset=self.keys))
         if not self.order:
-            return written(newest.join(self.versions(batch), self.keys, "left_anti"), "news")
+            return written(newest.join(self.versions(batch), self.keys, "left_anti"), "news", COMPRESSION)
         seen = self.versions(batch).groupBy(*self.keys).agg(F.max(F.struct(*self.order)).alias("_seen"))
         return written(newest.join(seen, self.keys, "left").where(F.col("_seen").isNull() | (F.struct(*self.order) > F.col("_seen")))
-                       .select(*self.schema.names), "news")
+                       .select(*self.schema.names), "news", COMPRESSION)
 
     def merge(self, batch: DataFrame) -> None:
         """Take in a batch: per key the greatest row in order survives, so a repeated batch changes nothing."""
         self.add(self.news(batch))
 
     def add(self, news: DataFrame) -> None:
-        """Store rows that ``news`` returned; buckets in which superseded rows now outweigh are written anew."""
+        """Store rows that ``news`` returned; buckets in which superseded rows now outweigh are written anew.
+
+        Every task that reads them adds a file to each bucket, so rows should come from a few large files, as those of ``news`` do.
+        """
         touched = self._touched(news)
         if not touched:
             return
         bucket = self._bucket()
-        news.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(self.path)
-        sizes = (self._stored(touched).groupBy(*self.keys).count().groupBy(bucket.alias(BUCKET))
-                 .agg(F.sum("count").alias("rows"), F.count("*").alias("keys")))
+        news.withColumn(BUCKET, bucket).write.mode("append").partitionBy(BUCKET).parquet(self.path, compression=COMPRESSION)
+        if not self.order:  # no row is ever superseded
+            return
+        sizes = self._stored(touched).groupBy(bucket.alias(BUCKET)).agg(
+            F.count("*").alias("rows"), F.approx_count_distinct(F.xxhash64(*self.keys)).alias("keys"))
         crowded = [r[BUCKET] for r in sizes.where("rows > 2 * keys").collect()]
         if crowded:
             rows = written(self._latest(self._stored(crowded)), "compacted")

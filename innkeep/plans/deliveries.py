@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innkeep.operators.keyed import KeyedTable
+from innkeep.operators.keyed import COMPRESSION, KeyedTable
 from innkeep.plans.bookings import ENRICHED_COLUMNS, enrich
 from innkeep.session import fresh_dir, use_utc
 from innkeep.sources.store import written
@@ -65,16 +65,20 @@ class EnrichedBookings:
         affected = [news["bookings"].select("booking_id")] if "bookings" in news else []
         affected += [self._bookings_of(key, news[name]) for key, name in (("client_id", "guests"), ("hotel_id", "hotels")) if name in news]
         affected = written(reduce(DataFrame.union, affected).distinct(), "affected")
-        bookings = written(self.feeds["bookings"].matching(affected, news.get("bookings")), "affected_bookings")
+        if "bookings" in news:  # newer than the stored ones, which therefore needn't be compared with them
+            others = affected.join(news["bookings"], "booking_id", "left_anti")
+            bookings = written(self.feeds["bookings"].matching(others), "affected_bookings", COMPRESSION).union(news["bookings"])
+        else:
+            bookings = written(self.feeds["bookings"].matching(affected), "affected_bookings", COMPRESSION)
         rows = enrich(bookings, self.feeds["guests"].matching(bookings.where("client_id is not null"), news.get("guests")),
                       self.feeds["hotels"].matching(bookings.where("hotel_id is not null"), news.get("hotels")))
-        rows = written(rows, "enriched")
+        number = F.lit((self.enriched.versions().agg(F.max("delivery")).first()[0] or 0) + 1).cast("long")
+        rows = written(rows.withColumns({"gone": F.lit(False), "delivery": number}).select(*_ENRICHED.names), "enriched", COMPRESSION)
         # Bookings of erased guests have no client_id; they stay as they were.
         before = self.enriched.matching(affected).where("not gone and client_id is not null").select("booking_id")
-        gone = before.join(rows, "booking_id", "left_anti").withColumn("gone", F.lit(True))
-        number = (self.enriched.versions().agg(F.max("delivery")).first()[0] or 0) + 1
-        self.enriched.add(written(rows.withColumn("gone", F.lit(False)).unionByName(gone, allowMissingColumns=True)
-                                  .withColumn("delivery", F.lit(number).cast("long")).select(*_ENRICHED.names), "changes"))
+        gone = before.join(rows, "booking_id", "left_anti").withColumns({"gone": F.lit(True), "delivery": number})
+        gone = written(rows.where("false").unionByName(gone, allowMissingColumns=True), "gone")
+        self.enriched.add(rows.union(gone))
         if "bookings" in news:
             for key, index in self.bookings_of.items():
                 index.add(index.news(news["bookings"].select(key, "booking_id")))

@@ -38,10 +38,10 @@ def check_replaceable(spark: SparkSession, target: str) -> None:
         raise NotATable(f"refusing to replace {target}: it is not a table written by Spark")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` written to a new shared folder and read back, for results that several steps read."""
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -68,3 +68,12 @@ def test_a_repeated_delivery_stores_nothing_and_old_versions_go(spark, scratch):
         table.add(table.news(rows(version)))
         assert table.versions().count() <= 80
     assert sorted(map(tuple, table.current().collect())) == [(k, 8, f"{k}-8") for k in range(40)]
+
+
+def test_rows_without_other_versions_are_not_shuffled(spark, scratch, capsys):
+    table = KeyedTable(spark, scratch, spark.range(0).selectExpr("id k", "id at", "'' what").schema, ["k"], ["at"], buckets=2)
+    table.merge(spark.range(50).selectExpr("id k", "1L at", "'a' what"))
+    table.current().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    table.merge(spark.range(5).selectExpr("id k", "2L at", "'b' what"))
+    assert sorted(map(tuple, table.current().collect())) == [(k, 2, "b") if k < 5 else (k, 1, "a") for k in range(50)]
