@@ -54,7 +54,7 @@ def erase(requests: DataFrame, key: str, holding: Holding) -> None:
     if not holding.partition:
         replace_table(rows, holding.path)
         return
-    replace_table(rows.hint("rebalance", holding.partition), holding.path, [holding.partition], dynamic=True)
+    replace_table(rows, holding.path, [holding.partition], dynamic=True)
     left = {r[0] for r in rows.select(holding.partition).distinct().collect()}
     for value in touched - left:  # an overwrite leaves partitions alone for which it has no rows
         nothing = rows.where("false").drop(holding.partition)

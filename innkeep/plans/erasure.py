@@ -22,7 +22,7 @@ def store_feed(bookings: DataFrame, path: str, buckets: int = 16) -> None:
     Messages without a guest are dealt out by booking.
     """
     bucket = F.pmod(F.xxhash64(F.coalesce("client_id", "booking_id")), F.lit(buckets)).cast("int")
-    replace_table(bookings.withColumn(FEED_BUCKET, bucket).hint("rebalance", FEED_BUCKET), path, [FEED_BUCKET])
+    replace_table(bookings.withColumn(FEED_BUCKET, bucket), path, [FEED_BUCKET])
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -69,5 +69,11 @@ def erase_guests(requests: DataFrame, holdings: Iterable[Holding]) -> None:
     delivers again afterwards come back, so the source has to forget them too. Working copies that earlier
     jobs left in the shared checkpoint folder are not stored tables; let them expire.
     """
-    for holding in holdings:
-        erase(requests, "client_id", holding)
+    # Kept in memory, not in a file. Once counted, Spark knows how few they are and doesn't shuffle the tables to find them.
+    asked = requests.select("client_id").na.drop().distinct().persist()
+    try:
+        asked.count()
+        for holding in holdings:
+            erase(asked, "client_id", holding)
+    finally:
+        asked.unpersist()

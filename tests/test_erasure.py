@@ -2,11 +2,13 @@
 
 from pyspark.sql import functions as F
 
+from innkeep.operators import erasure
 from innkeep.operators.erasure import Holding, erase
 from innkeep.plans import bookings as B
 from innkeep.plans import deliveries as D
 from innkeep.plans import erasure as E
 from innkeep.plans import guests as G
+from innkeep.sources.store import written
 from innkeep.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -81,3 +83,23 @@ def test_guests_leave_all_tables_and_bookings_stay(spark, scratch):
     hotel = feeds["hotels"].withColumn("name", F.concat(F.lit("~"), "name"))
     delivered.apply(hotels=hotel)
     assert _rows(delivered.current().select("booking_id", "hotel_id", "booking_cost_eur")) == before[2]
+
+
+def test_few_requests_do_not_shuffle_a_table(spark, scratch, monkeypatch, capsys):
+    spark.range(20_000).selectExpr("id client_id", "cast(id as string) name").write.parquet(f"{scratch}/guests")
+    requests = spark.read.parquet(f"{scratch}/guests").where("client_id % 5000 = 0").select("client_id")
+
+    def explained(rows, name):
+        rows.explain()
+        return written(rows, name)
+
+    monkeypatch.setattr(erasure, "written", explained)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        E.erase_guests(requests, [Holding(f"{scratch}/guests")])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert spark.read.parquet(f"{scratch}/guests").count() == 19_996
