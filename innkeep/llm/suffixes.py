@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm.texts import as_bytes, map_chunks, mix, powers, read, span_codes, split_words, stored
+from innkeep.session import fresh_dir
 
 RAW_CODES = mix(np.arange(5001, 5257, dtype=np.uint64))
 PLACE = np.uint64((1 << 24) - 1)
@@ -117,18 +118,19 @@ def _shorter_runs(docs: DataFrame, length: int, width: int, words: bool) -> Data
     return map_chunks(docs, "text", cut, RUNS)
 
 
-def _rank(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _rank(runs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """One round: the runs that are repeated throughout, and one of each kind still open.
 
     Counts are stored before they are joined, so that Spark can split the rows of a widespread core.
     """
-    again = stored(runs.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core"), "repeated")
-    alive = stored(runs.join(again, "core", "left_semi"), "alive")
+    runs = stored(runs, "runs", folder)
+    again = stored(runs.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core"), "repeated", folder)
+    alive = stored(runs.join(again, "core", "left_semi"), "alive", folder)
     kinds = stored(alive.groupBy("core", "around").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "low", "high", "place")).alias("at")), "kinds")
+        F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "low", "high", "place")).alias("at")), "kinds", folder)
     settled = (alive.where("copies = 1").join(kinds.where("copies > 1"), ["core", "around"], "left_semi")
                .select("doc_id", "low", "high"))
-    mixed = stored(kinds.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "mixed")
+    mixed = stored(kinds.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "mixed", folder)
     return settled, kinds.join(mixed, "core", "left_semi").select("at.*", "copies")
 
 
@@ -136,17 +138,22 @@ def repeated_starts(docs: DataFrame, length: int = 400, words: bool = False) ->
     """Where strings of ``length`` bytes, or so many ``words``, begin that also begin elsewhere, in any document.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id`` and ``starts``, an array of ``low``, ``high``:
-    each start from low to high is repeated. Documents without repeats have no row.
+    each start from low to high is repeated. Documents without repeats have no row. Intermediate
+    tables are gone at the end.
     """
     texts = docs.select("doc_id", "text")
-    found, still_open = _rank(stored(_anchored_runs(texts, length, max(length // 4, 1), words), "runs"))
+    work = fresh_dir(docs.sparkSession, "repeats")
+    found, still_open = _rank(_anchored_runs(texts, length, max(length // 4, 1), words), f"{work}/anchored")
     for width in (max(length // 25, 2), 1):
         by_document = still_open.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high", "place", "copies")).alias("runs"))
-        edges = stored(texts.join(by_document, "doc_id"), "edges")
+        folder = f"{work}/by-{width}"
+        edges = stored(texts.join(by_document, "doc_id"), "edges", folder)
         texts = edges.select("doc_id", "text")
-        settled, still_open = _rank(stored(_shorter_runs(edges, length, width, words), "runs"))
+        settled, still_open = _rank(_shorter_runs(edges, length, width, words), folder)
         found = found.union(settled)
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("starts"))
+    starts = stored(found.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("starts")), "starts")
+    docs.sparkSession.range(0).write.mode("overwrite").parquet(work)  # an empty table replaces all of them
+    return starts
 
 
 def _covered(starts: pa.ListScalar, size: int, length: int) -> np.ndarray:
@@ -227,5 +234,11 @@ def without_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing repeated strings of 400 bytes leaves of each document."""
-    return measure_repeats(read(spark, data_dir, "documents"))
+    """What removing repeated strings of 400 bytes leaves of each document.
+
+    Passages of 51 words are often shorter than that and stay; ``n_repeated_words`` tells how many of
+    a document's words lie in passages of that length that also occur elsewhere.
+    """
+    docs = read(spark, data_dir, "documents")
+    words = repeated_words(docs)
+    return measure_repeats(docs).join(words, "doc_id", "left").fillna(0, ["n_repeated_words"])

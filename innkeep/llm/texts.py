@@ -6,6 +6,7 @@ partition size; a text longer than a chunk is handled whole, on its own.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -27,10 +28,10 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back: lineage ends here, and a lost
-    executor costs only its running tasks."""
-    path = fresh_dir(df.sparkSession, name)
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` to the cluster's shared folder, or below ``folder`` there, and read it back: lineage
+    ends here, and a lost executor costs only its running tasks."""
+    path = posixpath.join(folder, name) if folder else fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -6,6 +6,7 @@ import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -115,6 +116,20 @@ def test_repeated_words_match_every_run(docs, texts, length):
     assert left == {k: n for k, t in enumerate(split) if (n := len(t) - expected.get(k, 0)) or not t}
 
 
+def test_repeated_passages_below_400_bytes_are_counted_in_words(spark, scratch):
+    passage = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, f"{' '.join(words(80))} {passage}"), (2, f"{passage} {' '.join(words(70))}"), (3, " ".join(words(90))), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.n_removed, r.n_repeated_words) for r in suffixes.repeated_passages(spark, scratch).collect()}
+    assert len(passage) < 400 and found == {1: (0, 60), 2: (0, 60), 3: (0, 0), 4: (0, 0)}
+
+
+def test_search_for_repeats_leaves_only_its_result_on_disk(docs, scratch, monkeypatch):
+    monkeypatch.setattr(suffixes, "fresh_dir", lambda spark, name: f"{scratch}/{name}")
+    assert suffixes.repeated_starts(docs).count() > 0
+    assert not [p for p in Path(scratch, "repeats").iterdir() if p.is_dir()]
+
+
 def test_leaks_copied_and_reworded(spark, docs):
     items = [(k, " ".join(words(40))) for k in range(6)] + [(6, None), (7, "")]
     reworded = items[1][1].split()
