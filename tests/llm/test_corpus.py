@@ -118,7 +118,8 @@ def test_repeated_words_match_every_run(docs, texts, length):
 
 def test_repeated_passages_below_400_bytes_are_counted_in_words(spark, scratch):
     passage = " ".join(f"w{k}" for k in range(60))
-    rows = [(1, f"{' '.join(words(80))} {passage}"), (2, f"{passage} {' '.join(words(70))}"), (3, " ".join(words(90))), (4, None)]
+    first, second, third = (" ".join(f"{name}{k}" for k in range(80)) for name in "abc")
+    rows = [(1, f"{first} {passage}"), (2, f"{passage} {second}"), (3, third), (4, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     found = {r.doc_id: (r.n_removed, r.n_repeated_words) for r in suffixes.repeated_passages(spark, scratch).collect()}
     assert len(passage) < 400 and found == {1: (0, 60), 2: (0, 60), 3: (0, 0), 4: (0, 0)}
